@@ -1,0 +1,25 @@
+"""Join helpers.
+
+Dictionaries (currencies, the chart of accounts, exchange rates) are small
+and join against large facts on low-cardinality keys; a shuffle join on
+such a key would send whole currencies to single tasks. They are broadcast,
+but only after counting their rows: a side above the limit is joined with a
+regular shuffle join instead, where AQE can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may have to be broadcast by ``broadcast_if_small``.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Counting stops early: at most ``max_rows + 1`` rows are counted.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
