@@ -27,7 +27,7 @@ def _col(c: str | Column) -> Column:
 def parse_date(c: str | Column, formats: Sequence[str] = LEDGER_DATE_FORMATS) -> Column:
     """Date of the trimmed text under the first matching format, else NULL."""
     text = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def is_empty_date(c: str | Column) -> Column:

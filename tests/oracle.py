@@ -22,10 +22,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.10g}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if hasattr(v, "as_tuple") and not isinstance(v, tuple):
         return float(v)
     if isinstance(v, (list, tuple)):
@@ -33,6 +31,35 @@ def _norm(v):
     return v
 
 
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """Exact part (everything but floats) and float part of a normalised row."""
+    exact = tuple("<float>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _same(a: Counter, b: Counter) -> tuple[list, list]:
+    """Rows of ``a`` not matched in ``b`` and vice versa; floats compare with a relative tolerance."""
+    groups: dict = {}
+    for row, n in a.items():
+        e, f = _split(row)
+        groups.setdefault(e, [[], []])[0].extend([f] * n)
+    for row, n in b.items():
+        e, f = _split(row)
+        groups.setdefault(e, [[], []])[1].extend([f] * n)
+    missing, extra = [], []
+    for e, (fa, fb) in groups.items():
+        fa.sort()
+        fb.sort()
+        if len(fa) == len(fb) and all(
+            all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6) for x, y in zip(ra, rb)) for ra, rb in zip(fa, fb)
+        ):
+            continue
+        missing.extend((e, f) for f in fa)
+        extra.extend((e, f) for f in fb)
+    return missing, extra
+
+
 def rows_of(df: DataFrame) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
@@ -48,6 +75,7 @@ def assert_matches_sql(df: DataFrame, data_dir: str, name: str) -> None:
     cols, expected = sql_rows(data_dir, name)
     assert df.columns == cols, (df.columns, cols)
     got = rows_of(df)
-    missing = expected - got
-    extra = got - expected
-    assert not missing and not extra, f"{name}: {sum(missing.values())} missing e.g. {list(missing)[:3]}, {sum(extra.values())} extra e.g. {list(extra)[:3]}"
+    if got == expected:
+        return
+    missing, extra = _same(expected, got)
+    assert not missing and not extra, f"{name}: {len(missing)} expected rows unmatched e.g. {missing[:3]}; {len(extra)} result rows unmatched e.g. {extra[:3]}"
