@@ -53,12 +53,9 @@ def violation_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def classify(df: DataFrame, spec: TableSpec, reason_col: str = "reject_reason") -> DataFrame:
-    """Typed rows plus ``reason_col``: the broken rules as ``rule:column`` text, NULL if none."""
+    """The file's rows as delivered plus ``reason_col``: broken rules as ``rule:column``, NULL if none."""
     reasons = [F.when(v, F.lit(f"{rule}:{c}")) for c, rule, v in checks(spec)]
-    return df.select(
-        *[parse_date(c).alias(c) if c in spec.date_columns else F.col(c) for c in spec.columns],
-        F.nullif(F.concat_ws(",", *reasons), F.lit("")).alias(reason_col),
-    )
+    return df.select(*spec.columns, F.nullif(F.concat_ws(",", *reasons), F.lit("")).alias(reason_col))
 
 
 def typed_versions(df: DataFrame, spec: TableSpec, open_end: tuple[str, ...] = ()) -> DataFrame:
