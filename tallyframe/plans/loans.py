@@ -9,6 +9,7 @@ version with its repayment holidays and product name.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import ascending_rest, keep_first
@@ -21,6 +22,7 @@ from tallyframe.operators.quality import (
     key_profile,
     missing_versions as count_missing_versions,
 )
+from tallyframe.sources.delimited import CP1251, cast_to, read_delimited
 from tallyframe.sources.storage import new_run, write_table
 from tallyframe.sources.tables import read_table
 
@@ -233,3 +235,14 @@ def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         part = approx_distinct_keys(df, keys).select(F.lit(name).alias("table_name"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def read_loan_source_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A delivered loan source file (comma-separated cp1251 text, header row) as typed rows.
+
+    Every field is read as text under the header's lower-cased names, then
+    cast to ``schema``; a value that does not fit its type fails the read.
+    """
+    text = read_delimited(spark, path, sep=",", encoding=CP1251, multiline=True)
+    return cast_to(text, schema)
+
