@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import drop_repeated_keys, keep_first
 from tallyframe.operators.joins import broadcast_if_small
-from tallyframe.operators.quality import KeyViolation
 from tallyframe.operators.temporal import latest_valid, versions_by_day
 
 # Account characteristic codes (Cyrillic letters): asset and liability.
@@ -125,7 +124,7 @@ def turnover_in_base(turnover: DataFrame, accounts: DataFrame, rates: DataFrame)
     day_rates = latest_valid(
         needed, rates, "currency_rk", "on_date", "data_actual_date", "data_actual_end_date", ["reduced_cource"]
     )
-    joined = with_currency.join(broadcast_if_small(day_rates), ["currency_rk", "on_date"], "left")
+    joined = with_currency.join(day_rates, ["currency_rk", "on_date"], "left")
     rate = _rate_or_one(F.col("reduced_cource"))
     return joined.select(
         "on_date",
@@ -138,12 +137,17 @@ def turnover_in_base(turnover: DataFrame, accounts: DataFrame, rates: DataFrame)
 
 
 def opening_balances(snapshots: DataFrame, on_date: str) -> DataFrame:
-    """Snapshot balance per account on ``on_date``; fails if one account has two rows there."""
+    """Snapshot balance per account on ``on_date`` (NULL read as 0).
+
+    The plan fails if one account has two different rows on that day.
+    """
     day = snapshots.where(F.col("on_date") == F.lit(on_date).cast("date")).dropDuplicates()
-    bad = day.groupBy("account_rk").count().where(F.col("count") > 1).limit(1).collect()
-    if bad:
-        raise KeyViolation(f"balance snapshot of {on_date}: account {bad[0]['account_rk']} has two different rows")
-    return day.select("account_rk", F.coalesce(F.col("balance_out"), F.lit(0.0)).alias("opening"))
+    per_account = day.groupBy("account_rk").agg(F.count(F.lit(1)).alias("_n"), F.max("balance_out").alias("_b"))
+    message = F.concat(
+        F.lit(f"balance snapshot of {on_date}: account "), F.col("account_rk").cast("string"), F.lit(" has two different rows")
+    )
+    ok = F.coalesce(F.when(F.col("_n") > 1, F.raise_error(message)), F.lit(True))
+    return per_account.where(ok).select("account_rk", F.coalesce(F.col("_b"), F.lit(0.0)).alias("opening"))
 
 
 def _sign(char_type: Column) -> Column:
@@ -183,7 +187,7 @@ def account_balance_daily(
         "account_rk", "currency_rk", _dates(opening_day, last_day).alias("on_date")
     )
     with_turnover = grid.join(turnover, ["on_date", "account_rk"], "left").join(
-        broadcast_if_small(day_rates), ["currency_rk", "on_date"], "left"
+        day_rates, ["currency_rk", "on_date"], "left"
     )
     net = F.coalesce(F.col("debet_amount"), F.lit(0.0)) - F.coalesce(F.col("credit_amount"), F.lit(0.0))
     rate = _rate_or_one(F.col("reduced_cource"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,21 @@ def assert_unique_key(df: DataFrame, keys: Sequence[str], label: str) -> None:
         raise KeyViolation(f"{label}: key {sample} holds {offending[0]['_n']} different rows")
 
 
+def guard_unique_key(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """``df`` unchanged, but the plan fails when two of its rows share ``keys``.
+
+    The check runs inside the plan that consumes ``df`` (one window per key),
+    so a write of the result fails before anything is committed and no
+    separate pass over the data is needed. Pass distinct rows to allow
+    identical copies.
+    """
+    w = Window.partitionBy(*keys)
+    n = F.count(F.lit(1)).over(w)
+    message = F.concat(F.lit(f"{label}: key "), F.to_json(F.struct(*keys)), F.lit(" holds two different rows"))
+    ok = F.coalesce(F.when(n > 1, F.raise_error(message)), F.lit(True))
+    return df.withColumn("_unique", ok).where(F.col("_unique")).drop("_unique")
+
+
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: keys without NULL held by two or more rows, and rows with a NULL key."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))

@@ -99,9 +99,10 @@ def repair(
     ``trust='closing'`` sets a day's opening to the previous day's closing;
     ``trust='opening'`` sets a day's closing to the next day's opening. The
     value is read from the unrepaired neighbour, so nothing cascades and one
-    pass leaves no break. Identical rows stay repeated. Call
-    ``assert_one_row_per_day`` first: with two different rows on one day
-    the neighbour would be ambiguous.
+    pass leaves no break. Identical rows stay repeated. The plan fails if one
+    (account, day) holds two different rows, where the neighbour would be
+    ambiguous; the check shares the neighbour aggregate, so it costs no
+    extra pass.
     """
     if trust == TRUST_CLOSING:
         write, read, shift = opening, closing, 1
@@ -109,12 +110,19 @@ def repair(
         write, read, shift = closing, opening, -1
     else:
         raise ValueError(f"trust must be {TRUST_CLOSING!r} or {TRUST_OPENING!r}")
-    # One neighbour value per (account, day): rows of a day are identical after the check.
+    # One neighbour value per (account, day). The same aggregate checks that
+    # all rows of a day are identical and fails the plan otherwise.
+    others = F.struct(*[F.col(c) for c in df.columns if c not in (key, date)])
+    per_day = df.groupBy(key, date).agg(
+        F.min(others).alias("_lo"), F.max(others).alias("_hi"), F.max(F.col(read)).alias("_v")
+    )
+    message = F.concat(
+        F.lit(f"({key}, {date}) = "), F.to_json(F.struct(F.col(key), F.col(date))), F.lit(" holds two different rows")
+    )
+    same = F.coalesce(F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(message)), F.lit(True))
     neighbour = (
-        df.where(F.col(read).isNotNull())
-        .select(F.col(key).alias("_k"), F.date_add(F.col(date), shift).alias("_d"), F.col(read).alias("_v"))
-        .groupBy("_k", "_d")
-        .agg(F.max("_v").alias("_v"))
+        per_day.where(same & F.col("_v").isNotNull())
+        .select(F.col(key).alias("_k"), F.date_add(F.col(date), shift).alias("_d"), "_v")
     )
     joined = df.join(neighbour, (df[key] == neighbour["_k"]) & (df[date] == neighbour["_d"]), "left")
     is_break = F.col("_v").isNotNull() & F.col(write).isNotNull() & (F.col("_v") != F.col(write))

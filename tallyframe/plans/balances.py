@@ -22,7 +22,6 @@ from tallyframe.operators.quality import diff
 from tallyframe.operators.temporal import (
     TRUST_CLOSING,
     TRUST_OPENING,
-    assert_one_row_per_day,
     find_breaks,
     repair,
 )
@@ -49,7 +48,6 @@ def find_breaks_trust_opening(spark: SparkSession, data_dir: str) -> DataFrame:
 def _repair_job(spark: SparkSession, data_dir: str, trust: str, job: str) -> DataFrame:
     run = new_run(spark, job)
     backup = snapshot(_balances(spark, data_dir), f"{run}/account_balance_backup")
-    assert_one_row_per_day(backup)
     repaired = repair(backup, trust=trust)
     path = write_table(repaired, f"{run}/account_balance_repaired")
     return spark.read.parquet(path)
@@ -68,14 +66,12 @@ def repair_closing_from_open(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_both_in_reference_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening repair followed by the closing repair; the second changes nothing."""
     balances = _balances(spark, data_dir)
-    assert_one_row_per_day(balances)
     return repair(repair(balances, trust=TRUST_CLOSING), trust=TRUST_OPENING)
 
 
 def repair_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the opening repair changed: each old copy as 'before', each new as 'after'."""
     balances = _balances(spark, data_dir)
-    assert_one_row_per_day(balances)
     return diff(balances, repair(balances, trust=TRUST_CLOSING))
 
 
@@ -94,7 +90,6 @@ def repair_balance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up balances, repair openings from closings, write them, rebuild the mart."""
     run = new_run(spark, "repair_balance_mart")
     backup = snapshot(_balances(spark, data_dir), f"{run}/account_balance_backup")
-    assert_one_row_per_day(backup)
     repaired_path = write_table(repair(backup, trust=TRUST_CLOSING), f"{run}/account_balance")
     mart = build_balance_turnover(
         read_table(spark, data_dir, "rd_account"),

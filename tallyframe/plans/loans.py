@@ -18,7 +18,6 @@ from tallyframe.operators.marts import loan_holiday_info as build_loan_holiday_i
 from tallyframe.operators.merge import DEAL_RULES, PRODUCT_RULES, merge_actions, merge_versions
 from tallyframe.operators.quality import (
     approx_distinct_keys,
-    assert_unique_key,
     key_profile,
     missing_versions as count_missing_versions,
 )
@@ -72,17 +71,21 @@ def stored_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("load_date") == F.lit(first))
 
 
-def _loads(deduped: DataFrame) -> list[DataFrame]:
-    """Stored table followed by each reload batch in date order, load_date dropped."""
-    return [deduped.where(F.col("load_date") == F.lit(d)).drop("load_date") for d in load_dates(deduped)]
+def _loads(raw: DataFrame, deduped: DataFrame) -> list[DataFrame]:
+    """Stored table followed by each reload batch in date order, load_date dropped.
+
+    The load dates are read from the raw table (one column); the merge
+    itself fails if a load still holds a key twice.
+    """
+    return [deduped.where(F.col("load_date") == F.lit(d)).drop("load_date") for d in load_dates(raw)]
 
 
 def merged_deals(deals: DataFrame) -> DataFrame:
-    return merge_versions(_loads(dedup_deals(deals)), DEAL_RULES)
+    return merge_versions(_loads(deals, dedup_deals(deals)), DEAL_RULES)
 
 
 def merged_products(products: DataFrame) -> DataFrame:
-    return merge_versions(_loads(dedup_products(products)), PRODUCT_RULES)
+    return merge_versions(_loads(products, dedup_products(products)), PRODUCT_RULES)
 
 
 def upsert_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_deal_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal versions inserted, updated, left unchanged and retained by the reload."""
     deals = read_table(spark, data_dir, "deal_info")
-    return merge_actions(_loads(dedup_deals(deals)), DEAL_RULES)
+    return merge_actions(_loads(deals, dedup_deals(deals)), DEAL_RULES)
 
 
 def loan_holiday_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,20 +128,16 @@ def loan_holiday_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_loan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply reload batches to stored deals and products, write them, rebuild the mart.
 
-    Stored rows and each batch are deduplicated by key and checked unique
-    before merging; the merged tables are written first and the mart is
-    built from what was written.
+    Stored rows and each batch are deduplicated by key; the merge plan
+    checks every load's keys are unique before it merges (a repeat fails the
+    write). The merged tables are written first and the mart is built from
+    what was written.
     """
     run = new_run(spark, "reload_loan_sources")
     written = {}
-    for name, dedup, keys, rules in (
-        ("deal_info", dedup_deals, DEAL_KEY, DEAL_RULES),
-        ("product", dedup_products, PRODUCT_KEY, PRODUCT_RULES),
-    ):
-        deduped = dedup(read_table(spark, data_dir, name))
-        frames = _loads(deduped)
-        for i, frame in enumerate(frames):
-            assert_unique_key(frame, keys, f"{name} load {i}")
+    for name, dedup, rules in (("deal_info", dedup_deals, DEAL_RULES), ("product", dedup_products, PRODUCT_RULES)):
+        raw = read_table(spark, data_dir, name)
+        frames = _loads(raw, dedup(raw))
         written[name] = write_table(merge_versions(frames, rules), f"{run}/{name}")
     mart = build_loan_holiday_info(
         spark.read.parquet(written["deal_info"]),

@@ -4,7 +4,6 @@ from decimal import Decimal
 import pytest
 
 from oracle import assert_matches_sql
-from tallyframe.operators.quality import KeyViolation
 from tallyframe.operators.temporal import find_breaks, repair
 from tallyframe.plans import balances
 
@@ -38,8 +37,8 @@ def test_odd_rows_match_reference_sql(spark, data_root, name):
 
 @pytest.mark.parametrize("name", ["repair_opening_from_close", "repair_closing_from_open", "repair_balance_mart", "repair_diff"])
 def test_repairs_refuse_two_rows_on_one_day(spark, data_root, name):
-    with pytest.raises(KeyViolation):
-        getattr(balances, name)(spark, f"{data_root}/odd")
+    with pytest.raises(Exception, match="two different rows"):
+        getattr(balances, name)(spark, f"{data_root}/odd").collect()
 
 
 def _days(spark, rows):

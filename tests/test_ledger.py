@@ -1,7 +1,6 @@
 import pytest
 
 from oracle import assert_matches_sql
-from tallyframe.operators.quality import KeyViolation
 from tallyframe.plans import ledger
 
 QUERIES = [
@@ -27,7 +26,7 @@ ODD_FAILS = {"account_balance_daily", "daily_balance_replay"}
 def test_matches_reference_sql(spark, data_root, sf, name):
     data_dir = f"{data_root}/{sf}"
     if sf == "odd" and name in ODD_FAILS:
-        with pytest.raises(KeyViolation):
+        with pytest.raises(Exception, match="two different rows"):
             getattr(ledger, name)(spark, data_dir).collect()
         return
     assert_matches_sql(getattr(ledger, name)(spark, data_dir), data_dir, name)

@@ -3,7 +3,6 @@ from collections import Counter
 import pytest
 
 from oracle import assert_matches_sql, duck, rows_of
-from tallyframe.operators.quality import KeyViolation
 from tallyframe.plans import ledger, ledger_jobs
 
 
@@ -29,7 +28,7 @@ def test_load_summary_counts(spark, data_root):
 
 
 def test_load_fails_on_repeated_declared_key(spark, data_root):
-    with pytest.raises(KeyViolation):
+    with pytest.raises(Exception, match="two different rows"):
         ledger_jobs.load_ledger_detail(spark, f"{data_root}/odd")
 
 
