@@ -173,7 +173,9 @@ def account_balance_daily(
     minus credit turnover from the next day through the row's day, signed by
     the row's ``char_type``. ``balance_out_base`` does the same with the
     opening and each day's turnover at that day's rate for the row's
-    currency.
+    currency. Each row also carries the day's own turnover (0 on the
+    opening day), plain and in base currency, and the version's account
+    number and currency code, so reports need no second pass.
     """
     calendar = account_calendar(
         accounts, opening_day, last_day, ["account_number", "char_type", "currency_rk", "currency_code"]
@@ -194,10 +196,16 @@ def account_balance_daily(
     w = Window.partitionBy("account_rk", "currency_rk").orderBy("on_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    debit = F.coalesce(F.col("debet_amount"), F.lit(0.0))
+    credit = F.coalesce(F.col("credit_amount"), F.lit(0.0))
     running = with_turnover.select(
         "account_rk",
         F.col("currency_rk").alias("_currency_rk"),
         "on_date",
+        debit.alias("debet_amount"),
+        credit.alias("credit_amount"),
+        (debit * rate).alias("debet_amount_base"),
+        (credit * rate).alias("credit_amount_base"),
         F.sum(net).over(w).alias("_net"),
         F.sum(net * rate).over(w).alias("_net_base"),
         F.first(F.when(F.col("on_date") == F.lit(opening_day).cast("date"), rate), ignorenulls=True)
@@ -219,6 +227,10 @@ def account_balance_daily(
         "char_type",
         "currency_rk",
         "currency_code",
+        "debet_amount",
+        "credit_amount",
+        "debet_amount_base",
+        "credit_amount_base",
         (opening_amount + sign * F.col("_net")).alias("balance_out"),
         (opening_amount * F.col("_opening_rate") + sign * F.col("_net_base")).alias("balance_out_base"),
     )
@@ -261,8 +273,6 @@ def balance_replay(
 
 def form_101(
     balances: DataFrame,
-    turnover: DataFrame,
-    accounts: DataFrame,
     chart: DataFrame,
     first_day: str,
     last_day: str,
@@ -270,60 +280,38 @@ def form_101(
 ) -> DataFrame:
     """Form 101: balances and turnover per ledger account for one period.
 
-    ``balances`` is ``account_balance_daily`` output covering the day before
-    ``first_day`` through ``last_day``; ``turnover`` is ``turnover_in_base``
-    output. The ledger account is the first five characters of the account
-    number of the version valid on each day; the chart supplies chapter and
-    characteristic from its version valid on ``first_day``. Amounts are in
-    local currency, split by the account's currency being local or foreign.
-    Turnover of accounts without a valid version is reported under a NULL
-    ledger account rather than dropped.
+    ``balances`` is ``account_balance_daily`` output from the day before
+    ``first_day`` through ``last_day``. The ledger account is the first five
+    characters of the account number of the version valid on each day; the
+    chart supplies chapter and characteristic from its version valid on
+    ``first_day``. Amounts are in local currency, split by the account's
+    currency being local or foreign: opening balance (the day before the
+    period), debit and credit turnover over the period, closing balance
+    (its last day).
     """
     first = F.lit(first_day).cast("date")
     last = F.lit(last_day).cast("date")
     opening_day = F.date_sub(first, 1)
-    none = F.lit(None).cast("double")
-
-    def placed(df: DataFrame, number: str, code: str) -> list[Column]:
-        return [
-            F.substring(number, 1, 5).alias("ledger_account"),
-            F.coalesce(F.col(code).isin(*local_codes), F.lit(False)).alias("_local"),
-        ]
-
-    opening = balances.where(F.col("on_date") == opening_day).select(
-        *placed(balances, "account_number", "currency_code"), F.col("balance_out_base").alias("_in"), none.alias("_out"),
-        none.alias("_deb"), none.alias("_cre"),
-    )
-    closing = balances.where(F.col("on_date") == last).select(
-        *placed(balances, "account_number", "currency_code"), none.alias("_in"), F.col("balance_out_base").alias("_out"),
-        none.alias("_deb"), none.alias("_cre"),
-    )
-    period = turnover.where(F.col("on_date").between(first, last))
-    located = latest_valid(
-        period, accounts, "account_rk", "on_date", "data_actual_date", "data_actual_end_date", ["account_number", "currency_code"]
-    )
-    moves = located.select(
-        *placed(located, "account_number", "currency_code"), none.alias("_in"), none.alias("_out"),
-        F.col("debet_amount_base").alias("_deb"), F.col("credit_amount_base").alias("_cre"),
-    )
-    per_side = (
-        opening.unionByName(closing)
-        .unionByName(moves)
-        .groupBy("ledger_account", "_local")
-        .agg(*[F.sum(c).alias(c) for c in ("_in", "_out", "_deb", "_cre")])
+    day = F.col("on_date")
+    in_period = day.between(first, last)
+    rows = balances.where(day.between(opening_day, last)).select(
+        F.substring("account_number", 1, 5).alias("ledger_account"),
+        F.coalesce(F.col("currency_code").isin(*local_codes), F.lit(False)).alias("_local"),
+        F.when(day == opening_day, F.col("balance_out_base")).alias("_in"),
+        F.when(day == last, F.col("balance_out_base")).alias("_out"),
+        F.when(in_period, F.col("debet_amount_base")).alias("_deb"),
+        F.when(in_period, F.col("credit_amount_base")).alias("_cre"),
     )
     zero = F.lit(0.0)
 
     def split(name: str, c: str) -> list[Column]:
-        local = F.sum(F.when(F.col("_local"), F.col(c)))
-        foreign = F.sum(F.when(~F.col("_local"), F.col(c)))
         return [
-            F.coalesce(local, zero).alias(f"{name}_local"),
-            F.coalesce(foreign, zero).alias(f"{name}_foreign"),
+            F.coalesce(F.sum(F.when(F.col("_local"), F.col(c))), zero).alias(f"{name}_local"),
+            F.coalesce(F.sum(F.when(~F.col("_local"), F.col(c))), zero).alias(f"{name}_foreign"),
             F.coalesce(F.sum(c), zero).alias(f"{name}_total"),
         ]
 
-    per_ledger = per_side.groupBy("ledger_account").agg(
+    per_ledger = rows.groupBy("ledger_account").agg(
         *split("balance_in", "_in"), *split("turn_deb", "_deb"), *split("turn_cre", "_cre"), *split("balance_out", "_out")
     )
     valid_chart = chart.where(

@@ -225,10 +225,13 @@ def daily_balance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_101_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form 101 for January 2018 from the typed ledger files."""
-    postings = typed_postings(spark, data_dir)
-    accounts = account_versions(spark, data_dir)
-    rates = exchange_rates(spark, data_dir)
-    balances = build_account_balance_daily(postings, snapshots(spark, data_dir), accounts, rates, OPENING_DAY, PERIOD_END)
-    turnover = turnover_in_base(daily_turnover(postings), accounts, rates)
-    return form_101(balances, turnover, accounts, chart_of_accounts(spark, data_dir), PERIOD_START, PERIOD_END)
+    balances = build_account_balance_daily(
+        typed_postings(spark, data_dir),
+        snapshots(spark, data_dir),
+        account_versions(spark, data_dir),
+        exchange_rates(spark, data_dir),
+        OPENING_DAY,
+        PERIOD_END,
+    )
+    return form_101(balances, chart_of_accounts(spark, data_dir), PERIOD_START, PERIOD_END)
 

@@ -59,14 +59,17 @@ def test_rerun_twice_is_idempotent(spark, data_root):
 
 def test_form_101_splits_and_totals(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    report = ledger_jobs.build_ledger_marts(spark, data_dir).collect()
+    report = ledger.form_101_report(spark, data_dir).collect()
     assert report
     for r in report:
         for m in ("balance_in", "turn_deb", "turn_cre", "balance_out"):
             assert r[f"{m}_total"] == pytest.approx(r[f"{m}_local"] + r[f"{m}_foreign"], rel=1e-9, abs=1e-6)
+    # Form 101 places turnover of accounts with a version valid that day.
+    placed = {(r.account_rk, r.on_date) for r in ledger.account_day_calendar(spark, data_dir).collect()}
     turnover = ledger.account_turnover_daily(spark, data_dir).where("on_date between '2018-01-01' and '2018-01-31'")
-    total_deb = sum(r.debet_amount_base for r in turnover.collect())
-    assert sum(r.turn_deb_total for r in report) == pytest.approx(total_deb, rel=1e-9)
+    rows = [r for r in turnover.collect() if (r.account_rk, r.on_date) in placed]
+    assert sum(r.turn_deb_total for r in report) == pytest.approx(sum(r.debet_amount_base for r in rows), rel=1e-9)
+    assert sum(r.turn_cre_total for r in report) == pytest.approx(sum(r.credit_amount_base for r in rows), rel=1e-9)
 
 
 def test_balance_moves_by_signed_turnover(spark, data_root):
@@ -87,6 +90,13 @@ def test_balance_moves_by_signed_turnover(spark, data_root):
     assert checked > 100
 
 
+def test_mart_build_reports_every_ledger_account(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    built = ledger_jobs.build_ledger_marts(spark, data_dir)
+    assert built.columns == ledger.form_101_report(spark, data_dir).columns
+    assert built.select("ledger_account").distinct().count() == built.count()
+
+
 def test_csv_round_trip_keeps_rows(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     src = spark.read.parquet(f"{data_dir}/md_ledger_account_s.parquet")
