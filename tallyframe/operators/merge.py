@@ -9,10 +9,12 @@ The plan unions the stored table and the batches, tags each with its
 position in the sequence, and runs one window per key ordered by that
 position. A key has at most one row per input after the uniqueness guard,
 so a window holds at most ``len(frames)`` rows: hot keys cannot pile up in
-one task, and the whole merge is a single shuffle on the key. Because every
-change test compares normalised values, "the current row changed" equals
-"this row differs from the row before it", so the surviving row is the last
-row that differed from its predecessor.
+one task, and the whole merge is a single shuffle on the key. Under the
+``sentinel`` and ``null_safe`` rules "the current row changed" equals "this
+row differs from the row before it", so the surviving row is the last row
+that differed from its predecessor. The ``bare`` rule is not transitive (a
+NULL matches everything), so with it and more than one batch the batches
+are applied one after another, each as a full outer join on the key.
 """
 
 from __future__ import annotations
@@ -74,12 +76,50 @@ def _annotated(frames: Sequence[DataFrame], rules: MergeRules) -> tuple[DataFram
     return annotated, cols
 
 
+def _sequential(rules: MergeRules, n_frames: int) -> bool:
+    return n_frames > 2 and BARE in rules.rules.values()
+
+
+def _guarded(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    w = Window.partitionBy(*keys)
+    message = F.concat(F.lit("merge input holds a key twice: "), F.to_json(F.struct(*keys)))
+    ok = F.coalesce(F.when(F.count(F.lit(1)).over(w) > 1, F.raise_error(message)), F.lit(True))
+    return df.withColumn("_ok", ok).where("_ok").drop("_ok")
+
+
+def _fold(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
+    """Batches applied one at a time; keeps per-key action flags next to the rows."""
+    keys = list(rules.keys)
+    cols = frames[0].columns
+    types = {f.name: f.dataType for f in frames[0].schema.fields}
+    state = _guarded(frames[0], keys).select(
+        *cols, F.lit(True).alias("_stored"), F.lit(False).alias("_batched"), F.lit(False).alias("_changed")
+    )
+    for batch in frames[1:]:
+        t = state.select(F.struct(*cols).alias("_t"), *[F.col(k).alias(f"_tk_{k}") for k in keys], "_stored", "_batched", "_changed")
+        b = _guarded(batch, keys).select(F.struct(*cols).alias("_b"), *[F.col(k).alias(f"_bk_{k}") for k in keys])
+        cond = [t[f"_tk_{k}"] == b[f"_bk_{k}"] for k in keys]
+        j = t.join(b, cond, "full_outer")
+        has_t, has_b = F.col("_t").isNotNull(), F.col("_b").isNotNull()
+        take_b = ~has_t | (has_b & changed("_t", "_b", rules.rules, types))
+        row = F.when(take_b, F.col("_b")).otherwise(F.col("_t"))
+        state = j.select(
+            *[row[c].alias(c) for c in cols],
+            F.coalesce(F.col("_stored"), F.lit(False)).alias("_stored"),
+            (F.coalesce(F.col("_batched"), F.lit(False)) | (has_t & has_b)).alias("_batched"),
+            (F.coalesce(F.col("_changed"), F.lit(False)) | (has_t & has_b & take_b)).alias("_changed"),
+        )
+    return state
+
+
 def merge_versions(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     """Apply ``frames[1:]`` in order to the stored table ``frames[0]``.
 
     All frames need the same columns; each must hold a key at most once
     (the plan fails otherwise).
     """
+    if _sequential(rules, len(frames)):
+        return _fold(frames, rules).select(*frames[0].columns)
     annotated, cols = _annotated(frames, rules)
     per_key = Window.partitionBy(*rules.keys)
     last_start = F.max(F.when(F.col("_start"), F.col("_seq"))).over(per_key)
@@ -102,12 +142,15 @@ def merge_actions(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     batch changed; unchanged: stored keys matched but never changed;
     retained: stored keys no batch mentions.
     """
-    annotated, _ = _annotated(frames, rules)
-    per_key = annotated.where(F.col("_ok")).groupBy(*rules.keys).agg(
-        F.max(F.col("_seq") == 0).alias("_stored"),
-        F.max(F.col("_seq") > 0).alias("_batched"),
-        F.max((F.col("_seq") > 0) & F.col("_start")).alias("_changed"),
-    )
+    if _sequential(rules, len(frames)):
+        per_key = _fold(frames, rules)
+    else:
+        annotated, _ = _annotated(frames, rules)
+        per_key = annotated.where(F.col("_ok")).groupBy(*rules.keys).agg(
+            F.max(F.col("_seq") == 0).alias("_stored"),
+            F.max(F.col("_seq") > 0).alias("_batched"),
+            F.max((F.col("_seq") > 0) & F.col("_start")).alias("_changed"),
+        )
     counts = per_key.agg(
         F.count_if(~F.col("_stored")).alias(INSERTED),
         F.count_if(F.col("_stored") & F.col("_changed")).alias(UPDATED),
