@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from oracle import assert_matches_sql, duck, rows_of
+from oracle import _same, assert_matches_sql, duck, rows_of
 from tallyframe.plans import ledger, ledger_jobs
 
 
@@ -109,4 +109,6 @@ def test_csv_round_trip_keeps_rows(spark, data_root):
 def test_export_reimport_report(spark, data_root):
     copy = ledger_jobs.export_reimport_report(spark, f"{data_root}/sf0.001")
     original = ledger_jobs.build_ledger_marts(spark, f"{data_root}/sf0.001")
-    assert rows_of(copy) == rows_of(original)
+    # sums of doubles may differ in the last bits between two runs
+    missing, extra = _same(rows_of(original), rows_of(copy))
+    assert copy.schema == original.schema and not missing and not extra
