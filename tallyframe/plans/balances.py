@@ -123,3 +123,18 @@ def currency_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("name_count"), F.sort_array(F.collect_list("currency_name")).alias("names"))
         .where(F.col("name_count") >= 2)
     )
+
+
+def balance_break_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month: number of breaks and their total absolute gap.
+
+    The gap of a break is |later opening - earlier closing|; the month is
+    that of the later day. Breaks are counted per pair of rows, as
+    ``find_breaks`` lists them.
+    """
+    breaks = find_breaks(_balances(spark, data_dir), trust=TRUST_CLOSING)
+    return breaks.groupBy("account_rk", F.trunc("next_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("breaks"),
+        F.sum(F.abs(F.col("next_in_sum") - F.col("prev_out_sum"))).alias("total_gap"),
+    )
+

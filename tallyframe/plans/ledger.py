@@ -235,3 +235,38 @@ def form_101_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return form_101(balances, chart_of_accounts(spark, data_dir), PERIOD_START, PERIOD_END)
 
+
+# Day of the delivered snapshot rows that follow the year-end snapshot.
+FIRST_DAY_SNAPSHOT = "2018-01-01"
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered snapshots of 2018-01-01 that disagree with the balance computed from postings.
+
+    The daily balance mart computes each account's closing balance from the
+    year-end snapshot plus that day's signed turnover; where the file also
+    delivers a snapshot for the day, the two should agree. One row per
+    account and delivered snapshot row whose balance differs (NULL delivered
+    balances read as 0), with both values and the difference.
+    """
+    computed = build_account_balance_daily(
+        typed_postings(spark, data_dir),
+        snapshots(spark, data_dir),
+        account_versions(spark, data_dir),
+        exchange_rates(spark, data_dir),
+        OPENING_DAY,
+        FIRST_DAY_SNAPSHOT,
+    ).where(F.col("on_date") == F.lit(FIRST_DAY_SNAPSHOT).cast("date"))
+    delivered = snapshots(spark, data_dir).where(F.col("on_date") == F.lit(FIRST_DAY_SNAPSHOT).cast("date"))
+    joined = delivered.join(computed.select("account_rk", "on_date", "balance_out").withColumnRenamed("balance_out", "computed_balance"), ["account_rk", "on_date"])
+    delivered_balance = F.coalesce(F.col("balance_out"), F.lit(0.0))
+    return joined.where(
+        F.col("computed_balance").isNull() | (F.abs(delivered_balance - F.col("computed_balance")) > 0.005)
+    ).select(
+        "account_rk",
+        "on_date",
+        F.col("balance_out").alias("snapshot_balance"),
+        "computed_balance",
+        (F.col("computed_balance") - delivered_balance).alias("difference"),
+    )
+

@@ -19,6 +19,7 @@ QUERIES = [
     "unknown_currency_accounts",
     "accounts_without_balances",
     "currency_code_conflicts",
+    "balance_break_summary",
 ]
 
 

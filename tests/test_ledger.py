@@ -30,3 +30,9 @@ def test_matches_reference_sql(spark, data_root, sf, name):
             getattr(ledger, name)(spark, data_dir).collect()
         return
     assert_matches_sql(getattr(ledger, name)(spark, data_dir), data_dir, name)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_snapshot_drift_matches_reference_sql(spark, data_root, sf):
+    data_dir = f"{data_root}/{sf}"
+    assert_matches_sql(ledger.snapshot_drift(spark, data_dir), data_dir, "snapshot_drift")

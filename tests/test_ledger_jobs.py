@@ -8,6 +8,13 @@ from tallyframe.plans import ledger, ledger_jobs
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["replace_postings", "rerun_turnover_period"])
+def test_jobs_match_reference_sql_odd(spark, data_root, sf, name):
+    data_dir = f"{data_root}/{sf}"
+    assert_matches_sql(getattr(ledger_jobs, name)(spark, data_dir), data_dir, name)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("name", ["load_ledger_detail"])
 def test_jobs_match_reference_sql(spark, data_root, sf, name):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(getattr(ledger_jobs, name)(spark, data_dir), data_dir, name)
