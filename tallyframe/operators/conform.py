@@ -59,7 +59,7 @@ def classify(df: DataFrame, spec: TableSpec, reason_col: str = "reject_reason")
 
 
 def typed_versions(df: DataFrame, spec: TableSpec, open_end: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct typed rows whose dates are all real days.
+    """Typed rows whose dates are all real days, identical rows once (unless the spec keeps them).
 
     Date columns in ``open_end`` may be empty (read as NULL, meaning open);
     any other empty or impossible date drops the row.
@@ -68,4 +68,5 @@ def typed_versions(df: DataFrame, spec: TableSpec, open_end: tuple[str, ...] = (
     for c in spec.date_columns:
         ok = ~is_bad_date(c) if c in open_end else parse_date(c).isNotNull()
         keep = keep & ok
-    return spec.typed(df.where(keep)).dropDuplicates()
+    typed = spec.typed(df.where(keep))
+    return typed.dropDuplicates() if spec.dedupe_rows else typed

@@ -83,14 +83,13 @@ def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     This is deliberately not a keyed dedup: when two different rows claim the
     same key, neither is trusted.
     """
-    cols = df.columns
-    distinct = df.dropDuplicates()
-    single = (
-        distinct.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*cols)).alias("_row"))
+    per_key = Window.partitionBy(*keys)
+    return (
+        df.dropDuplicates()
+        .withColumn("_n", F.count(F.lit(1)).over(per_key))
         .where(F.col("_n") == 1)
+        .drop("_n")
     )
-    return single.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def exact_repeats(df: DataFrame, copies_col: str = "copies") -> DataFrame:

@@ -56,6 +56,24 @@ def guard_unique_key(df: DataFrame, keys: Sequence[str], label: str) -> DataFram
     return df.withColumn("_unique", ok).where(F.col("_unique")).drop("_unique")
 
 
+def rows_differ(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], Column]:
+    """Aggregates, and a condition on them, that detect two different rows under one key.
+
+    Rows of a group are identical when every other column has one value
+    (minimum equals maximum) and is either NULL in all rows or in none.
+    Unlike a minimum over a row struct, these aggregates keep hash
+    aggregation (and its map-side combine) for numeric and date columns.
+    """
+    others = [c for c in df.columns if c not in set(keys)]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    cond = F.lit(False)
+    for i, c in enumerate(others):
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_nn{i}")]
+        mixed_nulls = (F.col(f"_nn{i}") > 0) & (F.col(f"_nn{i}") < F.col("_rows"))
+        cond = cond | ~F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}")) | mixed_nulls
+    return aggs, cond
+
+
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: keys without NULL held by two or more rows, and rows with a NULL key."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))

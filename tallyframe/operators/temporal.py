@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import keep_first
-from tallyframe.operators.quality import KeyViolation
+from tallyframe.operators.quality import KeyViolation, rows_differ
 
 TRUST_CLOSING = "closing"
 TRUST_OPENING = "opening"
@@ -72,15 +72,8 @@ def assert_one_row_per_day(
     df: DataFrame, key: str = "account_rk", date: str = "effective_date", label: str = "balances"
 ) -> None:
     """Fail when one (account, day) holds two different rows; copies are fine."""
-    others = [F.col(c) for c in df.columns if c not in (key, date)]
-    row = F.struct(*others)
-    bad = (
-        df.groupBy(key, date)
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
-        .limit(1)
-        .collect()
-    )
+    aggs, differ = rows_differ(df, [key, date])
+    bad = df.groupBy(key, date).agg(*aggs).where(differ).limit(1).collect()
     if bad:
         raise KeyViolation(f"{label}: ({key}, {date}) = ({bad[0][key]}, {bad[0][date]}) holds two different rows")
 
@@ -112,14 +105,12 @@ def repair(
         raise ValueError(f"trust must be {TRUST_CLOSING!r} or {TRUST_OPENING!r}")
     # One neighbour value per (account, day). The same aggregate checks that
     # all rows of a day are identical and fails the plan otherwise.
-    others = F.struct(*[F.col(c) for c in df.columns if c not in (key, date)])
-    per_day = df.groupBy(key, date).agg(
-        F.min(others).alias("_lo"), F.max(others).alias("_hi"), F.max(F.col(read)).alias("_v")
-    )
+    aggs, differ = rows_differ(df, [key, date])
+    per_day = df.groupBy(key, date).agg(*aggs, F.max(F.col(read)).alias("_v"))
     message = F.concat(
         F.lit(f"({key}, {date}) = "), F.to_json(F.struct(F.col(key), F.col(date))), F.lit(" holds two different rows")
     )
-    same = F.coalesce(F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(message)), F.lit(True))
+    same = F.coalesce(F.when(differ, F.raise_error(message)), F.lit(True))
     neighbour = (
         per_day.where(same & F.col("_v").isNotNull())
         .select(F.col(key).alias("_k"), F.date_add(F.col(date), shift).alias("_d"), "_v")

@@ -28,6 +28,9 @@ class TableSpec:
     drop_repeated_keys: bool = False
     # Date columns where empty text means "open" rather than a violation.
     open_end_columns: tuple[str, ...] = ()
+    # Collapse identical typed rows on load. For keyless facts such as postings
+    # this also merges two real identical payments; turn it off to keep them.
+    dedupe_rows: bool = True
 
     def typed(self, df: DataFrame) -> DataFrame:
         """Text dates parsed; every other column unchanged, order kept."""

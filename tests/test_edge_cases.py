@@ -219,3 +219,16 @@ def test_rerun_drops_days_that_lost_their_rows(spark):
     fresh = spark.createDataFrame([(D(2018, 1, 3), 1, 9.0)], "on_date date, account_rk long, v double")
     out = sorted(tuple(r) for r in replace_period(mart, fresh, "on_date", "2018-01-02", "2018-01-03").collect())
     assert out == [(D(2018, 1, 1), 1, 1.0), (D(2018, 1, 3), 1, 9.0)]
+
+
+def test_identical_postings_collapse_unless_dedup_is_off(spark, tmp_path):
+    import dataclasses
+
+    from tallyframe.operators.conform import typed_versions
+    from tallyframe.sources.specs import POSTING
+
+    # two made-up identical payments in one file
+    raw = spark.createDataFrame([("5.1.2018", 1, 2, 10.0, 10.0), ("05.01.2018", 1, 2, 10.0, 10.0)],
+                                "oper_date string, credit_account_rk long, debet_account_rk long, credit_amount double, debet_amount double")
+    assert typed_versions(raw, POSTING).count() == 1
+    assert typed_versions(raw, dataclasses.replace(POSTING, dedupe_rows=False)).count() == 2
