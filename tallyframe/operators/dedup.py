@@ -81,15 +81,14 @@ def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct rows whose ``keys`` occur once; every copy of a repeated key goes.
 
     This is deliberately not a keyed dedup: when two different rows claim the
-    same key, neither is trusted.
+    same key, neither is trusted. Keys are counted with a map-side combined
+    aggregate and the single ones kept with a semi-join, so a key holding
+    many rows never has to fit in one task.
     """
-    per_key = Window.partitionBy(*keys)
-    return (
-        df.dropDuplicates()
-        .withColumn("_n", F.count(F.lit(1)).over(per_key))
-        .where(F.col("_n") == 1)
-        .drop("_n")
-    )
+    distinct = df.dropDuplicates()
+    single = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
+    cond = [distinct[k].eqNullSafe(single[k]) for k in keys]
+    return distinct.join(single, cond, "left_semi")
 
 
 def exact_repeats(df: DataFrame, copies_col: str = "copies") -> DataFrame:
