@@ -63,7 +63,7 @@ def repair_closing_from_open(spark: SparkSession, data_dir: str) -> DataFrame:
     return _repair_job(spark, data_dir, TRUST_OPENING, "repair_closing_from_open")
 
 
-def repair_both_in_reference_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_opening_then_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening repair followed by the closing repair; the second changes nothing."""
     balances = _balances(spark, data_dir)
     return repair(repair(balances, trust=TRUST_CLOSING), trust=TRUST_OPENING)

@@ -12,7 +12,7 @@ QUERIES = [
     "find_breaks_trust_opening",
     "repair_opening_from_close",
     "repair_closing_from_open",
-    "repair_both_in_reference_order",
+    "repair_opening_then_closing",
     "repair_diff",
     "balance_turnover",
     "repair_balance_mart",

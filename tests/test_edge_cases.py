@@ -21,8 +21,7 @@ from tallyframe.operators.merge import (
     upsert,
 )
 from tallyframe.operators.temporal import replace_period
-from tallyframe.sources.delimited import export_csv, import_csv, read_delimited, cast_to
-from pyspark.sql import functions as F
+from tallyframe.sources.delimited import export_csv, import_csv, read_delimited
 
 D = dt.date
 

@@ -8,7 +8,7 @@ from tallyframe.plans import balances, clients, ledger, loans
 
 LAZY_REPORTS = [
     (balances, "find_breaks_trust_closing"),
-    (balances, "repair_both_in_reference_order"),
+    (balances, "repair_opening_then_closing"),
     (balances, "repair_diff"),
     (balances, "currency_code_conflicts"),
     (balances, "balance_break_summary"),

@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 
 from oracle import rows_of
-from tallyframe.operators.ledger import daily_turnover
 from tallyframe.operators.temporal import find_breaks
 from tallyframe.streaming.pipelines import (
     read_daily_turnover,
