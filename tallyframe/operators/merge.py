@@ -32,6 +32,8 @@ UPDATED = "updated"
 UNCHANGED = "unchanged"
 RETAINED = "retained"
 ACTIONS = (INSERTED, UPDATED, UNCHANGED, RETAINED)
+# Batches applied one after another between lineage cuts.
+FOLD_CHECKPOINT_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -46,34 +48,51 @@ class MergeRules:
         return MergeRules(self.keys, {c: rule for c in self.rules})
 
 
-def _sequence(frames: Sequence[DataFrame], keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def _sequence(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of ``frames`` tagged with their position (``_seq``) and ``_stored`` for the first."""
     cols = frames[0].columns
-    tagged = [f.select(*cols, F.lit(i).alias("_seq")) for i, f in enumerate(frames)]
+    tagged = [f.select(*cols, F.lit(i).alias("_seq"), F.lit(i == 0).alias("_stored")) for i, f in enumerate(frames)]
     u = tagged[0]
     for t in tagged[1:]:
         u = u.unionByName(t)
-    return u, cols
+    return u
 
 
-def _annotated(frames: Sequence[DataFrame], rules: MergeRules) -> tuple[DataFrame, list[str]]:
-    """Union of ``frames`` with per-row merge bookkeeping columns."""
+def _annotated(u: DataFrame, cols: Sequence[str], rules: MergeRules) -> DataFrame:
+    """Rows tagged with ``_seq``/``_stored`` plus per-row merge bookkeeping columns."""
     keys = list(rules.keys)
-    u, cols = _sequence(frames, keys)
-    types = {f.name: f.dataType for f in frames[0].schema.fields}
+    types = {f.name: f.dataType for f in u.schema.fields}
     w = Window.partitionBy(*keys).orderBy("_seq")
     prev_seq = F.lag("_seq").over(w)
     guard = F.when(
         prev_seq == F.col("_seq"),
         F.raise_error(F.concat(F.lit("merge input holds a key twice: "), F.to_json(F.struct(*keys)))),
     )
-    with_prev = u.withColumn("_prev", F.lag(F.struct(*cols)).over(w)).withColumn("_prev_seq", prev_seq)
+    with_prev = u.withColumn("_prev", F.lag(F.struct(*cols)).over(w))
     is_start = F.col("_prev").isNull() | changed("_prev", "_cur", rules.rules, types)
-    annotated = (
+    return (
         with_prev.withColumn("_cur", F.struct(*cols))
         .withColumn("_ok", F.coalesce(guard, F.lit(True)))
         .withColumn("_start", is_start)
     )
-    return annotated, cols
+
+
+def _final_rows(annotated: DataFrame, cols: Sequence[str], rules: MergeRules) -> DataFrame:
+    per_key = Window.partitionBy(*rules.keys)
+    last_start = F.max(F.when(F.col("_start"), F.col("_seq"))).over(per_key)
+    return (
+        annotated.withColumn("_last_start", last_start)
+        .where(F.col("_ok") & (F.col("_seq") == F.col("_last_start")))
+        .select(*cols)
+    )
+
+
+def _key_flags(annotated: DataFrame, rules: MergeRules) -> DataFrame:
+    return annotated.where(F.col("_ok")).groupBy(*rules.keys).agg(
+        F.max("_stored").alias("_stored"),
+        F.max(~F.col("_stored")).alias("_batched"),
+        F.max(~F.col("_stored") & F.col("_start")).alias("_changed"),
+    )
 
 
 def _sequential(rules: MergeRules, n_frames: int) -> bool:
@@ -95,7 +114,10 @@ def _fold(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     state = _guarded(frames[0], keys).select(
         *cols, F.lit(True).alias("_stored"), F.lit(False).alias("_batched"), F.lit(False).alias("_changed")
     )
-    for batch in frames[1:]:
+    for i, batch in enumerate(frames[1:], start=1):
+        if i % FOLD_CHECKPOINT_EVERY == 0:
+            # Cut the lineage of long batch sequences (reliable checkpoint on shared storage).
+            state = state.checkpoint()
         t = state.select(F.struct(*cols).alias("_t"), *[F.col(k).alias(f"_tk_{k}") for k in keys], "_stored", "_batched", "_changed")
         b = _guarded(batch, keys).select(F.struct(*cols).alias("_b"), *[F.col(k).alias(f"_bk_{k}") for k in keys])
         cond = [t[f"_tk_{k}"] == b[f"_bk_{k}"] for k in keys]
@@ -118,16 +140,35 @@ def merge_versions(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     All frames need the same columns; each must hold a key at most once
     (the plan fails otherwise).
     """
+    cols = frames[0].columns
     if _sequential(rules, len(frames)):
-        return _fold(frames, rules).select(*frames[0].columns)
-    annotated, cols = _annotated(frames, rules)
-    per_key = Window.partitionBy(*rules.keys)
-    last_start = F.max(F.when(F.col("_start"), F.col("_seq"))).over(per_key)
-    return (
-        annotated.withColumn("_last_start", last_start)
-        .where(F.col("_ok") & (F.col("_seq") == F.col("_last_start")))
-        .select(*cols)
-    )
+        return _fold(frames, rules).select(*cols)
+    return _final_rows(_annotated(_sequence(frames), cols, rules), cols, rules)
+
+
+def _load_frames(df: DataFrame, load_col: str, loads: Sequence) -> list[DataFrame]:
+    return [df.where(F.col(load_col) == F.lit(d)).drop(load_col) for d in loads]
+
+
+def merge_loads(df: DataFrame, load_col: str, loads: Sequence, rules: MergeRules) -> DataFrame:
+    """Merge every load of one table in a single pass: ``loads[0]`` is stored, the rest are batches.
+
+    ``df`` holds all loads, told apart by ``load_col``; ``loads`` lists its
+    values in the order they apply. The table is read once and shuffled once
+    by key, however many loads there are.
+    """
+    cols = [c for c in df.columns if c != load_col]
+    if _sequential(rules, len(loads)):
+        return _fold(_load_frames(df, load_col, loads), rules).select(*cols)
+    return _final_rows(_annotated(_tag_loads(df, load_col, loads), cols, rules), cols, rules)
+
+
+def _tag_loads(df: DataFrame, load_col: str, loads: Sequence) -> DataFrame:
+    position = F.lit(None).cast("int")
+    for i, d in reversed(list(enumerate(loads))):
+        position = F.when(F.col(load_col) == F.lit(d), F.lit(i)).otherwise(position)
+    tagged = df.withColumn("_seq", position).where(F.col("_seq").isNotNull())
+    return tagged.withColumn("_stored", F.col("_seq") == 0).drop(load_col)
 
 
 def upsert(target: DataFrame, batch: DataFrame, rules: MergeRules) -> DataFrame:
@@ -145,12 +186,21 @@ def merge_actions(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     if _sequential(rules, len(frames)):
         per_key = _fold(frames, rules)
     else:
-        annotated, _ = _annotated(frames, rules)
-        per_key = annotated.where(F.col("_ok")).groupBy(*rules.keys).agg(
-            F.max(F.col("_seq") == 0).alias("_stored"),
-            F.max(F.col("_seq") > 0).alias("_batched"),
-            F.max((F.col("_seq") > 0) & F.col("_start")).alias("_changed"),
-        )
+        per_key = _key_flags(_annotated(_sequence(frames), frames[0].columns, rules), rules)
+    return _action_counts(per_key)
+
+
+def merge_load_actions(df: DataFrame, load_col: str, loads: Sequence, rules: MergeRules) -> DataFrame:
+    """``merge_actions`` for all loads of one table, read in a single pass (see ``merge_loads``)."""
+    cols = [c for c in df.columns if c != load_col]
+    if _sequential(rules, len(loads)):
+        per_key = _fold(_load_frames(df, load_col, loads), rules)
+    else:
+        per_key = _key_flags(_annotated(_tag_loads(df, load_col, loads), cols, rules), rules)
+    return _action_counts(per_key)
+
+
+def _action_counts(per_key: DataFrame) -> DataFrame:
     counts = per_key.agg(
         F.count_if(~F.col("_stored")).alias(INSERTED),
         F.count_if(F.col("_stored") & F.col("_changed")).alias(UPDATED),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.dedup import ascending_rest, keep_first
 from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.marts import loan_holiday_info as build_loan_holiday_info
-from tallyframe.operators.merge import DEAL_RULES, PRODUCT_RULES, merge_actions, merge_versions
+from tallyframe.operators.merge import DEAL_RULES, PRODUCT_RULES, merge_load_actions, merge_loads
 from tallyframe.operators.quality import (
     approx_distinct_keys,
     key_profile,
@@ -71,21 +71,14 @@ def stored_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("load_date") == F.lit(first))
 
 
-def _loads(raw: DataFrame, deduped: DataFrame) -> list[DataFrame]:
-    """Stored table followed by each reload batch in date order, load_date dropped.
-
-    The load dates are read from the raw table (one column); the merge
-    itself fails if a load still holds a key twice.
-    """
-    return [deduped.where(F.col("load_date") == F.lit(d)).drop("load_date") for d in load_dates(raw)]
-
-
 def merged_deals(deals: DataFrame) -> DataFrame:
-    return merge_versions(_loads(deals, dedup_deals(deals)), DEAL_RULES)
+    """Stored deals after every reload, in one pass; the plan fails if a load holds a key twice."""
+    return merge_loads(dedup_deals(deals), "load_date", load_dates(deals), DEAL_RULES)
 
 
 def merged_products(products: DataFrame) -> DataFrame:
-    return merge_versions(_loads(products, dedup_products(products)), PRODUCT_RULES)
+    """Stored products after every reload, in one pass."""
+    return merge_loads(dedup_products(products), "load_date", load_dates(products), PRODUCT_RULES)
 
 
 def upsert_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +94,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_deal_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal versions inserted, updated, left unchanged and retained by the reload."""
     deals = read_table(spark, data_dir, "deal_info")
-    return merge_actions(_loads(deals, dedup_deals(deals)), DEAL_RULES)
+    return merge_load_actions(dedup_deals(deals), "load_date", load_dates(deals), DEAL_RULES)
 
 
 def loan_holiday_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +128,8 @@ def reload_loan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run(spark, "reload_loan_sources")
     written = {}
-    for name, dedup, rules in (("deal_info", dedup_deals, DEAL_RULES), ("product", dedup_products, PRODUCT_RULES)):
-        raw = read_table(spark, data_dir, name)
-        frames = _loads(raw, dedup(raw))
-        written[name] = write_table(merge_versions(frames, rules), f"{run}/{name}")
+    for name, merged in (("deal_info", merged_deals), ("product", merged_products)):
+        written[name] = write_table(merged(read_table(spark, data_dir, name)), f"{run}/{name}")
     mart = build_loan_holiday_info(
         spark.read.parquet(written["deal_info"]),
         read_table(spark, data_dir, "loan_holiday"),
