@@ -231,3 +231,11 @@ def test_identical_postings_collapse_unless_dedup_is_off(spark, tmp_path):
                                 "oper_date string, credit_account_rk long, debet_account_rk long, credit_amount double, debet_amount double")
     assert typed_versions(raw, POSTING).count() == 1
     assert typed_versions(raw, dataclasses.replace(POSTING, dedupe_rows=False)).count() == 2
+
+
+def test_command_line_lists_every_report():
+    from tallyframe.__main__ import jobs
+
+    names = set(jobs())
+    assert {"repair_balance_mart", "form_101_report", "load_ledger_detail", "upsert_deals", "dedup_client_mart"} <= names
+    assert "raw" not in names
