@@ -7,7 +7,7 @@ from tallyframe.plans import ledger, ledger_jobs
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["replace_postings", "rerun_turnover_period"])
+@pytest.mark.parametrize("name", ["replace_postings", "rerun_turnover_period", "csv_round_trip_ledger"])
 def test_jobs_match_reference_sql_odd(spark, data_root, sf, name):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(getattr(ledger_jobs, name)(spark, data_dir), data_dir, name)
