@@ -38,8 +38,8 @@ LIABILITY = "П"
 LOCAL_CURRENCY_CODES = ("810", "643")
 
 
-def posting_legs(postings: DataFrame) -> DataFrame:
-    """One row per posting leg: (on_date, account_rk, credit_amount, debet_amount)."""
+def posting_legs(postings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per posting leg: (on_date, account_rk, credit_amount, debet_amount), plus ``keep``."""
     zero = F.lit(0.0).cast("double")
     legs = F.array(
         F.struct(
@@ -53,7 +53,7 @@ def posting_legs(postings: DataFrame) -> DataFrame:
             F.coalesce(F.col("debet_amount"), zero).alias("debet_amount"),
         ),
     )
-    return postings.select(F.col("oper_date").alias("on_date"), F.inline(legs))
+    return postings.select(F.col("oper_date").alias("on_date"), *keep, F.inline(legs))
 
 
 def daily_turnover(postings: DataFrame) -> DataFrame:

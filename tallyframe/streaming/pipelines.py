@@ -6,13 +6,16 @@ exactly-once across stops and restarts:
 
 ``start_break_alerts``
     balance breaks as a stream-stream self-join on ``(account, day)``; rows
-    may arrive in any order and late, so both sides keep every row with a
-    known sum in join state (partitioned by the join key across tasks).
+    may arrive in any order and late, so by default both sides keep every
+    row with a known sum in join state (partitioned by the join key across
+    tasks). With ``max_lateness_days`` the state is bounded: an event-time
+    watermark on the balance date lets Spark drop rows older than that.
 ``start_daily_turnover``
     streaming deduplication of typed postings, then a streaming aggregate
     per ``(on_date, account_rk)`` in update mode; every micro-batch's
     changed rows are written under their batch id, and the mart is the
-    latest row per key (``read_daily_turnover``).
+    latest row per key (``read_daily_turnover``). ``max_lateness_days``
+    bounds the deduplication and aggregation state the same way.
 ``start_snapshot_ingest``
     balance snapshot files merged by key into a snapshot table; bad dates
     are quarantined and a key that receives two different rows fails the
@@ -65,20 +68,35 @@ def start_break_alerts(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files: int | None = None,
+    max_lateness_days: int | None = None,
 ) -> StreamingQuery:
-    """Stream of balance breaks (``find_breaks`` with ``trust='closing'``) into ``sink``."""
+    """Stream of balance breaks (``find_breaks`` with ``trust='closing'``) into ``sink``.
+
+    Without ``max_lateness_days`` a row may arrive arbitrarily late and
+    still pair up. With it, rows dated more than that many days before the
+    latest date seen are no longer matched, and their state is dropped.
+    """
     prev = _source(spark, source, schema, max_files).where(F.col("account_out_sum").isNotNull()).select(
         F.col("account_rk"),
         F.date_add(F.col("effective_date"), 1).alias("_next"),
         F.col("effective_date").alias("prev_date"),
         F.col("account_out_sum").alias("prev_out_sum"),
+        F.col("effective_date").cast("timestamp").alias("_prev_ts"),
     )
     nxt = _source(spark, source, schema, max_files).where(F.col("account_in_sum").isNotNull()).select(
-        F.col("account_rk").alias("_k"), F.col("effective_date").alias("next_date"), F.col("account_in_sum").alias("next_in_sum")
-    )
-    pairs = prev.join(nxt, (F.col("account_rk") == F.col("_k")) & (F.col("_next") == F.col("next_date"))).where(
-        F.col("prev_out_sum") != F.col("next_in_sum")
+        F.col("account_rk").alias("_k"),
+        F.col("effective_date").alias("next_date"),
+        F.col("account_in_sum").alias("next_in_sum"),
+        F.col("effective_date").cast("timestamp").alias("_next_ts"),
     )
+    cond = (F.col("account_rk") == F.col("_k")) & (F.col("_next") == F.col("next_date"))
+    if max_lateness_days is not None:
+        delay = f"{max_lateness_days} days"
+        prev = prev.withWatermark("_prev_ts", delay)
+        nxt = nxt.withWatermark("_next_ts", delay)
+        # The same day-after condition, stated on event time so the join can evict state.
+        cond = cond & F.expr("_next_ts BETWEEN _prev_ts + interval 1 day AND _prev_ts + interval 1 day")
+    pairs = prev.join(nxt, cond).where(F.col("prev_out_sum") != F.col("next_in_sum"))
     out = pairs.select(
         "account_rk", "prev_date", "prev_out_sum", "next_date", "next_in_sum", F.col("prev_out_sum").alias("correct_sum")
     )
@@ -95,8 +113,14 @@ def start_daily_turnover(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files: int | None = None,
+    max_lateness_days: int | None = None,
 ) -> StreamingQuery:
-    """Streaming daily turnover; changed rows of each micro-batch go to ``changelog``."""
+    """Streaming daily turnover; changed rows of each micro-batch go to ``changelog``.
+
+    With ``max_lateness_days``, postings dated more than that many days
+    before the latest posting date seen are dropped and the state of older
+    days is released; without it every posting counts, however late.
+    """
     postings = _source(spark, source, schema, max_files)
     typed = postings.select(
         parse_date("oper_date").alias("oper_date"),
@@ -105,10 +129,21 @@ def start_daily_turnover(
         "credit_amount",
         "debet_amount",
     ).where(F.col("oper_date").isNotNull())
+    if max_lateness_days is None:
+        distinct = typed.dropDuplicates()
+        legs = posting_legs(distinct)
+        keys = ["on_date", "account_rk"]
+    else:
+        stamped = typed.withColumn("_ts", F.col("oper_date").cast("timestamp")).withWatermark(
+            "_ts", f"{max_lateness_days} days"
+        )
+        distinct = stamped.dropDuplicates([*typed.columns, "_ts"])
+        legs = posting_legs(distinct, keep=["_ts"])
+        keys = ["on_date", "account_rk", "_ts"]
     turnover = (
-        posting_legs(typed.dropDuplicates())
-        .groupBy("on_date", "account_rk")
+        legs.groupBy(*keys)
         .agg(F.sum("credit_amount").alias("credit_amount"), F.sum("debet_amount").alias("debet_amount"))
+        .select("on_date", "account_rk", "credit_amount", "debet_amount")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

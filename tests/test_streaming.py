@@ -85,3 +85,29 @@ def test_break_alerts_equal_batch_breaks_whatever_the_arrival_order(spark, tmp_p
     expected = rows_of(find_breaks(spark.createDataFrame(rows, BAL)))
     assert rows_of(spark.read.parquet(sink)) == expected
     assert sum(expected.values()) == 2
+
+
+def test_bounded_lateness_matches_batch_when_rows_arrive_in_time(spark, tmp_path):
+    src, sink, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = [(7, D(2023, 1, d), float(d), float(d) + 0.5) for d in range(1, 9)]
+    schema = spark.createDataFrame([], BAL).schema
+    for i in range(0, len(rows), 2):
+        _deliver(spark, list(reversed(rows[i : i + 2])), BAL, src)
+        run_available(start_break_alerts(spark, src, schema, sink, ck, max_lateness_days=3))
+    assert rows_of(spark.read.parquet(sink)) == rows_of(find_breaks(spark.createDataFrame(rows, BAL)))
+
+
+def test_bounded_lateness_turnover(spark, tmp_path):
+    src, log, ck = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ck")
+    schema = spark.createDataFrame([], POST).schema
+    _deliver(spark, [("5.1.2018", 1, 2, 10.0, 10.0), ("5.1.2018", 1, 2, 10.0, 10.0)], POST, src)
+    run_available(start_daily_turnover(spark, src, schema, log, ck, max_lateness_days=2))
+    _deliver(spark, [("6.1.2018", 1, 2, 1.0, 1.0), ("5.1.2018", 2, 1, 3.0, 3.0)], POST, src)
+    run_available(start_daily_turnover(spark, src, schema, log, ck, max_lateness_days=2))
+    got = {(r.on_date, r.account_rk): (r.credit_amount, r.debet_amount) for r in read_daily_turnover(spark, log).collect()}
+    assert got == {
+        (D(2018, 1, 5), 1): (10.0, 3.0),
+        (D(2018, 1, 5), 2): (3.0, 10.0),
+        (D(2018, 1, 6), 1): (1.0, 0.0),
+        (D(2018, 1, 6), 2): (0.0, 1.0),
+    }
