@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans import balances, clients, ledger, ledger_jobs, loans
+from tallyframe.session import apply_recommended
 
 MODULES = (balances, loans, clients, ledger, ledger_jobs)
 
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in registry:
         parser.error(f"unknown job {args.name!r}; see 'list'")
     spark = SparkSession.builder.appName(f"tallyframe {args.name}").getOrCreate()
+    apply_recommended(spark)
     result = registry[args.name](spark, args.data)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -239,3 +239,14 @@ def test_command_line_lists_every_report():
     names = set(jobs())
     assert {"repair_balance_mart", "form_101_report", "load_ledger_detail", "upsert_deals", "dedup_client_mart"} <= names
     assert "raw" not in names
+
+
+def test_recommended_settings_respect_cluster_settings(spark):
+    from tallyframe.session import apply_recommended, shuffle_partitions
+
+    assert shuffle_partitions(100 * 1024**4) == 409600
+    assert shuffle_partitions(10) == 200
+    changed = apply_recommended(spark)
+    # the test session names its own time zone; it must not be overridden
+    assert "spark.sql.session.timeZone" not in changed
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
