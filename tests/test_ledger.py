@@ -36,3 +36,9 @@ def test_matches_reference_sql(spark, data_root, sf, name):
 def test_snapshot_drift_matches_reference_sql(spark, data_root, sf):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(ledger.snapshot_drift(spark, data_dir), data_dir, "snapshot_drift")
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_form_101_matches_reference_sql(spark, data_root, sf):
+    data_dir = f"{data_root}/{sf}"
+    assert_matches_sql(ledger.form_101_report(spark, data_dir), data_dir, "form_101_report")
