@@ -14,7 +14,7 @@ def test_jobs_match_reference_sql_odd(spark, data_root, sf, name):
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
-@pytest.mark.parametrize("name", ["load_ledger_detail"])
+@pytest.mark.parametrize("name", ["load_ledger_detail", "build_ledger_marts", "export_reimport_report"])
 def test_jobs_match_reference_sql(spark, data_root, sf, name):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(getattr(ledger_jobs, name)(spark, data_dir), data_dir, name)
