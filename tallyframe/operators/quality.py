@@ -17,6 +17,18 @@ class KeyViolation(ValueError):
     """A declared key holds two different rows."""
 
 
+def lookup(df: DataFrame, **key) -> DataFrame:
+    """Rows whose columns equal the given values, e.g. ``lookup(df, account_rk=1001)``.
+
+    The equalities reach the Parquet scan as pushed filters, so a spot check
+    reads only the row groups that can hold the key.
+    """
+    cond = F.lit(True)
+    for column, value in key.items():
+        cond = cond & (F.col(column) == F.lit(value))
+    return df.where(cond)
+
+
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
     """Rows per key, copies counted, keys held once included."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -29,7 +29,7 @@ from tallyframe.operators.ledger import (
     rate_calendar as build_rate_calendar,
     turnover_in_base,
 )
-from tallyframe.operators.quality import key_counts, key_violations
+from tallyframe.operators.quality import key_counts, key_violations, lookup
 from tallyframe.sources.specs import ACCOUNT, BALANCE_SNAPSHOT, EXCHANGE_RATE, LEDGER_ACCOUNT, LEDGER_SPECS, POSTING
 from tallyframe.sources.tables import read_table
 
@@ -139,8 +139,7 @@ def accounts_unknown_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_snapshot_lookup(spark: SparkSession, data_dir: str, account_rk: int = LOOKUP_ACCOUNT) -> DataFrame:
     """Typed snapshot rows of one account, as used to check a load by eye."""
-    rows = raw(spark, data_dir, "ft_balance_f").where(F.col("account_rk") == F.lit(account_rk))
-    return typed_versions(rows, BALANCE_SNAPSHOT)
+    return typed_versions(lookup(raw(spark, data_dir, "ft_balance_f"), account_rk=account_rk), BALANCE_SNAPSHOT)
 
 
 def orphan_postings(spark: SparkSession, data_dir: str) -> DataFrame:
