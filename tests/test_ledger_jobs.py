@@ -39,10 +39,23 @@ def test_load_fails_on_repeated_declared_key(spark, data_root):
         ledger_jobs.load_ledger_detail(spark, f"{data_root}/odd")
 
 
+def test_failed_file_ends_its_step_and_the_others_finish(spark, data_root):
+    with pytest.raises(Exception, match="two different rows"):
+        ledger_jobs.load_ledger_detail(spark, f"{data_root}/odd")
+    log = spark.read.parquet(ledger_jobs.audit_log(spark).path)
+    failed = [r.run_id for r in log.where("event = 'error' and message like '%two different rows%'").collect()]
+    assert failed
+    for run_id in set(failed):
+        steps = ledger_jobs.pair_markers(log.where(log.run_id == run_id)).collect()
+        assert len(steps) == 5
+        assert {r.status for r in steps} <= {"finished", "failed"}
+        assert any(r.status == "failed" for r in steps)
+
+
 def test_rerun_of_load_gives_same_tables(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     a = ledger_jobs.run_ledger_load(spark, data_dir)
-    b = ledger_jobs.run_ledger_load(spark, data_dir)
+    b = ledger_jobs.run_ledger_load(spark, data_dir, parallelism=1)
     for name in ["ft_posting_f", "md_account_d", "md_exchange_rate_d"]:
         assert rows_of(spark.read.parquet(f"{a.target}/{name}")) == rows_of(spark.read.parquet(f"{b.target}/{name}"))
 
