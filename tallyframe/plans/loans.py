@@ -8,6 +8,8 @@ version with its repayment holidays and product name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
@@ -127,9 +129,14 @@ def reload_loan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     what was written.
     """
     run = new_run(spark, "reload_loan_sources")
-    written = {}
-    for name, merged in (("deal_info", merged_deals), ("product", merged_products)):
-        written[name] = write_table(merged(read_table(spark, data_dir, name)), f"{run}/{name}")
+
+    def merge_and_write(name: str, merged) -> str:
+        return write_table(merged(read_table(spark, data_dir, name)), f"{run}/{name}")
+
+    # Deals and products are independent sources: merge and write them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = {name: pool.submit(merge_and_write, name, merged) for name, merged in (("deal_info", merged_deals), ("product", merged_products))}
+    written = {name: job.result() for name, job in jobs.items()}
     mart = build_loan_holiday_info(
         spark.read.parquet(written["deal_info"]),
         read_table(spark, data_dir, "loan_holiday"),
