@@ -186,6 +186,14 @@ def start_snapshot_ingest(
     rows = _source(spark, source, schema, max_files)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds the quarantine, the key check and the merge; read its files once.
+        batch.persist()
+        try:
+            _merge_snapshot_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge_snapshot_batch(batch: DataFrame, batch_id: int) -> None:
         bad = is_empty_date("on_date") | is_bad_date("on_date")
         batch.where(bad).write.mode("overwrite").parquet(f"{quarantine}/{BATCH}={batch_id}")
         typed = batch.where(~bad).select(
