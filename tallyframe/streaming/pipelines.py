@@ -20,7 +20,8 @@ exactly-once across stops and restarts:
     balance snapshot files merged by key into a snapshot table; bad dates
     are quarantined and a key that receives two different rows fails the
     stream. Each micro-batch is written under its batch id, so a replayed
-    batch overwrites its own output instead of adding to it.
+    batch overwrites its own output instead of adding to it, and reads
+    only the stored days it delivers rows for.
 
 Start a pipeline, then ``run_available`` to process what has arrived (with
 ``availableNow``) or leave it running with a processing-time trigger.
@@ -171,6 +172,25 @@ def _existing(spark: SparkSession, path: str, before: int) -> DataFrame | None:
         return None
 
 
+# Days a micro-batch may span and still prune the stored table by a literal
+# day list; a batch spanning more days reads it through a semi-join instead.
+PRUNE_MAX_DAYS = 4096
+
+
+def _same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``stored`` (partitioned by ``on_date``) on the days ``batch`` holds.
+
+    The days of one delivery are few (bounded by the calendar it covers), so
+    they are fetched and applied as a partition filter: the scan then opens
+    only those days' folders, however long the stored history grows.
+    """
+    dates = batch.select("on_date").distinct()
+    days = [r[0] for r in dates.limit(PRUNE_MAX_DAYS + 1).collect()]
+    if len(days) <= PRUNE_MAX_DAYS:
+        return stored.where(F.col("on_date").isin(days)) if days else stored.limit(0)
+    return stored.join(dates, "on_date", "left_semi")
+
+
 def start_snapshot_ingest(
     spark: SparkSession,
     source: str,
@@ -201,8 +221,7 @@ def start_snapshot_ingest(
         ).dropDuplicates()
         stored = _existing(spark, table, batch_id)
         if stored is not None:
-            dates = typed.select("on_date").distinct()
-            stored = stored.join(dates, "on_date", "left_semi").drop(BATCH)
+            stored = _same_days(stored, typed).drop(BATCH)
             candidates = typed.unionByName(stored).dropDuplicates()
         else:
             candidates = typed

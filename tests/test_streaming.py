@@ -6,6 +6,7 @@ import pytest
 
 from oracle import rows_of
 from tallyframe.operators.temporal import find_breaks
+from tallyframe.streaming import pipelines
 from tallyframe.streaming.pipelines import (
     read_daily_turnover,
     read_snapshots,
@@ -111,3 +112,18 @@ def test_bounded_lateness_turnover(spark, tmp_path):
         (D(2018, 1, 6), 1): (1.0, 0.0),
         (D(2018, 1, 6), 2): (0.0, 1.0),
     }
+
+
+@pytest.mark.parametrize("max_days", [pipelines.PRUNE_MAX_DAYS, 1])
+def test_stored_days_pruned_or_semi_joined_alike(spark, tmp_path, monkeypatch, max_days):
+    monkeypatch.setattr(pipelines, "PRUNE_MAX_DAYS", max_days)
+    stored_rows = [(D(2018, 1, d), k, 0) for d in range(1, 11) for k in range(3)]
+    spark.createDataFrame(stored_rows, "on_date date, account_rk long, batch_id int").write.partitionBy(
+        "on_date", "batch_id"
+    ).parquet(str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    batch = spark.createDataFrame([(D(2018, 1, 2), 9), (D(2018, 1, 5), 9), (D(2018, 2, 1), 9)], "on_date date, k long")
+    got = pipelines._same_days(stored, batch).select("on_date", "account_rk")
+    assert rows_of(got) == rows_of(spark.createDataFrame([r[:2] for r in stored_rows if r[0].day in (2, 5)], "on_date date, account_rk long"))
+    empty = batch.limit(0)
+    assert pipelines._same_days(stored, empty).count() == 0
