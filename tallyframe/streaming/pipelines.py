@@ -29,7 +29,7 @@ Start a pipeline, then ``run_available`` to process what has arrived (with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -155,13 +155,16 @@ def start_daily_turnover(
 
 
 def read_daily_turnover(spark: SparkSession, changelog: str) -> DataFrame:
-    """The turnover mart: for each key, its row from the latest micro-batch."""
+    """The turnover mart: for each key, its row from the latest micro-batch.
+
+    A key is written at most once per batch, so ``max_by`` on the batch id
+    picks one row; as a hash aggregate it collapses a key's many batches
+    map-side, before the shuffle, however long the changelog grows.
+    """
     log = spark.read.parquet(changelog)
-    latest = Window.partitionBy("on_date", "account_rk").orderBy(F.col(BATCH).desc())
-    return (
-        log.withColumn("_r", F.row_number().over(latest))
-        .where(F.col("_r") == 1)
-        .select("on_date", "account_rk", "credit_amount", "debet_amount")
+    return log.groupBy("on_date", "account_rk").agg(
+        F.max_by("credit_amount", BATCH).alias("credit_amount"),
+        F.max_by("debet_amount", BATCH).alias("debet_amount"),
     )
 
 
