@@ -56,16 +56,22 @@ def assert_unique_key(df: DataFrame, keys: Sequence[str], label: str) -> None:
 def guard_unique_key(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """``df`` unchanged, but the plan fails when two of its rows share ``keys``.
 
-    The check runs inside the plan that consumes ``df`` (one window per key),
-    so a write of the result fails before anything is committed and no
-    separate pass over the data is needed. Pass distinct rows to allow
-    identical copies.
+    Keys are counted with a map-side combined aggregate, and a key counted
+    twice raises inside a filter on that aggregate. Its (always empty) output
+    is unioned into the plan that consumes ``df``, so a write of the result
+    fails before anything is committed, with no separate job; ``df`` itself
+    is not shuffled for the check, and a hot key costs one partial count
+    per map task. A filter on the key columns of the result reaches the
+    check as well, so only the keys that are read are checked. Pass distinct
+    rows to allow identical copies.
     """
-    w = Window.partitionBy(*keys)
-    n = F.count(F.lit(1)).over(w)
     message = F.concat(F.lit(f"{label}: key "), F.to_json(F.struct(*keys)), F.lit(" holds two different rows"))
-    ok = F.coalesce(F.when(n > 1, F.raise_error(message)), F.lit(True))
-    return df.withColumn("_unique", ok).where(F.col("_unique")).drop("_unique")
+    # A filter, not a projected column, so column pruning cannot drop the check; one expression
+    # over the count, so it cannot be pushed below the aggregate onto single rows.
+    fails = F.coalesce(F.when(F.col("_n") > 1, F.raise_error(message)).cast("boolean"), F.lit(False))
+    failing = key_counts(df, keys, "_n").where(fails)
+    empty = failing.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.unionByName(empty)
 
 
 def rows_differ(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], Column]:

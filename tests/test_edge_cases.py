@@ -20,6 +20,7 @@ from tallyframe.operators.merge import (
     merge_versions,
     upsert,
 )
+from tallyframe.operators.quality import guard_unique_key
 from tallyframe.operators.temporal import replace_period
 from tallyframe.sources.delimited import export_csv, import_csv, read_delimited
 
@@ -250,3 +251,21 @@ def test_recommended_settings_respect_cluster_settings(spark):
     # the test session names its own time zone; it must not be overridden
     assert "spark.sql.session.timeZone" not in changed
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
+def test_key_guard_passes_unique_rows_and_fails_however_the_result_is_used(spark):
+    ok = spark.createDataFrame([(1, None), (2, "b"), (3, "c")], "k long, v string")
+    guarded = guard_unique_key(ok, ["k"], "t")
+    assert sorted(guarded.collect(), key=lambda r: r.k) == sorted(ok.collect(), key=lambda r: r.k)
+    assert guarded.count() == 3
+    # Two different rows under k = 1, and a NULL key held twice.
+    bad = spark.createDataFrame([(1, "a"), (1, "b"), (None, "x"), (None, "y"), (2, "c")], "k long, v string")
+    for use in (
+        lambda g: g.collect(),
+        lambda g: g.count(),
+        lambda g: g.select("v").distinct().collect(),
+    ):
+        with pytest.raises(Exception, match="two different rows"):
+            use(guard_unique_key(bad, ["k"], "t"))
+    # A filter on the key reaches the check too: only the keys read are checked.
+    assert [tuple(r) for r in guard_unique_key(bad, ["k"], "t").where("k = 2").collect()] == [(2, "c")]
