@@ -64,6 +64,11 @@ def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
     return on
 
 
+def _place(key: Column, text: Column) -> Column:
+    """A document's shuffled place within its source."""
+    return F.when(key.isNull(), F.xxhash64(F.lit("text"), text)).otherwise(F.xxhash64(F.lit("key"), key.cast("string")))
+
+
 def mix_sources(
     docs: DataFrame,
     key: str = "doc_id",
@@ -74,17 +79,15 @@ def mix_sources(
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns one row per row of ``docs``: ``key``, size (words), source_size,
-    target (of its source, in words) and copies (0 to ``max_repeats``).
+    Returns one row per row of ``docs``: ``key``, ``source``, size (words), source_size,
+    target (of its source, in words), place (its shuffled place) and copies (0 to ``max_repeats``).
 
     The order is a hash of the key, so reruns agree. Rows of a source that
     share a key are taken together. A null key stands for its text. Null and
     empty texts have size 0 and are taken with the documents around them; a
     null source is a source of its own. An empty table gives an empty result.
     """
-    place = F.coalesce(F.xxhash64(F.lit("place"), F.col(key).cast("string")), F.lit(0))
-    place = F.when(F.col(key).isNull(), F.xxhash64(F.lit("text"), F.col(text))).otherwise(place)
-    sized = persisted(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), place.alias("place")))
+    sized = persisted(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _place(F.col(key), F.col(text)).alias("place")))
     sized = sized.withColumn("slice", F.shiftrightunsigned("place", 52))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
 
@@ -120,4 +123,14 @@ def mix_sources(
     last = F.lit(last if last is not None else -1.0)
     turns = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda r: F.when((r < rounds) & ((F.col("served") + r * F.col("source_size")) / F.col("target") <= last), 1).otherwise(0))
     copies = F.when(F.col("target") > 0, F.aggregate(turns, F.lit(0), lambda a, x: a + x)).otherwise(0)
-    return timed.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", copies.cast("int").alias("copies"))
+    return timed.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", "place", copies.cast("int").alias("copies"))
+
+
+def apply_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """``docs`` with each document as often as the mix takes it."""
+    copies = mix_sources(docs, key, text, source, **options)
+    unit = _place(F.col(key), F.col(text)).alias("_place")
+    taken = copies.where("copies > 0").select(F.col(source).alias("_source"), F.col("place").alias("_place"), "copies").distinct()
+    named = docs.withColumn("_place", unit)
+    joined = named.join(taken, (named["_place"] == taken["_place"]) & named[source].eqNullSafe(taken["_source"]))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
