@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tallyframe.llm.common import extended, text_slices
 from tallyframe.llm.pretokens import pretokens, split_spaced
 
-CACHED = 800_000
+CACHED = 1_200_000
 
 # Contract each word's leftmost pair of lowest rank until none is left. Keys of pairs are left * 2^32 + right;
 # a pair's rank is the id it merges into; place = rank * 2^32 + position orders pairs by rank, then from the left.

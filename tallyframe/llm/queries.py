@@ -7,11 +7,12 @@ counts, scores and digests rather than texts.
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, knn, mixing, private_data, quality, token_counts
+from tallyframe.llm import bpe, jaccard, knn, lines, mixing, passages, private_data, quality, token_counts
 from tallyframe.sources.tables import read_table
 
 HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 4 = 2, false)"
@@ -65,3 +66,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return bpe.round_trip_digests(docs, _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share 85 % or more of their 4-word shingles."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard.near_duplicates(docs, width=4, least=Fraction(85, 100)).drop("text_id")
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that stand elsewhere already, up to two edits apart: how many, and their numbers."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = lines.repeated_lines(docs)
+    return found.select("doc_id", F.size("repeats").cast("long").alias("n_repeats"), "repeats")
+
+
+def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with passages that another document keeps: how many passages and bytes, and which documents keep them."""
+    found = passages.repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
+    return found.select("doc_id", F.size("spans").cast("long").alias("n_passages"), size.alias("n_bytes"), "kept_in", "spans")
