@@ -50,6 +50,8 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """
     pairs = links.select(F.greatest(a, b).cast("long").alias("u"), F.least(a, b).cast("long").alias("v")).where(F.col(a).isNotNull() & F.col(b).isNotNull() & F.col(a).cast("long").isNotNull()).where("u <> v")
     edges = persisted(pairs.mapInArrow(_contracted, "u bigint, v bigint").distinct())  # u > v
+    if edges.isEmpty():
+        return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     before = None
     while True:
         # Larger neighbours of each node move to the smallest in its neighbourhood.

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, jaccard, knn, lines, mixing, passages, private_data, quality, token_counts
+from tallyframe.llm import bpe, jaccard, knn, lines, mixing, near_vectors, passages, private_data, quality, token_counts
 from tallyframe.sources.tables import read_table
 
 HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 4 = 2, false)"
@@ -86,3 +86,8 @@ def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     size = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
     return found.select("doc_id", F.size("spans").cast("long").alias("n_passages"), size.alias("n_bytes"), "kept_in", "spans")
+
+
+def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of embeddings linked by a cosine of 0.95 or more."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
