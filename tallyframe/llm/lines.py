@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.common import persisted, text_slices
 from tallyframe.llm.graph import components
-from tallyframe.llm.postings import bucketed, buckets, pack
+from tallyframe.llm.postings import bucketed, buckets, marked, membership, pack
 
 MAX_EDITS = 2
 MIN_CHARS = 25
@@ -55,6 +55,16 @@ def signatures(line: str, max_edits: int) -> Iterator[int]:
                 yield xxhash.xxh64_intdigest(line[at : at + size], seed) | 1
 
 
+def pair_parity(line: str) -> int:
+    """64 bits, each the parity of how many character pairs of a line hash to it.
+
+    An edit takes away at most two pairs and adds at most two, so it changes at most four bits.
+    """
+    c = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    slots = (c[:-1] * np.uint32(0x9E3779B1) + c[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
+    return int.from_bytes(np.packbits(np.bincount(slots, minlength=64).astype(np.uint8) & 1).tobytes(), "little")
+
+
 def edit_distance(a: str, b: str, most: int) -> int:
     """Edits between two lines, or ``most`` + 1 if there are more.
 
@@ -96,26 +106,37 @@ def similar_lines(docs: DataFrame, text: str = "text", max_edits: int = MAX_EDIT
         for batch in batches:
             for texts in text_slices(batch.column("text").to_pylist(), 1 << 23):
                 lines = {line for t in texts for line in t.split("\n") if len(line) >= MIN_CHARS}
-                keys, refs = [], []
+                keys, refs, sketches = [], [], []
                 for line in lines:
                     before = len(keys)
                     keys += signatures(line, max_edits)
                     refs += [line_id(line)] * (len(keys) - before)
-                yield from pack(np.array(keys, np.uint64), np.array(refs, np.int64), number)
+                    sketches += [pair_parity(line)] * (len(keys) - before)
+                yield from pack(np.array(keys, np.uint64), np.array(refs, np.int64), number, np.array(sketches, np.uint64))
 
-    def meet(keys: np.ndarray, refs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Probes with the segments they hit."""
+    def meet(keys: np.ndarray, refs: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Probes with the segments they hit, unless the lines' character pairs differ too much."""
         for step in range(1, len(keys)):
             same = np.flatnonzero(keys[step:] >> np.uint64(1) == keys[:-step] >> np.uint64(1))
             if not len(same):
                 return
-            same = same[(keys[same] != keys[same + step]) & (refs[same] != refs[same + step])]
+            near = np.bitwise_count(sketches[same] ^ sketches[same + step]) <= 4 * max_edits
+            same = same[near & (keys[same] != keys[same + step]) & (refs[same] != refs[same + step])]
             yield np.minimum(refs[same], refs[same + step]), np.maximum(refs[same], refs[same + step])
 
-    met = persisted(bucketed(docs.select(F.col(text).alias("text")), enter, meet).distinct())
-    wanted = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    lines = docs.select(F.explode(F.split(F.col(text), "\n")).alias("line")).where(F.length("line") >= MIN_CHARS)
-    lines = persisted(lines.withColumn("line_id", F.xxhash64("line")).join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")))
+    met = persisted(bucketed(docs.select(F.col(text).alias("text")), enter, meet, sketched=True).distinct())
+    marks = docs.sparkSession.sparkContext.broadcast(membership(met.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lines that may be in a pair."""
+        for batch in batches:
+            for texts in text_slices(batch.column("text").to_pylist(), 1 << 23):
+                lines = [*{line for t in texts for line in t.split("\n") if len(line) >= MIN_CHARS}]
+                ids = np.array([line_id(line) for line in lines], np.int64)
+                at = np.flatnonzero(marked(marks.value, ids)) if lines else ids
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array([lines[i] for i in at], pa.string())], names=["line_id", "line"])
+
+    lines = persisted(docs.select(F.col(text).alias("text")).mapInArrow(fetch, "line_id bigint, line string").groupBy("line_id").agg(F.first("line").alias("line")))
     both = met.join(lines.select(F.col("line_id").alias("a"), F.col("line").alias("first")), "a").join(lines.select(F.col("line_id").alias("b"), F.col("line").alias("second")), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

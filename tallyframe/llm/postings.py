@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ENTRY = np.dtype([("key", "<u8"), ("ref", "<i8")])
+_SKETCHED = np.dtype([*_ENTRY.descr, ("sketch", "<u8")])
 
 
 def buckets(df: DataFrame) -> int:
@@ -23,14 +24,19 @@ def buckets(df: DataFrame) -> int:
     return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pack(keys: np.ndarray, refs: np.ndarray, number: int) -> Iterator[pa.RecordBatch]:
-    """One row (bucket, entries) for each of ``number`` buckets that gets any; the lowest bit of a key doesn't count."""
+def pack(keys: np.ndarray, refs: np.ndarray, number: int, sketches: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """One row (bucket, entries) for each of ``number`` buckets that gets any; the lowest bit of a key doesn't count.
+
+    ``sketches`` are 64 bits about each ref that travel along, for ``meet`` to rule pairs out.
+    """
     if not len(keys):
         return
     bucket = ((keys >> np.uint64(1)) % np.uint64(number)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    entries = np.empty(len(keys), _ENTRY)
+    entries = np.empty(len(keys), _ENTRY if sketches is None else _SKETCHED)
     entries["key"], entries["ref"] = keys[order], refs[order]
+    if sketches is not None:
+        entries["sketch"] = sketches[order]
     found, starts = np.unique(bucket[order], return_index=True)
     parts = [e.tobytes() for e in np.split(entries, starts[1:])]
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(parts, pa.binary())], names=["bucket", "entries"])
@@ -39,20 +45,21 @@ def pack(keys: np.ndarray, refs: np.ndarray, number: int) -> Iterator[pa.RecordB
 def bucketed(
     df: DataFrame,
     enter: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    meet: Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]],
+    meet: Callable[..., Iterator[tuple[np.ndarray, np.ndarray]]],
+    sketched: bool = False,
 ) -> DataFrame:
     """Pairs (a, b) of refs that ``meet`` finds among each bucket's (keys, refs), which come sorted by key, then ref.
 
-    ``enter`` turns batches of ``df`` into rows of ``pack``.
+    ``enter`` turns batches of ``df`` into rows of ``pack``. If those are ``sketched``, ``meet`` gets the sketches too.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(table["entries"].to_pylist()), _ENTRY)
+        entries = np.frombuffer(b"".join(table["entries"].to_pylist()), _SKETCHED if sketched else _ENTRY)
         order = np.lexsort((entries["ref"], entries["key"]))
         keys, refs = entries["key"][order], entries["ref"][order]
         fresh = np.ones(len(keys), bool)
         fresh[1:] = (keys[1:] != keys[:-1]) | (refs[1:] != refs[:-1])
-        found = [*meet(keys[fresh], refs[fresh])]
+        found = [*meet(keys[fresh], refs[fresh], *([entries["sketch"][order][fresh]] if sketched else []))]
         a, b = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)]) for i in (0, 1))
         pairs = np.unique(np.stack([a, b], 1), axis=0) if len(a) else np.empty((0, 2), np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
