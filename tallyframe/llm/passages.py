@@ -24,8 +24,9 @@ from tallyframe.llm.shingles import mixed, word_hashes
 
 WORDS = 25
 WIDTH = 5
-# Similar paragraphs (0.8) meet in a band with a chance of 1 - (1 - 0.8^2)^4 = 0.98.
-BANDS, ROWS = 4, 2
+# Similar paragraphs (0.8) meet in a band with a chance of 1 - (1 - 0.8^3)^4 = 0.94, neighbours in
+# a text, which overlap by a third (0.2), with one of 0.03. Equal paragraphs always meet.
+BANDS, ROWS = 4, 3
 SIMILAR = 0.8
 
 
@@ -56,7 +57,8 @@ def band_keys(items: np.ndarray) -> np.ndarray:
     for band in range(BANDS):
         keys[:, band] = band
         for row in range(ROWS):
-            keys[:, band] = mixed(keys[:, band] + mixed(items ^ np.uint64(0x9E3779B97F4A7C15 * (band * ROWS + row + 1) % 2**64)).min(1))
+            factor = np.uint64((0x9E3779B97F4A7C15 * (band * ROWS + row + 1) | 1) % 2**64)
+            keys[:, band] = mixed(keys[:, band] + (items * factor).min(1))
     return keys & ~np.uint64(1)
 
 
@@ -108,22 +110,21 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                 yield from pack(np.concatenate(keys), np.concatenate(refs), number)
 
     met = persisted(bucketed(rows, enter, _meet).distinct())
-    marks = docs.sparkSession.sparkContext.broadcast(membership(met.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+    similar = met.where("a <> b")
+    marks = docs.sparkSession.sparkContext.broadcast(membership(similar.select(F.explode(F.array("a", "b")).alias("id")), "id"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Where the paragraphs that may repeat stand, and their shingles."""
+        """The shingles of paragraphs that may be similar to others."""
         for batch in batches:
-            for name, t in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                ids, items, starts, ends = paragraphs(t)
+            found = {}
+            for t in batch.column("text").to_pylist():
+                ids, items, _, _ = paragraphs(t)
                 ids = ids & ~1
-                at = np.flatnonzero(marked(marks.value, ids)) if len(ids) else ids
-                if len(at):
-                    columns = [pa.array(np.full(len(at), name, np.int64)), pa.array(ids[at]), pa.array(starts[at]), pa.array(ends[at]), pa.array([np.unique(i).tobytes() for i in items[at]], pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "start", "end", "items"])
+                if len(ids):
+                    found.update((int(ids[i]), items[i]) for i in np.flatnonzero(marked(marks.value, ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([np.unique(i).tobytes() for i in found.values()], pa.binary())], names=["id", "items"])
 
-    found = rows.mapInArrow(fetch, "key bigint, id bigint, start bigint, end bigint, items binary")
-    similar = persisted(met.where("a <> b"))
-    contents = persisted(found.join(similar.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi").groupBy("id").agg(F.first("items").alias("items")))
+    contents = persisted(rows.mapInArrow(fetch, "id bigint, items binary").groupBy("id").agg(F.first("items").alias("items")))
     pairs = similar.join(contents.select(F.col("id").alias("a"), F.col("items").alias("one")), "a").join(contents.select(F.col("id").alias("b"), F.col("items").alias("two")), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +136,20 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     alike = components(pairs.select("a", "b", "one", "two").mapInArrow(verify, "a bigint, b bigint")).withColumnRenamed("node", "id")
     classes = met.where("a = b").select(F.col("a").alias("id")).unionByName(alike.select("id")).distinct().join(alike, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
-    places = persisted(found.drop("items").join(classes, "id").select("key", "class", "start", "end"))
+    classes = persisted(classes)
+    held = docs.sparkSession.sparkContext.broadcast(membership(classes, "id"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where the paragraphs that repeat stand."""
+        for batch in batches:
+            for name, t in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+                ids, _, starts, ends = paragraphs(t)
+                ids = ids & ~1
+                at = np.flatnonzero(marked(held.value, ids)) if len(ids) else ids
+                if len(at):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), name, np.int64)), *map(pa.array, (ids[at], starts[at], ends[at]))], names=["key", "id", "start", "end"])
+
+    places = persisted(rows.mapInArrow(place, "key bigint, id bigint, start bigint, end bigint").join(classes, "id").select("key", "class", "start", "end"))
     first = places.groupBy("class").agg(F.min("key").alias("kept_in"))
     copies = places.join(first, "class").where("key <> kept_in")
     merged = F.aggregate(
