@@ -3,7 +3,6 @@
 from tallyframe.functions.compare import BARE, NULL_SAFE, SENTINEL, changed, differs
 from tallyframe.functions.dates import (
     LEDGER_DATE_FORMATS,
-    days,
     is_bad_date,
     is_empty_date,
     parse_date,
@@ -15,7 +14,6 @@ __all__ = [
     "NULL_SAFE",
     "SENTINEL",
     "changed",
-    "days",
     "differs",
     "is_bad_date",
     "is_empty_date",

@@ -10,13 +10,14 @@ codegen.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted date formats of the ledger files, tried in this order. Day and month
-# may have one or two digits; the year always has four.
+# have one or two digits, the year has four; a text of any other shape is no date.
 LEDGER_DATE_FORMATS: tuple[str, ...] = ("d.M.yyyy", "d-M-yyyy", "yyyy-M-d")
 
 
@@ -27,7 +28,13 @@ def _col(c: str | Column) -> Column:
 def parse_date(c: str | Column, formats: Sequence[str] = LEDGER_DATE_FORMATS) -> Column:
     """Date of the trimmed text under the first matching format, else NULL."""
     text = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
+    return F.coalesce(*[F.when(text.rlike(_shape(f)), F.try_to_date(text, f)) for f in formats])
+
+
+def _shape(date_format: str) -> str:
+    """A pattern of the digits and separators that a format allows."""
+    digits = {"yyyy": "[0-9]{4}", "d": "[0-9]{1,2}", "M": "[0-9]{1,2}", ".": "[.]"}
+    return "^" + re.sub("yyyy|d|M|[.]", lambda part: digits[part[0]], date_format) + "$"
 
 
 def is_empty_date(c: str | Column) -> Column:
@@ -39,8 +46,3 @@ def is_empty_date(c: str | Column) -> Column:
 def is_bad_date(c: str | Column, formats: Sequence[str] = LEDGER_DATE_FORMATS) -> Column:
     """True for non-empty text that is not a real day under any format."""
     return ~is_empty_date(c) & parse_date(c, formats).isNull()
-
-
-def days(start: str, end: str) -> Column:
-    """Array of every date from ``start`` to ``end`` inclusive (ISO literals)."""
-    return F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("interval 1 day"))

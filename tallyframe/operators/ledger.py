@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import drop_repeated_keys, keep_first
-from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.temporal import latest_valid, versions_by_day
 
 # Account characteristic codes (Cyrillic letters): asset and liability.
@@ -150,6 +149,21 @@ def opening_balances(snapshots: DataFrame, on_date: str) -> DataFrame:
     return per_account.where(ok).select("account_rk", F.coalesce(F.col("_b"), F.lit(0.0)).alias("opening"))
 
 
+def _snapshot_guarded(df: DataFrame, snapshots: DataFrame, on_date: str) -> DataFrame:
+    """``df`` unchanged, but the plan fails if an account has two different snapshot rows on ``on_date``.
+
+    ``opening_balances`` checks this too, but Spark leaves that join out where no balance is read.
+    """
+    day = snapshots.where(F.col("on_date") == F.lit(on_date).cast("date")).dropDuplicates()
+    message = F.concat(
+        F.lit(f"balance snapshot of {on_date}: account "), F.col("account_rk").cast("string"), F.lit(" has two different rows")
+    )
+    fails = F.coalesce(F.when(F.col("_n") > 1, F.raise_error(message)).cast("boolean"), F.lit(False))
+    failing = day.groupBy("account_rk").agg(F.count(F.lit(1)).alias("_n")).where(fails)
+    # Always empty, but part of the result, so no choice of columns lets Spark skip it.
+    return df.unionByName(failing.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
+
+
 def _sign(char_type: Column) -> Column:
     return F.when(char_type == ASSET, F.lit(1.0)).when(char_type == LIABILITY, F.lit(-1.0))
 
@@ -220,7 +234,7 @@ def account_balance_daily(
     )
     sign = _sign(F.col("char_type"))
     opening_amount = F.coalesce(F.col("opening"), F.lit(0.0))
-    return rows.select(
+    balances = rows.select(
         "on_date",
         "account_rk",
         "account_number",
@@ -234,6 +248,7 @@ def account_balance_daily(
         (opening_amount + sign * F.col("_net")).alias("balance_out"),
         (opening_amount * F.col("_opening_rate") + sign * F.col("_net_base")).alias("balance_out_base"),
     )
+    return _snapshot_guarded(balances, snapshots, opening_day)
 
 
 def balance_replay(
@@ -268,7 +283,8 @@ def balance_replay(
         F.sum(F.when(step.isNull(), 1).otherwise(0)).over(w).alias("_unsigned"),
     ).join(opening_balances(snapshots, opening_day), "account_rk", "left")
     balance = F.when(F.col("_unsigned") == 0, F.coalesce(F.col("opening"), F.lit(0.0)) + F.col("_sum"))
-    return replayed.where("_valid").select("on_date", "account_rk", "char_type", balance.alias("balance_out"))
+    balances = replayed.where("_valid").select("on_date", "account_rk", "char_type", balance.alias("balance_out"))
+    return _snapshot_guarded(balances, snapshots, opening_day)
 
 
 def form_101(
@@ -318,7 +334,7 @@ def form_101(
         (F.col("start_date") <= first) & (F.coalesce(F.col("end_date"), F.lit("9999-12-31").cast("date")) >= first)
     ).select(F.col("ledger_account").cast("string").alias("ledger_account"), "start_date", "chapter", "characteristic")
     chart_now = keep_first(valid_chart, ["ledger_account"], [F.col("start_date").desc()]).drop("start_date")
-    report = per_ledger.join(broadcast_if_small(chart_now), "ledger_account", "left")
+    report = per_ledger.join(chart_now, "ledger_account", "left")
     amounts = [f"{n}_{s}" for n in ("balance_in", "turn_deb", "turn_cre", "balance_out") for s in ("local", "foreign", "total")]
     return report.select(
         first.alias("from_date"), last.alias("to_date"), "chapter", "ledger_account", "characteristic", *amounts

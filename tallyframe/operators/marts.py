@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import broadcast_if_small
 
 # Currency name shown for an account whose code has no dictionary entry.
 UNKNOWN_CURRENCY_NAME = "-1"
@@ -36,7 +35,7 @@ def balance_turnover(accounts: DataFrame, balances: DataFrame, dictionary: DataF
     an anti-join. Unlike one outer join, every join here can have a skewed
     account split by AQE, and the balances are never the preserved side.
     """
-    names = broadcast_if_small(dictionary.select("currency_cd", "currency_name"))
+    names = dictionary.select("currency_cd", "currency_name")
     acc = accounts.select("account_rk", "currency_cd", "department_rk")
     named = acc.join(names, "currency_cd", "left").select(
         "account_rk",
@@ -69,7 +68,7 @@ def loan_holiday_info(
     """
     d = deals.alias("d")
     h = holidays.alias("h")
-    p = broadcast_if_small(products.select("product_rk", "effective_from_date", "product_name")).alias("p")
+    p = products.select("product_rk", "effective_from_date", "product_name").alias("p")
     joined = d.join(
         h,
         (F.col("d.deal_rk") == F.col("h.deal_rk")) & (F.col("d.effective_from_date") == F.col("h.effective_from_date")),

@@ -146,29 +146,24 @@ def merge_versions(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     return _final_rows(_annotated(_sequence(frames), cols, rules), cols, rules)
 
 
-def _load_frames(df: DataFrame, load_col: str, loads: Sequence) -> list[DataFrame]:
-    return [df.where(F.col(load_col) == F.lit(d)).drop(load_col) for d in loads]
+def merge_loads(df: DataFrame, load_col: str, rules: MergeRules) -> DataFrame:
+    """Merge every load of one table in a single pass: the earliest is stored, the rest are batches.
 
-
-def merge_loads(df: DataFrame, load_col: str, loads: Sequence, rules: MergeRules) -> DataFrame:
-    """Merge every load of one table in a single pass: ``loads[0]`` is stored, the rest are batches.
-
-    ``df`` holds all loads, told apart by ``load_col``; ``loads`` lists its
-    values in the order they apply. The table is read once and shuffled once
-    by key, however many loads there are.
+    ``df`` holds all loads, told apart by ``load_col``, whose order is the order
+    in which they apply; rows without a load are left out. The table is shuffled
+    once by key, however many loads there are. Rules that never fire on NULL
+    need one batch at a time: use ``merge_versions`` for them.
     """
     cols = [c for c in df.columns if c != load_col]
-    if _sequential(rules, len(loads)):
-        return _fold(_load_frames(df, load_col, loads), rules).select(*cols)
-    return _final_rows(_annotated(_tag_loads(df, load_col, loads), cols, rules), cols, rules)
+    return _final_rows(_annotated(_tag_loads(df, load_col, rules), cols, rules), cols, rules)
 
 
-def _tag_loads(df: DataFrame, load_col: str, loads: Sequence) -> DataFrame:
-    position = F.lit(None).cast("int")
-    for i, d in reversed(list(enumerate(loads))):
-        position = F.when(F.col(load_col) == F.lit(d), F.lit(i)).otherwise(position)
-    tagged = df.withColumn("_seq", position).where(F.col("_seq").isNotNull())
-    return tagged.withColumn("_stored", F.col("_seq") == 0).drop(load_col)
+def _tag_loads(df: DataFrame, load_col: str, rules: MergeRules) -> DataFrame:
+    if BARE in rules.rules.values():
+        raise ValueError("loads under the bare rule have to be merged one at a time")
+    stored = df.agg(F.min(load_col)).first()[0]
+    tagged = df.where(F.col(load_col).isNotNull()).withColumnRenamed(load_col, "_seq")
+    return tagged.withColumn("_stored", F.col("_seq") == F.lit(stored))
 
 
 def upsert(target: DataFrame, batch: DataFrame, rules: MergeRules) -> DataFrame:
@@ -190,14 +185,10 @@ def merge_actions(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     return _action_counts(per_key)
 
 
-def merge_load_actions(df: DataFrame, load_col: str, loads: Sequence, rules: MergeRules) -> DataFrame:
+def merge_load_actions(df: DataFrame, load_col: str, rules: MergeRules) -> DataFrame:
     """``merge_actions`` for all loads of one table, read in a single pass (see ``merge_loads``)."""
     cols = [c for c in df.columns if c != load_col]
-    if _sequential(rules, len(loads)):
-        per_key = _fold(_load_frames(df, load_col, loads), rules)
-    else:
-        per_key = _key_flags(_annotated(_tag_loads(df, load_col, loads), cols, rules), rules)
-    return _action_counts(per_key)
+    return _action_counts(_key_flags(_annotated(_tag_loads(df, load_col, rules), cols, rules), rules))
 
 
 def _action_counts(per_key: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.marts import balance_turnover as build_balance_turnover
 from tallyframe.operators.quality import diff
 from tallyframe.operators.temporal import (
@@ -103,7 +102,7 @@ def unknown_currency_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose currency code is in no dictionary row (NULL codes included)."""
     accounts = read_table(spark, data_dir, "rd_account").select("account_rk", "currency_cd", "department_rk")
     codes = read_table(spark, data_dir, "dict_currency").select("currency_cd").distinct()
-    return accounts.join(broadcast_if_small(codes), "currency_cd", "left_anti").select(
+    return accounts.join(codes, "currency_cd", "left_anti").select(
         "account_rk", "currency_cd", "department_rk"
     )
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import parse_date
 from tallyframe.operators.conform import typed_versions, violation_counts
 from tallyframe.operators.dedup import exact_repeats
-from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.ledger import (
     account_balance_daily as build_account_balance_daily,
     account_calendar,
@@ -132,7 +131,7 @@ def accounts_unknown_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     known = raw(spark, data_dir, "md_ledger_account_s").select(
         F.col("ledger_account").cast("string").alias("ledger_prefix")
     ).distinct()
-    return accounts.join(broadcast_if_small(known), "ledger_prefix", "left_anti").select(
+    return accounts.join(known, "ledger_prefix", "left_anti").select(
         "account_rk", "ledger_prefix"
     ).distinct()
 
@@ -245,8 +244,9 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The daily balance mart computes each account's closing balance from the
     year-end snapshot plus that day's signed turnover; where the file also
     delivers a snapshot for the day, the two should agree. One row per
-    account and delivered snapshot row whose balance differs (NULL delivered
-    balances read as 0), with both values and the difference.
+    account and delivered snapshot row whose balance differs in whole cents (NULL delivered
+    balances read as 0), with both values and the difference. Accounts without a
+    computed balance are listed too, with NULL for it.
     """
     computed = build_account_balance_daily(
         typed_postings(spark, data_dir),
@@ -257,10 +257,10 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         FIRST_DAY_SNAPSHOT,
     ).where(F.col("on_date") == F.lit(FIRST_DAY_SNAPSHOT).cast("date"))
     delivered = snapshots(spark, data_dir).where(F.col("on_date") == F.lit(FIRST_DAY_SNAPSHOT).cast("date"))
-    joined = delivered.join(computed.select("account_rk", "on_date", "balance_out").withColumnRenamed("balance_out", "computed_balance"), ["account_rk", "on_date"])
+    joined = delivered.join(computed.select("account_rk", "on_date", "balance_out").withColumnRenamed("balance_out", "computed_balance"), ["account_rk", "on_date"], "left")
     delivered_balance = F.coalesce(F.col("balance_out"), F.lit(0.0))
     return joined.where(
-        F.col("computed_balance").isNull() | (F.abs(delivered_balance - F.col("computed_balance")) > 0.005)
+        F.col("computed_balance").isNull() | (F.round(delivered_balance, 2) != F.round("computed_balance", 2))
     ).select(
         "account_rk",
         "on_date",

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import ascending_rest, keep_first
-from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.operators.marts import loan_holiday_info as build_loan_holiday_info
 from tallyframe.operators.merge import DEAL_RULES, PRODUCT_RULES, merge_load_actions, merge_loads
 from tallyframe.operators.quality import (
@@ -62,11 +61,6 @@ def product_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_products(read_table(spark, data_dir, "product"))
 
 
-def load_dates(df: DataFrame) -> list:
-    """Distinct load dates in order; one value per delivery, so few."""
-    return [r[0] for r in df.select("load_date").distinct().orderBy("load_date").collect()]
-
-
 def stored_rows(df: DataFrame) -> DataFrame:
     """Rows of the earliest load: the stored table."""
     first = df.agg(F.min("load_date")).first()[0]
@@ -75,12 +69,12 @@ def stored_rows(df: DataFrame) -> DataFrame:
 
 def merged_deals(deals: DataFrame) -> DataFrame:
     """Stored deals after every reload, in one pass; the plan fails if a load holds a key twice."""
-    return merge_loads(dedup_deals(deals), "load_date", load_dates(deals), DEAL_RULES)
+    return merge_loads(dedup_deals(deals), "load_date", DEAL_RULES)
 
 
 def merged_products(products: DataFrame) -> DataFrame:
     """Stored products after every reload, in one pass."""
-    return merge_loads(dedup_products(products), "load_date", load_dates(products), PRODUCT_RULES)
+    return merge_loads(dedup_products(products), "load_date", PRODUCT_RULES)
 
 
 def upsert_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +90,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_deal_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal versions inserted, updated, left unchanged and retained by the reload."""
     deals = read_table(spark, data_dir, "deal_info")
-    return merge_load_actions(dedup_deals(deals), "load_date", load_dates(deals), DEAL_RULES)
+    return merge_load_actions(dedup_deals(deals), "load_date", DEAL_RULES)
 
 
 def loan_holiday_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +170,7 @@ def deal_versions_without_product(spark: SparkSession, data_dir: str) -> DataFra
     versions = deals.select(*DEAL_KEY).distinct()
     matched = (
         deals.distinct()
-        .join(broadcast_if_small(products), ["product_rk", "effective_from_date"], "left_semi")
+        .join(products, ["product_rk", "effective_from_date"], "left_semi")
         .select(*DEAL_KEY)
         .distinct()
     )

@@ -27,6 +27,6 @@ computed AS (
   FROM cal LEFT JOIN opening o ON o.account_rk = cal.account_rk)
 SELECT s.account_rk, s.on_date, s.balance_out AS snapshot_balance, c.computed_balance,
        c.computed_balance - coalesce(s.balance_out, 0) AS difference
-FROM s JOIN computed c ON c.account_rk = s.account_rk
+FROM s LEFT JOIN computed c ON c.account_rk = s.account_rk
 WHERE s.on_date = DATE '2018-01-01'
-  AND (c.computed_balance IS NULL OR abs(coalesce(s.balance_out, 0) - c.computed_balance) > 0.005)
+  AND (c.computed_balance IS NULL OR round(coalesce(s.balance_out, 0), 2) <> round(c.computed_balance, 2))
