@@ -62,10 +62,11 @@ def band_keys(items: np.ndarray) -> np.ndarray:
     return keys & ~np.uint64(1)
 
 
-def _meet(keys: np.ndarray, refs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _meet(keys: np.ndarray, refs: np.ndarray, holders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(id, id) of paragraphs that several documents hold, under odd keys; candidates for similar ones, under even keys.
 
     Each paragraph of a band is paired with the first and with the one before, so pairs don't grow faster than paragraphs.
+    ``holders`` are documents: paragraphs of one text overlap, and so are similar without being copies.
     """
     if not len(keys):
         return
@@ -77,7 +78,7 @@ def _meet(keys: np.ndarray, refs: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
     yield ids, ids
     rest = np.flatnonzero(~fresh & (keys & np.uint64(1) == 0))
     for other in (starts[run[rest]], rest - 1):
-        apart = refs[other] != refs[rest]
+        apart = (refs[other] != refs[rest]) & (holders[other] != holders[rest])
         yield refs[other][apart], refs[rest][apart]
 
 
@@ -97,7 +98,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         for batch in batches:
             done, names = 0, batch.column("key").to_pylist()
             for texts in text_slices(batch.column("text").to_pylist(), 1 << 23):
-                keys, refs, seen = [], [], set()
+                keys, refs, holders, seen = [], [], [], set()
                 for name, t in zip(names[done:], texts):
                     ids, items, _, _ = paragraphs(t)
                     keys.append(ids.view(np.uint64) | np.uint64(1))
@@ -106,10 +107,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                     seen.update(ids.tolist())
                     keys.append(band_keys(items[new]).ravel())
                     refs.append(np.repeat(ids[new] & ~1, BANDS))
+                    holders.append(np.full(len(keys[-2]) + len(keys[-1]), name, np.int64))
                 done += len(texts)
-                yield from pack(np.concatenate(keys), np.concatenate(refs), number)
+                yield from pack(np.concatenate(keys), np.concatenate(refs), number, np.concatenate(holders).view(np.uint64))
 
-    met = persisted(bucketed(rows, enter, _meet).distinct())
+    met = persisted(bucketed(rows, enter, _meet, sketched=True).distinct())
     similar = met.where("a <> b")
     marks = docs.sparkSession.sparkContext.broadcast(membership(similar.select(F.explode(F.array("a", "b")).alias("id")), "id"))
 
