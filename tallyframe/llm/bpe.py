@@ -13,6 +13,7 @@ import base64
 import hashlib
 import uuid
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,30 +24,33 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tallyframe.llm.common import extended, text_slices
 from tallyframe.llm.pretokens import pretokens, split_spaced
 
-CACHED = 1_200_000
+CACHED = 800_000
+MERGED_AT_ONCE = 20_000  # words; bounds what DuckDB holds
 
 # Contract each word's leftmost pair of lowest rank until none is left. Keys of pairs are left * 2^32 + right;
 # a pair's rank is the id it merges into; place = rank * 2^32 + position orders pairs by rank, then from the left.
+# Each token knows where its right neighbour stands (next_pos) and what it is (next_token), so no step has to sort.
 MERGE_SQL = """
 WITH RECURSIVE state AS (
-    SELECT word, pos, token, lead(token) OVER (PARTITION BY word ORDER BY pos) AS right_token, false AS done
-    FROM start
+    SELECT word, pos, token, pos + 1 AS next_pos, next_token, false AS done FROM start
   UNION ALL
     (WITH best AS (
-        SELECT word, min(merged * 4294967296 + pos) AS place
-        FROM state JOIN merges ON pair = token * 4294967296 + right_token
+        SELECT word, min(merged * 4294967296 + pos) AS place, arg_min(next_pos, merged * 4294967296 + pos) AS gone
+        FROM state JOIN merges ON pair = token * 4294967296 + next_token
         WHERE NOT done
         GROUP BY word
-    ), marked AS (
-        SELECT word, pos, place,
-               CASE WHEN pos = place % 4294967296 THEN place // 4294967296 ELSE token END AS token,
-               lag(pos) OVER (PARTITION BY word ORDER BY pos) AS left_pos
-        FROM state LEFT JOIN best USING (word)
-        WHERE NOT done
+    ), contracted AS (
+        SELECT word, place // 4294967296 AS new_token, place % 4294967296 AS place_pos, gone, next_pos AS after_pos, next_token AS after_token
+        FROM best JOIN state USING (word)
+        WHERE pos = gone AND NOT done
     )
-    SELECT word, pos, token, lead(token) OVER (PARTITION BY word ORDER BY pos) AS right_token, place IS NULL AS done
-    FROM marked
-    WHERE place IS NULL OR left_pos IS NULL OR left_pos <> place % 4294967296)
+    SELECT word, pos,
+           CASE WHEN pos = place_pos THEN new_token ELSE token END AS token,
+           CASE WHEN pos = place_pos THEN after_pos ELSE next_pos END AS next_pos,
+           CASE WHEN pos = place_pos THEN after_token WHEN next_pos = place_pos THEN new_token ELSE next_token END AS next_token,
+           place_pos IS NULL AS done
+    FROM state LEFT JOIN contracted USING (word)
+    WHERE NOT state.done AND (place_pos IS NULL OR pos <> gone))
 )
 SELECT word, pos, token FROM state WHERE done ORDER BY word, pos
 """
@@ -67,16 +71,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary, in this process."""
+    """Encodes and decodes with one vocabulary, in this process.
+
+    Unless ``checks``, ``both`` leaves the decoded bytes empty, which saves time and memory.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], checks: bool = True):
         import duckdb
 
-        self.ranks = ranks
+        self.ranks, self.checks = ranks, checks
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         left, right, merged = np.array(pairs or np.empty((0, 3)), np.int64).reshape(-1, 3).T
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "512MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         self._table("merges", pair=left * 2**32 + right, merged=merged)
         self._table("vocabulary", token=np.array([*ranks.values()], np.int64), hex=[t.hex() for t in ranks])
         self.pieces: dict[str, tuple[bytes, bytes]] = {}  # pre-token: its ids and what they decode to
@@ -93,7 +100,10 @@ class Codec:
         sizes = np.array([len(p) for p in pieces], np.int64)
         word = np.repeat(np.arange(len(pieces)), sizes)
         pos = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self._table("start", word=word, pos=pos, token=self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)])
+        token = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        next_token = np.append(token[1:], -1)
+        next_token[np.cumsum(sizes) - 1] = -1  # a word's last token has no neighbour
+        self._table("start", word=word, pos=pos, token=token, next_token=next_token)
         found = self.db.sql(MERGE_SQL).fetchnumpy()
         ids, ends = found["token"].astype("<u4"), np.searchsorted(found["word"], np.arange(len(pieces) + 1))
         raw = ids.tobytes()
@@ -121,9 +131,10 @@ class Codec:
         new = list(new)
         raw = [p.encode() for p in new]
         whole = [self.ranks.get(r) for r in raw]  # a pre-token that is in the vocabulary stays whole
-        merged = iter(self._merge([r for r, w in zip(raw, whole) if w is None]))
+        cut = [r for r, w in zip(raw, whole) if w is None]
+        merged = (i for at in range(0, len(cut), MERGED_AT_ONCE) for i in self._merge(cut[at : at + MERGED_AT_ONCE]))
         ids = [next(merged) if w is None else w.to_bytes(4, "little") for w in whole]
-        self.pieces.update(zip(new, zip(ids, self.decode(ids))))
+        self.pieces.update(zip(new, zip(ids, self.decode(ids) if self.checks else repeat(b""))))
         found = [[self.pieces[p] for p in s] for s in split]
         return [f[0] if len(f) == 1 else (b"".join([p[0] for p in f]), b"".join([p[1] for p in f])) for f in found]
 
@@ -137,17 +148,18 @@ class Codec:
         # First words, and texts that can't be cut, are split as they are.
         pairs = self._pairs([pretokens(" " + w) for w in new] + [pretokens(s[0] if s else t) for s, t in zip(split, texts)])
         self.ids.update(zip(new, (p[0] for p in pairs)))
-        self.decoded.update(zip(new, (p[1] for p in pairs)))
+        if self.checks:
+            self.decoded.update(zip(new, (p[1] for p in pairs)))
         ids_of, decoded_of = self.ids.__getitem__, self.decoded.__getitem__
         for s, (ids, decoded) in zip(split, pairs[len(new) :]):
             words = s[1] if s else []
-            yield ids + b"".join(map(ids_of, words)), decoded + b"".join(map(decoded_of, words))
+            yield ids + b"".join(map(ids_of, words)), decoded + b"".join(map(decoded_of, words if self.checks else []))
 
 
 _CODECS: dict[str, Codec] = {}  # of this worker, by broadcast
 
 
-def _shared_codec(docs: DataFrame, ranks_file: str):
+def _shared_codec(docs: DataFrame, ranks_file: str, checks: bool = True):
     """A function that gives a task its worker's codec."""
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     number = uuid.uuid4().hex
@@ -155,7 +167,7 @@ def _shared_codec(docs: DataFrame, ranks_file: str):
     def codec() -> Codec:
         if number not in _CODECS:
             _CODECS.clear()
-            _CODECS[number] = Codec(shared.value)
+            _CODECS[number] = Codec(shared.value, checks)
         return _CODECS[number]
 
     return codec
@@ -166,7 +178,7 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids
 
     Null and empty texts have no ids. No special tokens are added or recognised.
     """
-    return _map(docs, ranks_file, text, {ids: "array<bigint>"}, lambda i, _: {ids: np.frombuffer(i, "<u4").astype(np.int64)})
+    return _map(docs, ranks_file, text, {ids: "array<bigint>"}, lambda i, _: {ids: np.frombuffer(i, "<u4").astype(np.int64)}, checks=False)
 
 
 def round_trip_digests(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
@@ -179,17 +191,18 @@ def round_trip_digests(docs: DataFrame, ranks_file: str, text: str = "text") ->
     return _map(docs, ranks_file, text, add, made, keep_text=False)
 
 
-def _map(docs: DataFrame, ranks_file: str, text: str, add: dict[str, str], made, keep_text: bool = True) -> DataFrame:
-    codec = _shared_codec(docs, ranks_file)
+def _map(docs: DataFrame, ranks_file: str, text: str, add: dict[str, str], made, keep_text: bool = True, checks: bool = True) -> DataFrame:
+    codec = _shared_codec(docs, ranks_file, checks)
     kept = [c for c in docs.columns if c not in add and (keep_text or c != text)]
 
     schema = extended(docs.select(*[F.col(f"`{c}`") for c in kept]).schema, **add)
+    source = text if text in kept else "text to encode"
     kinds = {name: to_arrow_type(schema[name].dataType) for name in add}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column("text to encode").to_pylist(), 1 << 22):
+            for texts in text_slices((t.as_py() for t in batch.column(source)), 1 << 22):
                 rows = [made(*pair) for pair in codec().both(texts)]
                 part = batch.slice(done, len(rows))
                 done += len(rows)
@@ -197,7 +210,7 @@ def _map(docs: DataFrame, ranks_file: str, text: str, add: dict[str, str], made,
                 columns += [pa.array([r[name] for r in rows], kinds[name]) for name in add]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *add])
 
-    return docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text).alias("text to encode")).mapInArrow(run, schema)
+    return docs.select(*[F.col(f"`{c}`") for c in kept], *([] if text in kept else [F.col(text).alias(source)])).mapInArrow(run, schema)
 
 
 def decode(rows: DataFrame, ranks_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

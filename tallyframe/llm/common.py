@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_slices(texts: list[str | None], size: int = 1 << 20) -> Iterator[list[str]]:
+def text_slices(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``size`` characters, null as ''.
 
     Bounds what a task holds at once: a single text is never split, but long
