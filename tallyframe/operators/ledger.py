@@ -136,17 +136,19 @@ def turnover_in_base(turnover: DataFrame, accounts: DataFrame, rates: DataFrame)
 
 
 def opening_balances(snapshots: DataFrame, on_date: str) -> DataFrame:
-    """Snapshot balance per account on ``on_date`` (NULL read as 0).
+    """Snapshot balance per account on ``on_date`` (NULL read as 0): account_rk, opening, opening_base.
 
-    The plan fails if one account has two different rows on that day.
+    ``opening_base`` is NULL unless ``snapshots`` has ``balance_out_base``, as stored
+    balances do. The plan fails if one account has two different rows on that day.
     """
+    base = F.col("balance_out_base") if "balance_out_base" in snapshots.columns else F.lit(None).cast("double")
     day = snapshots.where(F.col("on_date") == F.lit(on_date).cast("date")).dropDuplicates()
-    per_account = day.groupBy("account_rk").agg(F.count(F.lit(1)).alias("_n"), F.max("balance_out").alias("_b"))
+    per_account = day.groupBy("account_rk").agg(F.count(F.lit(1)).alias("_n"), F.max("balance_out").alias("_b"), F.max(base).alias("opening_base"))
     message = F.concat(
         F.lit(f"balance snapshot of {on_date}: account "), F.col("account_rk").cast("string"), F.lit(" has two different rows")
     )
     ok = F.coalesce(F.when(F.col("_n") > 1, F.raise_error(message)), F.lit(True))
-    return per_account.where(ok).select("account_rk", F.coalesce(F.col("_b"), F.lit(0.0)).alias("opening"))
+    return per_account.where(ok).select("account_rk", F.coalesce(F.col("_b"), F.lit(0.0)).alias("opening"), "opening_base")
 
 
 def _snapshot_guarded(df: DataFrame, snapshots: DataFrame, on_date: str) -> DataFrame:
@@ -187,7 +189,7 @@ def account_balance_daily(
     minus credit turnover from the next day through the row's day, signed by
     the row's ``char_type``. ``balance_out_base`` does the same with the
     opening and each day's turnover at that day's rate for the row's
-    currency. Each row also carries the day's own turnover (0 on the
+    currency; an opening that comes with its own ``balance_out_base`` keeps it. Each row also carries the day's own turnover (0 on the
     opening day), plain and in base currency, and the version's account
     number and currency code, so reports need no second pass.
     """
@@ -246,7 +248,7 @@ def account_balance_daily(
         "debet_amount_base",
         "credit_amount_base",
         (opening_amount + sign * F.col("_net")).alias("balance_out"),
-        (opening_amount * F.col("_opening_rate") + sign * F.col("_net_base")).alias("balance_out_base"),
+        (F.coalesce("opening_base", opening_amount * F.col("_opening_rate")) + sign * F.col("_net_base")).alias("balance_out_base"),
     )
     return _snapshot_guarded(balances, snapshots, opening_day)
 

@@ -132,3 +132,31 @@ def test_export_reimport_report(spark, data_root):
     # sums of doubles may differ in the last bits between two runs
     missing, extra = _same(rows_of(original), rows_of(copy))
     assert copy.schema == original.schema and not missing and not extra
+
+
+def test_february_opens_with_january_and_leaves_it_alone(spark, data_root):
+    detail = ledger_jobs.run_ledger_load(spark, f"{data_root}/sf0.001").target
+    marts = f"{ledger_jobs.new_run(spark, 'two_months')}/marts"
+    with pytest.raises(ValueError, match="no balances of 2018-01-31"):
+        ledger_jobs.build_marts(spark, detail, marts, "2018-02-01", "2018-02-28")
+    january = ledger_jobs.build_marts(spark, detail, marts, "2018-01-01", "2018-01-31")
+    before = {name: rows_of(spark.read.parquet(path)) for name, path in january.items()}
+    february = ledger_jobs.build_marts(spark, detail, marts, "2018-02-01", "2018-02-28")
+    assert before == {name: rows_of(spark.read.parquet(path)) for name, path in january.items()}
+
+    balances = spark.read.parquet(f"{marts}/account_balance_f")
+    assert balances.groupBy("account_rk", "on_date").count().where("count > 1").isEmpty()
+    days = {(r.account_rk, r.on_date.isoformat()): r for r in balances.collect()}
+    checked = 0
+    for (account, day), first in days.items():
+        closed = days.get((account, "2018-01-31"))
+        if day != "2018-02-01" or closed is None or closed.char_type != first.char_type or first.char_type not in ("А", "П"):
+            continue
+        sign = 1 if first.char_type == "А" else -1
+        assert first.balance_out == pytest.approx(closed.balance_out + sign * (first.debet_amount - first.credit_amount))
+        assert first.balance_out_base == pytest.approx(closed.balance_out_base + sign * (first.debet_amount_base - first.credit_amount_base))
+        checked += closed.balance_out != 0
+    assert checked > 10
+    closing = {r.ledger_account: r.balance_out_total for r in spark.read.parquet(january["f101_f"]).collect()}
+    opening = {r.ledger_account: r.balance_in_total for r in spark.read.parquet(february["f101_f"]).collect()}
+    assert opening == pytest.approx(closing)
