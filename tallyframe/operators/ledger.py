@@ -253,6 +253,28 @@ def account_balance_daily(
     return _snapshot_guarded(balances, snapshots, opening_day)
 
 
+def currency_revaluation(balances: DataFrame, day_rates: DataFrame) -> DataFrame:
+    """Gain or loss in local currency that each day's rate change brings to foreign balances.
+
+    ``balances`` are rows of ``account_balance_daily``, ``day_rates`` of
+    ``rate_calendar``. A day without a rate keeps the currency's last known
+    one. ``position`` is what the accounts of a currency held at the close of
+    the day before, liabilities negative (0 without accounts); ``revaluation``
+    is that times ``rate_change``. A currency has rows from the second day on
+    which its rate is known.
+    """
+    by_day = Window.partitionBy("currency_rk").orderBy("on_date")
+    known = day_rates.withColumn("rate", F.last("reduced_cource", ignorenulls=True).over(by_day))
+    changes = known.select("on_date", "currency_rk", (F.col("rate") - F.lag("rate").over(by_day)).alias("rate_change"))
+    held = balances.groupBy(F.date_add("on_date", 1).alias("on_date"), "currency_rk").agg(
+        F.sum(_sign(F.col("char_type")) * F.col("balance_out")).alias("position")
+    )
+    position = F.coalesce(F.col("position"), F.lit(0.0))
+    return changes.where(F.col("rate_change").isNotNull()).join(held, ["on_date", "currency_rk"], "left").select(
+        "on_date", "currency_rk", position.alias("position"), "rate_change", (position * F.col("rate_change")).alias("revaluation")
+    )
+
+
 def balance_replay(
     postings: DataFrame, snapshots: DataFrame, accounts: DataFrame, opening_day: str, last_day: str
 ) -> DataFrame:

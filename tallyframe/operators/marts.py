@@ -5,9 +5,10 @@ Each mart is a pure function of its source frames and is rebuilt in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.dedup import keep_first
 
 # Currency name shown for an account whose code has no dictionary entry.
 UNKNOWN_CURRENCY_NAME = "-1"
@@ -56,6 +57,39 @@ def balance_turnover(accounts: DataFrame, balances: DataFrame, dictionary: DataF
     return with_rows.select(*cols).unionByName(without.select(*cols))
 
 
+def loan_holiday_exposure(deals: DataFrame, holidays: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Deals and their total sum per department at each month's end, and the part on a repayment holiday.
+
+    ``deals`` holds one row per deal version. A deal counts with the version
+    valid on the last day of the month, the latest start if several are. It is
+    on holiday if any holiday of the deal covers that day; a holiday ends on its actual end,
+    else on the agreed one, else it is open. Deals without a department form
+    a department of their own; NULL sums count 0.
+    """
+    ends = F.transform(
+        F.sequence(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"), F.expr("interval 1 month")), F.last_day
+    )
+
+    def at_month_ends(start: str, end: Column) -> Column:
+        """Month ends from ``start`` to ``end`` (NULL: open)."""
+        return F.explode(F.filter(ends, lambda d: (d >= F.col(start)) & F.coalesce(d <= end, F.lit(True))))
+
+    held = deals.select(
+        "deal_rk", "department_rk", F.coalesce("deal_sum", F.lit(0.0)).alias("deal_sum"), "effective_from_date",
+        at_month_ends("effective_from_date", F.col("effective_to_date")).alias("month_end"),
+    )
+    held = keep_first(held, ["month_end", "deal_rk"], [F.col("effective_from_date").desc()])
+    finish = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
+    resting = holidays.select("deal_rk", at_month_ends("loan_holiday_start_date", finish).alias("month_end")).distinct()
+    marked = held.join(resting.withColumn("rests", F.lit(True)), ["month_end", "deal_rk"], "left")
+    return marked.groupBy("month_end", "department_rk").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum("deal_sum").alias("deal_sum"),
+        F.count("rests").alias("holiday_deals"),
+        F.coalesce(F.sum(F.when(F.col("rests"), F.col("deal_sum"))), F.lit(0.0)).alias("holiday_sum"),
+    )
+
+
 def loan_holiday_info(
     deals: DataFrame, holidays: DataFrame, products: DataFrame, with_account: bool = True
 ) -> DataFrame:

@@ -8,12 +8,17 @@ report with it.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement of report ``name``; raises FileNotFoundError if there is none."""
-    return resources.files("tallyframe.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL statement of report ``name``; raises FileNotFoundError if there is none.
+
+    ``{{other}}`` in a statement stands for the statement of report ``other``.
+    """
+    text = resources.files("tallyframe.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m[1]), text)
 
 
 def reference_sql_names() -> list[str]:

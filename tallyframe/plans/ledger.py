@@ -23,6 +23,7 @@ from tallyframe.operators.ledger import (
     account_calendar,
     balance_replay,
     clean_rates,
+    currency_revaluation,
     daily_turnover,
     form_101,
     rate_calendar as build_rate_calendar,
@@ -210,6 +211,11 @@ def account_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("on_date", "account_rk", "char_type", "currency_rk", "balance_out", "balance_out_base")
 
 
+def currency_revaluation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rate changes of each day of January 2018 gain or lose on balances in foreign currency."""
+    return currency_revaluation(account_balance_daily(spark, data_dir), rate_calendar(spark, data_dir))
+
+
 def daily_balance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """January 2018 balances, each day from the previous day's balance."""
     return balance_replay(

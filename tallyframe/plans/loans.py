@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import ascending_rest, keep_first
+from tallyframe.operators.marts import loan_holiday_exposure as build_loan_holiday_exposure
 from tallyframe.operators.marts import loan_holiday_info as build_loan_holiday_info
 from tallyframe.operators.merge import DEAL_RULES, PRODUCT_RULES, merge_load_actions, merge_loads
 from tallyframe.operators.quality import (
@@ -104,6 +105,15 @@ def loan_holiday_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_table(mart, f"{run}/loan_holiday_info"))
 
 
+def loan_holiday_exposure(
+    spark: SparkSession, data_dir: str, first_month: str = "2023-01-01", last_month: str = "2023-12-01"
+) -> DataFrame:
+    """Deals and sums on a repayment holiday per department and month of 2023, after every reload."""
+    return build_loan_holiday_exposure(
+        upsert_deals(spark, data_dir), read_table(spark, data_dir, "loan_holiday"), first_month, last_month
+    )
+
+
 def loan_holiday_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan-holiday mart's rows without the account reference."""
     return build_loan_holiday_info(

@@ -31,6 +31,8 @@ class TableSpec:
     # Collapse identical typed rows on load. For keyless facts such as postings
     # this also merges two real identical payments; turn it off to keep them.
     dedupe_rows: bool = True
+    # Columns whose values split the stored table into folders, so that a job reads only those it needs.
+    partition_by: tuple[str, ...] = ()
 
     def typed(self, df: DataFrame) -> DataFrame:
         """Text dates parsed; every other column unchanged, order kept."""
@@ -53,6 +55,7 @@ POSTING = TableSpec(
     columns=("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"),
     date_columns=("oper_date",),
     not_null=("oper_date", "credit_account_rk", "debet_account_rk"),
+    partition_by=("oper_date",),
 )
 
 ACCOUNT = TableSpec(
@@ -123,4 +126,3 @@ LEDGER_ACCOUNT = TableSpec(
 )
 
 LEDGER_SPECS: tuple[TableSpec, ...] = (BALANCE_SNAPSHOT, POSTING, ACCOUNT, EXCHANGE_RATE, LEDGER_ACCOUNT)
-SPECS_BY_NAME = {s.name: s for s in LEDGER_SPECS}

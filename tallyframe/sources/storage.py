@@ -14,6 +14,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,6 +53,16 @@ def _under(path: str, files: list[str]) -> bool:
     return False
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -61,10 +72,14 @@ def write_table(
     """Write ``df`` as Parquet at ``path`` and return the path.
 
     Refuses to overwrite a location the plan of ``df`` reads from: Spark would
-    delete the input files before reading them.
+    delete the input files before reading them. With ``partition_by``, rows of
+    one partition are brought together first, so that not every task writes a
+    small file into every folder.
     """
-    if mode == "overwrite" and _under(path, df.inputFiles()):
+    if mode == "overwrite" and _exists(df.sparkSession, path) and _under(path, df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}: the plan reads from it")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,11 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Ledger files: delivered with text dates, nothing checked or deduplicated.
-LEDGER_TABLES = ("ft_balance_f", "ft_posting_f", "md_account_d", "md_exchange_rate_d", "md_ledger_account_s")
-# Loan-area sources, balances, dictionary and client mart.
-SOURCE_TABLES = ("deal_info", "product", "loan_holiday", "rd_account", "account_balance", "dict_currency", "dm_client")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

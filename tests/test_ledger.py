@@ -17,8 +17,9 @@ QUERIES = [
     "account_turnover_daily",
     "account_balance_daily",
     "daily_balance_replay",
+    "currency_revaluation_daily",
 ]
-ODD_FAILS = {"account_balance_daily", "daily_balance_replay"}
+ODD_FAILS = {"account_balance_daily", "daily_balance_replay", "currency_revaluation_daily"}
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])

@@ -1,8 +1,10 @@
+import re
 from collections import Counter
 
 import pytest
 
 from oracle import _same, assert_matches_sql, duck, rows_of
+from tallyframe.operators.ledger import daily_turnover
 from tallyframe.plans import ledger, ledger_jobs
 
 
@@ -160,3 +162,10 @@ def test_february_opens_with_january_and_leaves_it_alone(spark, data_root):
     closing = {r.ledger_account: r.balance_out_total for r in spark.read.parquet(january["f101_f"]).collect()}
     opening = {r.ledger_account: r.balance_in_total for r in spark.read.parquet(february["f101_f"]).collect()}
     assert opening == pytest.approx(closing)
+
+
+def test_marts_read_only_the_postings_of_their_days(spark, data_root, capsys):
+    loaded = ledger_jobs.run_ledger_load(spark, f"{data_root}/sf0.001")
+    postings = spark.read.parquet(f"{loaded.target}/ft_posting_f")
+    daily_turnover(postings).where("on_date BETWEEN DATE '2018-01-10' AND DATE '2018-01-12'").explain(mode="formatted")
+    assert re.search(r"PartitionFilters: \[.*oper_date.* >= 2018-01-10", capsys.readouterr().out)

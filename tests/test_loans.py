@@ -14,6 +14,7 @@ QUERIES = [
     (loans, "upsert_deal_actions"),
     (loans, "loan_holiday_info"),
     (loans, "loan_holiday_preview"),
+    (loans, "loan_holiday_exposure"),
     (loans, "reload_loan_sources"),
     (loans, "missing_versions"),
     (loans, "deal_effective_dates"),

@@ -16,6 +16,7 @@ LAZY_REPORTS = [
     (loans, "upsert_deals"),
     (loans, "upsert_deal_actions"),
     (loans, "loan_holiday_preview"),
+    (loans, "loan_holiday_exposure"),
     (loans, "deal_versions_without_product"),
     (loans, "loan_source_key_profile"),
     (clients, "client_surplus_rows"),
@@ -28,6 +29,7 @@ LAZY_REPORTS = [
     (ledger, "account_balance_daily"),
     (ledger, "daily_balance_replay"),
     (ledger, "form_101_report"),
+    (ledger, "currency_revaluation_daily"),
 ]
 FORBIDDEN = ["PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SortAggregate"]
 
