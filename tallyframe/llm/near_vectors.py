@@ -1,10 +1,10 @@
-"""Find near-duplicate vectors by searching a graph of neighbours.
+"""Find near-duplicate vectors, exactly.
 
-Pivots cut the vectors into overlapping shards. Each shard builds a flat graph:
-near neighbours, pruned so that the links of a node point in different directions. The adjacency
-lists of a node from all its shards are united. Then every vector is searched from its
-shard's medoid: greedily to its surroundings, and from there to all nodes in range. Each
-hit is verified by its exact cosine, and ``audit`` measures what the search misses.
+Pivots split the vectors into cells. The angle between a vector and a pivot, and that of
+the cell's farthest member, say whether the cell can hold anything in range. Each
+vector is compared with all members of every such cell. Cells and the vectors
+that ask them are cut into blocks, so no task depends on how crowded a cell is,
+and each block returns counts and spanning links instead of pairs.
 """
 
 from __future__ import annotations
@@ -20,13 +20,8 @@ from tallyframe.llm.common import extended, persisted
 from tallyframe.llm.graph import components, spanning_links
 from tallyframe.llm.vectors import finite, matrix
 
-SHARD_ROWS = 1_000
-MOST_PIVOTS = 16_384
-OVERLAP = 3  # shards of each vector
-NEAREST = 48  # candidates for the links of a node
-DEGREE = 16
-SPREAD = 1.2
-SLACK = 0.06  # nodes this far outside the range are still walked through
+BLOCK_ROWS = 8_192
+MOST_PIVOTS = 1_024
 _CHUNK = 256
 
 
@@ -35,76 +30,37 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x**2).sum(1, keepdims=True))
 
 
-def build_graph(x: np.ndarray) -> np.ndarray:
-    """At most ``DEGREE`` neighbours of each unit vector, -1 where there are fewer.
+def _angles(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(x @ pivots.T, -1, 1))
 
-    A candidate is pruned if a neighbour already taken is ``SPREAD`` times nearer to it than the node is.
-    """
-    n = len(x)
-    taken = np.full((n, DEGREE), -1)
-    for at in range(0, n, _CHUNK):
-        part = x[at : at + _CHUNK]
-        rows = np.arange(len(part))
-        near = part @ x.T
-        near[rows, at + rows] = -2
-        k = min(NEAREST, n - 1)
-        if not k:
+
+def _joined(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group`` after the groups of a[i] and b[i] have become one."""
+    nodes, roots = spanning_links(group[a], group[b])
+    now = np.arange(len(group))
+    now[nodes] = roots
+    return now[group]
+
+
+def block_links(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(links, a, b): how many rows each of ``q`` is linked with, and id pairs that join all linked vectors."""
+    names, at = np.unique(np.concatenate([q_ids, ids]), return_inverse=True)
+    asker, member = at[: len(q)], at[len(q) :]
+    group = np.arange(len(names))
+    links = np.zeros(len(q), np.int64)
+    for start in range(0, len(q), _CHUNK):
+        here = asker[start : start + _CHUNK]
+        hit = (q[start : start + _CHUNK] @ x.T >= least) & (here[:, None] != member)
+        some, hit_by = np.flatnonzero(hit.any(1)), np.flatnonzero(hit.any(0))
+        if not len(some):
             continue
-        candidates = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        away = 1 - np.take_along_axis(near, candidates, 1)
-        order = np.argsort(away, axis=1, kind="stable")
-        candidates, away = np.take_along_axis(candidates, order, 1), np.take_along_axis(away, order, 1)
-        between = 1 - np.einsum("ikd,ijd->ikj", x[candidates], x[candidates])
-        alive = np.ones(candidates.shape, bool)
-        for slot in range(DEGREE):
-            has = alive.any(1)
-            best = alive.argmax(1)
-            taken[at + rows[has], slot] = candidates[rows[has], best[has]]
-            alive[rows, best] = False
-            alive &= ~((SPREAD * between[rows, best] <= away) & has[:, None])
-    return taken
-
-
-def range_search(x: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(query, node) pairs of unit vectors with a cosine of ``least`` or more that the graph search finds."""
-    medoid = int((x @ x.mean(0)).argmax())
-    # In range, links are followed both ways: a node that is nobody's near neighbour still names its own.
-    tail, slot = np.nonzero(neighbours >= 0)
-    head = neighbours[tail, slot]
-    tail, head = np.concatenate([tail, head]), np.concatenate([head, tail])
-    head = head[np.argsort(tail, kind="stable")]
-    degree = np.bincount(tail, minlength=len(x))
-    start = np.cumsum(degree) - degree
-    for at in range(0, len(queries), _CHUNK):
-        asked = queries[at : at + _CHUNK]
-        rows = np.arange(len(asked))
-        here, score = np.full(len(asked), medoid), x[asked] @ x[medoid]
-        while True:  # greedy walk of all queries at once
-            around = neighbours[here]
-            scores = np.where(around >= 0, np.einsum("ikd,id->ik", x[around], x[asked]), -2)
-            best = scores.argmax(1)
-            better = scores[rows, best] > score
-            if not better.any():
-                break
-            here = np.where(better, around[rows, best], here)
-            score = np.where(better, scores[rows, best], score)
-        seen = np.zeros((len(asked), len(x)), bool)
-        # The walk may end beside the query; the query is a node too and always in its own range.
-        q, node = np.concatenate([rows, rows]), np.concatenate([here, asked])
-        while len(q):
-            pair = np.unique(q * len(x) + node)
-            q, node = pair // len(x), pair % len(x)
-            fresh = ~seen[q, node]
-            q, node = q[fresh], node[fresh]
-            seen[q, node] = True
-            cosine = np.einsum("id,id->i", x[node], x[asked[q]])
-            hit = cosine >= least
-            yield asked[q[hit]], node[hit]
-            walk = cosine >= least - SLACK
-            q, node = q[walk], node[walk]
-            more = degree[node]
-            at_head = np.repeat(start[node] - np.cumsum(more) + more, more) + np.arange(more.sum())
-            q, node = np.repeat(q, more), head[at_head]
+        links[start + some] = hit[some] @ copies
+        # One link of each vector joins nearly all of a dense group, so few others are left to look at.
+        group = _joined(group, np.concatenate([here[some], here[hit[:, hit_by].argmax(0)]]), np.concatenate([member[hit[some].argmax(1)], member[hit_by]]))
+        row, column = np.nonzero(hit & (group[here][:, None] != group[member]))
+        group = _joined(group, here[row], member[column])
+    linked = np.flatnonzero(group != np.arange(len(group)))
+    return links, names[linked], names[group[linked]]
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -125,52 +81,51 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_id", v
     size = nodes.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("dims")).first()
     dims = size.dims or 0
     if size.n:
-        picked = nodes.orderBy(F.xxhash64("node"), "node").limit(min(MOST_PIVOTS, size.n // SHARD_ROWS + 1)).select("vector").toArrow()["vector"]
+        picked = nodes.orderBy(F.xxhash64("node"), "node").limit(min(MOST_PIVOTS, size.n // BLOCK_ROWS + 1)).select("vector").toArrow()["vector"]
         pivots = context.broadcast(_unit(matrix(picked.combine_chunks(), dims)))
     else:
         pivots = context.broadcast(np.empty((0, dims)))
 
-    def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                away = _angles(_unit(matrix(batch.column("vector"), dims)), pivots.value)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(away.argmin(1), pa.int32()), pa.array(away.min(1))], names=[*batch.schema.names, "cell", "away"])
+
+    placed = persisted(nodes.mapInArrow(assign, extended(nodes.schema, cell="int", away="double")))
+    cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).toPandas()  # at most MOST_PIVOTS rows
+    summary = context.broadcast((cells.cell.to_numpy(), cells.radius.to_numpy(float)))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector once for every cell that may hold one in range."""
+        cell, radius = summary.value
+        reach = radius + np.arccos(np.clip(least, -1, 1)) + 1e-6  # for rounding
         for batch in batches:
             if batch.num_rows:
-                near = _unit(matrix(batch.column("vector"), dims)) @ pivots.value.T
-                cells = np.sort(np.argsort(-near, axis=1, kind="stable")[:, :OVERLAP], axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells.tolist(), pa.list_(pa.int32()))], names=[*batch.schema.names, "cells"])
-
-    sharded = persisted(nodes.mapInArrow(shard, extended(nodes.schema, cells="array<int>")).withColumn("cell", F.explode("cells")))
-
-    def build(table: pa.Table) -> pa.Table:
-        ids = table["node"].to_numpy()
-        taken = build_graph(_unit(matrix(table["vector"].combine_chunks(), dims)))
-        return pa.table({"node": ids, "around": pa.array([ids[t[t >= 0]] for t in taken], pa.list_(pa.int64()))})
-
-    lists = sharded.groupBy("cell").applyInArrow(build, "node bigint, around array<bigint>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("around"))).alias("around"))  # OVERLAP * DEGREE at most
-
-    def search(cell: tuple, table: pa.Table) -> pa.Table:
-        ids, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        order = np.argsort(ids)
-        x = _unit(matrix(table["vector"].combine_chunks(), dims))
-        lists_ = table["around"].combine_chunks()
-        flat = lists_.flatten().to_numpy()
-        at = np.minimum(np.searchsorted(ids, flat, sorter=order), len(ids) - 1)
-        flat = np.where(ids[order[at]] == flat, order[at], -1)  # neighbours that are in this shard
-        sizes = np.asarray(lists_.value_lengths())
-        row = np.repeat(np.arange(len(ids)), sizes)
-        neighbours = np.full((len(ids), max(int(sizes.max()), 1)), -1)
-        neighbours[row, np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = flat
-        cells = np.array(table["cells"].to_pylist())
-        links, a, b = np.zeros(len(ids), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-        for q, node in range_search(x, neighbours, np.arange(len(ids)), least):
-            # Of the shards that hold both, the one with the lowest number counts the pair.
-            shared = np.where((cells[q][:, :, None] == cells[node][:, None, :]).any(2), cells[q], 2**31 - 1).min(1)
-            own = (q != node) & (shared == cell[0].as_py())
-            q, node = q[own], node[own]
-            links += np.bincount(q, copies[node], minlength=len(ids)).astype(np.int64)
-            a, b = spanning_links(np.concatenate([a, ids[q]]), np.concatenate([b, ids[node]]))
-        return pa.table({"a": np.concatenate([ids, a]), "b": np.concatenate([ids, b]), "links": np.concatenate([links, np.zeros(len(a), np.int64)])})
-
-    found = persisted(sharded.join(united, "node").groupBy("cell").applyInArrow(search, "a bigint, b bigint, links bigint"))
+                asker, target = np.nonzero(_angles(_unit(matrix(batch.column("vector"), dims)), pivots.value[cell]) <= reach)
+                part = batch.take(pa.array(asker))
+                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("vector"), pa.array(cell[target], pa.int32())], names=["node", "vector", "cell"])
+
+    asked = nodes.select("node", "vector").mapInArrow(route, f"node bigint, vector {nodes.schema['vector'].dataType.simpleString()}, cell int")
+    blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
+    shape = F.broadcast(persisted(placed.groupBy("cell").agg(blocks.alias("members")).join(asked.groupBy("cell").agg(blocks.alias("askers")), "cell")))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own kind, and copied for each block of the other."""
+        return df.join(shape, "cell").withColumn(own, F.pmod(F.xxhash64("node"), own).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    def compare(askers: pa.Table, members: pa.Table) -> pa.Table:
+        if not askers.num_rows or not members.num_rows:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
+        q, x = (_unit(matrix(t["vector"].combine_chunks(), dims)) for t in (askers, members))
+        ids = askers["node"].to_numpy()
+        links, a, b = block_links(q, ids, x, members["node"].to_numpy(), members["copies"].to_numpy(), least)
+        some = links > 0
+        return pa.table({"a": np.concatenate([ids[some], a]), "b": np.concatenate([ids[some], b]), "links": np.concatenate([links[some], np.zeros(len(a), np.int64)])})
+
+    by = ("cell", "askers", "members")
+    left, right = dealt(asked, "askers", "members"), dealt(placed.drop("away"), "members", "askers")
+    found = persisted(left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(compare, "a bigint, b bigint, links bigint"))
     counts = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     classes = components(found.where("a <> b"))
     told = nodes.select("node", "copies").join(counts, "node", "left").join(classes, "node", "left")

@@ -1,6 +1,7 @@
 """Vector operators against brute force on small made-up vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,10 +43,18 @@ def test_near_vectors_match_all_pairs(spark):
     unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.95).sum(1) - 1
     got = np.array([rows[i].n_links for i in range(900)])
-    assert (got <= links).all() and got.sum() >= 0.9 * links.sum() > 0
+    assert (got == links).all() and links.any()
     assert all(rows[i].component_id == rows[0].component_id for i in range(10, 20))
     assert all(rows[900 + i].n_links == 0 and rows[900 + i].kept for i in range(len(ODD)))
-    assert near_vectors.audit(vectors, found) >= 0.9
+    assert near_vectors.audit(vectors, found) == 1
+
+
+def test_all_links_of_a_large_group_are_counted(spark):
+    x = np.ones(64) + np.random.default_rng(3).normal(scale=0.175, size=(30_000, 64))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array([*x.astype(np.float32)])}))
+    found = near_vectors.near_vectors(vectors).cache()
+    assert near_vectors.audit(vectors, found) == 1
+    assert found.where("kept").count() == 1 and found.agg(F.min("n_links")).first()[0] > 10_000
 
 
 def test_near_vectors_of_nothing(spark):
