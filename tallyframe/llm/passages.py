@@ -1,159 +1,146 @@
-"""Find passages that repeat across documents, wherever in a line they stand.
-
-A text is covered by paragraphs of ``WORDS`` words. They start where the hash of
-a word pair is the smallest for a while, so a repeated passage of 50 words or more is cut alike in every
-document. MinHash bands of a paragraph's 5-word shingles bring equal and similar
-paragraphs together; similar ones are verified by exact Jaccard similarity, and
-components of the verified links say which paragraphs are copies of each other. The
-document with the smallest key keeps a passage, the others can lose it.
+"""Find passages that repeat across documents: equal ones anywhere, similar ones by paragraph.
+
+Every run of ``RUN`` words that stands in an earlier document is found, so the spans reach to
+the ends of what is equal. The smallest hash of the short runs inside a run is
+its seed. Equal runs have equal seeds, so only runs whose seed stands in several documents
+are matched. Paragraphs (lines, and short texts as a whole) are compared by the
+exact Jaccard similarity of their shingles. The document with the smallest key
+keeps a passage, the others can lose it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import persisted, text_slices
-from tallyframe.llm.graph import components
-from tallyframe.llm.postings import bucketed, buckets, marked, membership, pack
+from tallyframe.llm.common import text_slices
+from tallyframe.llm.jaccard import near_duplicates
+from tallyframe.llm.postings import SKETCHED, bucketed, buckets, marked, membership, pack
 from tallyframe.llm.shingles import mixed, word_hashes
 
-WORDS = 25
-WIDTH = 5
-# Similar paragraphs (0.8) meet in a band with a chance of 1 - (1 - 0.8^3)^4 = 0.94, neighbours in
-# a text, which overlap by a third (0.2), with one of 0.03. Equal paragraphs always meet.
-BANDS, ROWS = 4, 3
-SIMILAR = 0.8
+RUN = 24
+WIDTH = 5  # words of a shingle; shorter lines are no paragraphs
+SIMILAR = Fraction(4, 5)
 
 
-def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(ids, shingles, starts, ends): an id, a row of shingle hashes, and byte offsets for each paragraph of a text.
-
-    Texts under ``WORDS`` words have none. A paragraph starts at the smallest
-    hash in each run of ``WORDS`` + 1 places.
-    """
+def word_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, seeds, starts, ends) of all runs of ``RUN`` words; starts and ends in bytes."""
     words, starts, ends = word_hashes(text.encode("utf-8", "replace"))
-    if len(words) < WORDS:
-        return np.empty(0, np.int64), np.empty((0, WORDS - WIDTH + 1), np.uint64), starts[:0], ends[:0]
-    places = len(words) - WORDS + 1
-    order = mixed(words[:places] + words[1 : places + 1] * np.uint64(3))
-    window = min(WORDS + 1, places)
-    first = np.unique(np.lib.stride_tricks.sliding_window_view(order, window).argmin(1) + np.arange(places - window + 1))
-    runs = np.zeros(len(words) - WIDTH + 1, np.uint64)
-    for i in range(WIDTH):
-        runs += mixed(words[i : len(words) - WIDTH + 1 + i] + np.uint64(i))
-    items = mixed(runs)[first[:, None] + np.arange(WORDS - WIDTH + 1)]
-    ids = mixed((items * (np.arange(WORDS - WIDTH + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1))).sum(1, dtype=np.uint64))
-    return ids.view(np.int64), items, starts[first], ends[first + WORDS - 1]
-
-
-def band_keys(items: np.ndarray) -> np.ndarray:
-    """Even keys of the MinHash bands of each row of shingles."""
-    keys = np.empty((len(items), BANDS), np.uint64)
-    for band in range(BANDS):
-        keys[:, band] = band
-        for row in range(ROWS):
-            factor = np.uint64((0x9E3779B97F4A7C15 * (band * ROWS + row + 1) | 1) % 2**64)
-            keys[:, band] = mixed(keys[:, band] + (items * factor).min(1))
-    return keys & ~np.uint64(1)
-
-
-def _meet(keys: np.ndarray, refs: np.ndarray, holders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(id, id) of paragraphs that several documents hold, under odd keys; candidates for similar ones, under even keys.
-
-    Each paragraph of a band is paired with the first and with the one before, so pairs don't grow faster than paragraphs.
-    ``holders`` are documents: paragraphs of one text overlap, and so are similar without being copies.
-    """
-    if not len(keys):
-        return
-    fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
-    starts = np.flatnonzero(fresh)
-    run = np.cumsum(fresh) - 1
-    held = (np.diff(np.append(starts, len(keys))) > 1) & (keys[starts] & np.uint64(1) > 0)
-    ids = (keys[starts[held]] & ~np.uint64(1)).view(np.int64)
-    yield ids, ids
-    rest = np.flatnonzero(~fresh & (keys & np.uint64(1) == 0))
-    for other in (starts[run[rest]], rest - 1):
-        apart = (refs[other] != refs[rest]) & (holders[other] != holders[rest])
-        yield refs[other][apart], refs[rest][apart]
+    if len(words) < RUN:
+        return words[:0], words[:0], starts[:0], ends[:0]
+    eight = words
+    for size in (1, 2, 4):
+        eight = mixed(eight[:-size] * np.uint64(3) + eight[size:])
+    hashes = mixed(mixed(eight[:-16] * np.uint64(3) + eight[8:-8]) * np.uint64(3) + eight[16:])
+    seeds = eight
+    for size in (1, 2, 4, 8, 1):  # the smallest of 17
+        seeds = np.minimum(seeds[:-size], seeds[size:])
+    return hashes, seeds, starts[: len(hashes)], ends[RUN - 1 :]
+
+
+def paragraphs(text: str) -> Iterator[tuple[str, int, int]]:
+    """(paragraph, start, end) of each line of ``WIDTH`` words or more; a text under ``RUN`` words is one paragraph."""
+    raw = text.encode("utf-8", "replace")
+    short = len(raw.split(None, RUN - 1)) < RUN
+    at = 0
+    for line in [raw] if short else raw.split(b"\n"):
+        if len(line.split(None, WIDTH)) >= (1 if short else WIDTH):
+            start = at + len(line) - len(line.lstrip())
+            yield line.strip().decode(), start, start + len(line.strip())
+        at += len(line) + 1
+
+
+def _shared(keys: np.ndarray, refs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys that several refs have."""
+    again = keys[1:][keys[1:] == keys[:-1]].view(np.int64)
+    yield again, again
+
+
+def _copies(table: pa.Table) -> pa.Table:
+    """Spans of the runs that a document with a smaller key holds too."""
+    entries = np.frombuffer(b"".join(table["entries"].to_pylist()), SKETCHED)
+    entries = entries[np.lexsort((entries["ref"], entries["key"]))]
+    fresh = np.ones(len(entries), bool)
+    fresh[1:] = entries["key"][1:] != entries["key"][:-1]
+    first = entries["ref"][np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+    copied = entries["ref"] != first
+    key, kept, place = entries["ref"][copied], first[copied], entries["sketch"][copied]
+    order = np.lexsort((place, kept, key))
+    key, kept, place = key[order], kept[order], place[order]
+    start, end = (place >> np.uint64(32)).astype(np.int64), (place & np.uint64(2**32 - 1)).astype(np.int64)
+    apart = np.ones(len(key), bool)
+    apart[1:] = (key[1:] != key[:-1]) | (kept[1:] != kept[:-1]) | (start[1:] > end[:-1])
+    at = np.flatnonzero(apart)
+    return pa.table({"key": key[at], "kept_in": kept[at], "start": start[at], "end": np.maximum.reduceat(end, at) if len(at) else end})
+
+
+def equal_runs(rows: DataFrame) -> DataFrame:
+    """Spans (key, kept_in, start, end) of ``rows`` (key, text) that stand in a document of a smaller key too."""
+    number = buckets(rows)
+
+    def enter_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done, names = 0, batch.column("key").to_numpy()
+            for texts in text_slices(batch.column("text").to_pylist(), 1 << 23):
+                seeds = [np.unique(word_runs(t)[1]) for t in texts]
+                yield from pack(np.concatenate(seeds), np.repeat(names[done : done + len(texts)], [len(s) for s in seeds]), number)
+                done += len(texts)
 
+    shared = bucketed(rows, enter_seeds, _shared)
+    marks = rows.sparkSession.sparkContext.broadcast(membership(shared, "a"))
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Passages that stand in a document of a smaller key already.
+    def enter_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done, names = 0, batch.column("key").to_numpy()
+            for texts in text_slices(batch.column("text").to_pylist(), 1 << 22):
+                found = []
+                for t in texts:
+                    hashes, seeds, starts, ends = word_runs(t)
+                    at = marked(marks.value, seeds.view(np.int64))
+                    found.append((hashes[at], seeds[at], starts[at].astype(np.uint64) << np.uint64(32) | ends[at].astype(np.uint64)))
+                hashes, seeds, places = map(np.concatenate, zip(*found))
+                yield from pack(hashes, np.repeat(names[done : done + len(texts)], [len(f[0]) for f in found]), number, places, seeds)
+                done += len(texts)
 
-    Returns one row per document that has any: ``key`` (an integer), spans (start
-    and end of each passage in bytes of the UTF-8 text, end exclusive, merged where paragraphs
-    overlap) and kept_in (keys of the documents that keep them). Words are
-    parted by ASCII white space and compared without regard to A-Z or a-z. Rows with a null key or
-    text are left out; rows that repeat a key count as one document.
-    """
-    number = buckets(docs)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
+    return rows.mapInArrow(enter_runs, "bucket int, entries binary").groupBy("bucket").applyInArrow(_copies, "key bigint, kept_in bigint, start bigint, end bigint")
 
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def similar_paragraphs(rows: DataFrame) -> DataFrame:
+    """Spans (key, kept_in, start, end) of paragraphs of ``rows`` (key, text) linked by similarity with one of a smaller key."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done, names = 0, batch.column("key").to_pylist()
             for texts in text_slices(batch.column("text").to_pylist(), 1 << 23):
-                keys, refs, holders, seen = [], [], [], set()
-                for name, t in zip(names[done:], texts):
-                    ids, items, _, _ = paragraphs(t)
-                    keys.append(ids.view(np.uint64) | np.uint64(1))
-                    refs.append(np.full(len(ids), name, np.int64))
-                    new = np.array([i not in seen for i in ids.tolist()], bool)
-                    seen.update(ids.tolist())
-                    keys.append(band_keys(items[new]).ravel())
-                    refs.append(np.repeat(ids[new] & ~1, BANDS))
-                    holders.append(np.full(len(keys[-2]) + len(keys[-1]), name, np.int64))
+                found = [(name, *p) for name, t in zip(names[done:], texts) for p in paragraphs(t)]
                 done += len(texts)
-                yield from pack(np.concatenate(keys), np.concatenate(refs), number, np.concatenate(holders).view(np.uint64))
+                columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "text", "start", "end"])
 
-    met = persisted(bucketed(rows, enter, _meet, sketched=True).distinct())
-    similar = met.where("a <> b")
-    marks = docs.sparkSession.sparkContext.broadcast(membership(similar.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+    cuts = rows.mapInArrow(cut, "key bigint, text string, start bigint, end bigint")
+    classes = near_duplicates(cuts.select("key", "text"), "key", "text", WIDTH, SIMILAR)
+    copies = classes.where("component_id <> key").select("key", "text_id", F.col("component_id").alias("kept_in")).distinct()
+    return cuts.select("key", F.xxhash64("text").alias("text_id"), "start", "end").join(copies, ["key", "text_id"]).select("key", "kept_in", "start", "end")
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The shingles of paragraphs that may be similar to others."""
-        for batch in batches:
-            found = {}
-            for t in batch.column("text").to_pylist():
-                ids, items, _, _ = paragraphs(t)
-                ids = ids & ~1
-                if len(ids):
-                    found.update((int(ids[i]), items[i]) for i in np.flatnonzero(marked(marks.value, ids)))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([np.unique(i).tobytes() for i in found.values()], pa.binary())], names=["id", "items"])
-
-    contents = persisted(rows.mapInArrow(fetch, "id bigint, items binary").groupBy("id").agg(F.first("items").alias("items")))
-    pairs = similar.join(contents.select(F.col("id").alias("a"), F.col("items").alias("one")), "a").join(contents.select(F.col("id").alias("b"), F.col("items").alias("two")), "b")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [[np.frombuffer(i, np.uint64) for i in batch.column(c).to_pylist()] for c in ("one", "two")]
-            common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
-            good = [n >= SIMILAR * (len(x) + len(y) - n) for n, x, y in zip(common, *sets)]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    alike = components(pairs.select("a", "b", "one", "two").mapInArrow(verify, "a bigint, b bigint")).withColumnRenamed("node", "id")
-    classes = met.where("a = b").select(F.col("a").alias("id")).unionByName(alike.select("id")).distinct().join(alike, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
-    classes = persisted(classes)
-    held = docs.sparkSession.sparkContext.broadcast(membership(classes, "id"))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Where the paragraphs that repeat stand."""
-        for batch in batches:
-            for name, t in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                ids, _, starts, ends = paragraphs(t)
-                ids = ids & ~1
-                at = np.flatnonzero(marked(held.value, ids)) if len(ids) else ids
-                if len(at):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), name, np.int64)), *map(pa.array, (ids[at], starts[at], ends[at]))], names=["key", "id", "start", "end"])
-
-    places = persisted(rows.mapInArrow(place, "key bigint, id bigint, start bigint, end bigint").join(classes, "id").select("key", "class", "start", "end"))
-    first = places.groupBy("class").agg(F.min("key").alias("kept_in"))
-    copies = places.join(first, "class").where("key <> kept_in")
+
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Passages that stand in a document of a smaller key already.
+
+    These are all equal runs of ``RUN`` words or more, wherever they stand, and paragraphs whose
+    shingles are linked by a Jaccard similarity of ``SIMILAR`` or more. Returns one row per
+    document that has any: ``key`` (an integer), spans (start and end of each passage in bytes of the
+    UTF-8 text, end exclusive, merged where they overlap) and kept_in (keys of the
+    documents that keep them). Words are parted by ASCII white space and compared without
+    regard to A-Z or a-z. Rows with a null key or text are left out; rows that repeat a
+    key count as one document.
+    """
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
+    copies = equal_runs(rows).unionByName(similar_paragraphs(rows))
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
         F.array().cast("array<struct<start:bigint,end:bigint>>"),

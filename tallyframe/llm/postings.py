@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ENTRY = np.dtype([("key", "<u8"), ("ref", "<i8")])
-_SKETCHED = np.dtype([*_ENTRY.descr, ("sketch", "<u8")])
+SKETCHED = np.dtype([*_ENTRY.descr, ("sketch", "<u8")])
 
 
 def buckets(df: DataFrame) -> int:
@@ -24,16 +24,17 @@ def buckets(df: DataFrame) -> int:
     return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pack(keys: np.ndarray, refs: np.ndarray, number: int, sketches: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def pack(keys: np.ndarray, refs: np.ndarray, number: int, sketches: np.ndarray | None = None, by: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """One row (bucket, entries) for each of ``number`` buckets that gets any; the lowest bit of a key doesn't count.
 
     ``sketches`` are 64 bits about each ref that travel along, for ``meet`` to rule pairs out.
+    Entries are dealt out by their keys, or by the hashes ``by``.
     """
     if not len(keys):
         return
-    bucket = ((keys >> np.uint64(1)) % np.uint64(number)).astype(np.int32)
+    bucket = (((keys if by is None else by) >> np.uint64(1)) % np.uint64(number)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    entries = np.empty(len(keys), _ENTRY if sketches is None else _SKETCHED)
+    entries = np.empty(len(keys), _ENTRY if sketches is None else SKETCHED)
     entries["key"], entries["ref"] = keys[order], refs[order]
     if sketches is not None:
         entries["sketch"] = sketches[order]
@@ -54,7 +55,7 @@ def bucketed(
     """
 
     def run(table: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(table["entries"].to_pylist()), _SKETCHED if sketched else _ENTRY)
+        entries = np.frombuffer(b"".join(table["entries"].to_pylist()), SKETCHED if sketched else _ENTRY)
         order = np.lexsort((entries["ref"], entries["key"]))
         keys, refs = entries["key"][order], entries["ref"][order]
         fresh = np.ones(len(keys), bool)

@@ -152,8 +152,7 @@ def test_passages_are_found_inside_lines(spark):
     texts = [f"{' '.join(WORDS[:90])} {shared} tail one", f"other start\n{shared.upper()} {' '.join(WORDS[200:300])}", " ".join(WORDS[100:190]), None, "", "few words"]
     found = passages.repeated_passages(table(spark, texts)).collect()
     assert [(r.doc_id, r.kept_in) for r in found] == [(1, [0])]
-    for start, end in found[0].spans:
-        assert set(texts[1].encode()[start:end].decode().lower().split()) <= set(shared.split())
+    assert [texts[1].encode()[start:end].decode() for start, end in found[0].spans] == [shared.upper()]
 
 
 @pytest.mark.parametrize("find", [private_data.find_private_data, jaccard.near_duplicates, lines.repeated_lines, lines.drop_repeated_lines, passages.repeated_passages])
