@@ -155,6 +155,17 @@ def test_passages_are_found_inside_lines(spark):
     assert [texts[1].encode()[start:end].decode() for start, end in found[0].spans] == [shared.upper()]
 
 
+def test_similar_paragraphs_are_found_among_many_that_share_words(spark):
+    base = WORDS[:60]
+    texts = []
+    for i in range(150):  # pairs of similar paragraphs; those of different pairs share half of their words
+        own = [f"own{i // 2}x{j}" if j >= 20 else w for j, w in enumerate(base)]
+        own[40] = f"changed{i}"
+        texts.append(" ".join(own))
+    found = {r.doc_id: r.spans for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert {i: [tuple(s) for s in spans] for i, spans in found.items()} == {i: [(0, len(texts[i]))] for i in range(1, 150, 2)}
+
+
 @pytest.mark.parametrize("find", [private_data.find_private_data, jaccard.near_duplicates, lines.repeated_lines, lines.drop_repeated_lines, passages.repeated_passages])
 def test_empty_tables_give_empty_results(spark, find):
     assert find(table(spark, [])).count() == 0
