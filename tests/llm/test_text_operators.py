@@ -155,6 +155,17 @@ def test_passages_are_found_inside_lines(spark):
     assert [texts[1].encode()[start:end].decode() for start, end in found[0].spans] == [shared.upper()]
 
 
+def test_paragraphs_with_changed_words_are_found(spark):
+    def changed(words, *places):
+        return " ".join("new" if i in places else w for i, w in enumerate(words))
+
+    filler = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcdef"]
+    one, two = WORDS[:60], WORDS[100:200]
+    texts = [f"{filler[0]}\n{changed(one)}", f"é {filler[1]}\n{changed(one, 20)}", f"{filler[2]}\n{changed(two)}", f"{changed(two, 33, 66)}\n{filler[3]}", "a short text", "A short  text", "no copy"]
+    found = {r.doc_id: (r.kept_in, [texts[r.doc_id].encode()[a:b].decode() for a, b in r.spans]) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == {1: ([0], [changed(one, 20)]), 3: ([2], [changed(two, 33, 66)]), 5: ([4], [texts[5]])}
+
+
 def test_similar_paragraphs_are_found_among_many_that_share_words(spark):
     base = WORDS[:60]
     texts = []
