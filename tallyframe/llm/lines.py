@@ -17,12 +17,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import persisted, text_slices
+from tallyframe.llm.common import persisted, text_slices, word_count
 from tallyframe.llm.graph import components
 from tallyframe.llm.postings import bucketed, buckets, marked, membership, pack
 
 MAX_EDITS = 2
-MIN_CHARS = 25
+MIN_CHARS = 25  # shorter lines repeat only if they are equal
+MIN_WORDS = 3  # shorter lines with fewer words carry too little meaning to be repeats
 _SEED = 42  # of Spark's xxhash64
 
 
@@ -152,11 +153,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", max
 
     Of lines that are equal, or linked by steps of at most ``max_edits`` edits,
     the first stays: that of the smallest key, highest up. Lines under
-    ``MIN_CHARS`` characters never count as repeats. Only documents with
-    repeats are listed; rows that share key and text count as one document, and null texts have no lines.
+    ``MIN_CHARS`` characters are repeats only of equal lines, and never if they have fewer than
+    ``MIN_WORDS`` words. Only documents with repeats are listed; rows that share key and text count as one document, and null texts have no lines.
     """
     lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
-    lines = persisted(lines.where(F.length("line") >= MIN_CHARS).select("key", "text_id", "at", F.xxhash64("line").alias("line_id")))
+    lines = persisted(lines.where((F.length("line") >= MIN_CHARS) | (word_count(F.col("line")) >= MIN_WORDS)).select("key", "text_id", "at", F.xxhash64("line").alias("line_id")))
     group = components(similar_lines(docs, text, max_edits)).withColumnRenamed("node", "line_id")
     place = F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_id", "at")
     counted = lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n"))

@@ -147,6 +147,12 @@ def test_lines_within_two_edits_are_dropped_once(spark):
     assert len(shorter) == len(texts) and shorter[n + 1] == "short\nshort" and shorter[n + 3] == line[3:] and shorter[0] is None
 
 
+def test_short_lines_repeat_if_equal(spark):
+    texts = ["All rights reserved.\nAnd.\nRead more", "own\nAll rights reserved.\nAnd.\nRead more", "All rights reserved!"]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(table(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "own\nAnd.\nRead more", 2: texts[2]}
+
+
 def test_passages_are_found_inside_lines(spark):
     shared = " ".join(f"shared{i}" for i in range(55))
     texts = [f"{' '.join(WORDS[:90])} {shared} tail one", f"other start\n{shared.upper()} {' '.join(WORDS[200:300])}", " ".join(WORDS[100:190]), None, "", "few words"]
