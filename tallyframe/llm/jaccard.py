@@ -96,12 +96,10 @@ def tile_links(sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int]]
     return links
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Classes of documents linked by a Jaccard similarity of ``least`` or more.
+def _classes(docs: DataFrame, key: str, text: str, width: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
+    """The class of each row of ``docs``, null for empty sets: key, text_id, n_shingles, class.
 
-    Returns one row per row of ``docs``: ``key`` (an integer), text_id (xxhash64 of the text),
-    n_shingles, and component_id, the smallest key of the document's class. A
-    text's set holds its distinct runs of ``width`` words (ASCII white space parts words, A-Z
+    A text's set holds its distinct runs of ``width`` words (ASCII white space parts words, A-Z
     equal a-z); of fewer words, the whole text is one run. Null texts and those without
     words have an empty set and are linked with nothing, not even each other.
     """
@@ -173,7 +171,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     links = placed.groupBy("component", "band", "one", "two").applyInArrow(compare, "a bigint, b bigint")
     true = components(links).withColumnRenamed("node", "set_id")
-    classes = persisted(described.join(true, "set_id", "left").withColumn("class", F.coalesce("component", "set_id")).drop("component", "set_id"))
+    return persisted(described.join(true, "set_id", "left").withColumn("class", F.coalesce("component", "set_id")).drop("component", "set_id"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
+    """Classes of documents linked by a Jaccard similarity of ``least`` or more.
+
+    Returns one row per row of ``docs``: ``key`` (an integer), text_id (xxhash64 of the text),
+    n_shingles, and component_id, the smallest key of the document's class. A
+    text's set holds its distinct runs of ``width`` words (ASCII white space parts words, A-Z
+    equal a-z); of fewer words, the whole text is one run. Null texts and those without
+    words have an empty set and are linked with nothing, not even each other.
+    """
+    classes = _classes(docs, key, text, width, least)
     least_key = classes.where("class IS NOT NULL").groupBy("class").agg(F.min("key").alias("component_id"), F.count("*").alias("n")).where("n > 1")
     return classes.join(least_key.select("class", "component_id"), "class", "left").select(F.col("key").alias(key), "text_id", "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
@@ -181,9 +191,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each class: that of the smallest key, and of its rows one with the smallest text hash.
 
+    Null keys come last, and documents without words all stay.
     Rows that repeat key and text count as one and stay or go together.
     """
-    found = near_duplicates(docs, key, text, **options)
-    kept = found.where(F.col(key).isNull() | (F.col(key) == F.col("component_id"))).select(F.col(key).alias("_key"), F.col("text_id").alias("_text_id")).distinct()
+    classes = _classes(docs, key, text, **options)
+    place = F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_id")
+    firsts = classes.where("class IS NOT NULL").groupBy("class").agg(F.min(place).alias("first")).select("first.key", "first.text_id")
+    kept = firsts.unionByName(classes.where("class IS NULL").select("key", "text_id")).distinct().toDF("_key", "_text_id")
     named = docs.withColumn("_id", F.xxhash64(text))
     return named.join(kept, (named["_id"] == kept["_text_id"]) & named[key].eqNullSafe(kept["_key"]), "left_semi").select(*docs.columns)

@@ -136,6 +136,15 @@ def test_near_duplicates_match_all_pairs(spark, width, least):
     assert kept == {i for i in classes if classes[i] == i}
 
 
+def test_one_near_duplicate_stays_whatever_its_key(spark):
+    copies = [" ".join([*WORDS[:100], f"end{i}"]) for i in range(3)]
+    other = [" ".join([*WORDS[200:300], f"end{i}"]) for i in range(3)]
+    rows = [(1, copies[0]), (1, copies[1]), (None, copies[2]), (None, other[0]), (None, other[1]), (None, ""), (2, None)]
+    kept = jaccard.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 2]
+    assert len({r.text for r in kept} & {*other}) == 1
+
+
 def test_lines_within_two_edits_are_dropped_once(spark):
     line = "this line of the made-up text repeats"
     texts = [*ODD, f"first\n{line}\nlast", f"{line}!\nshort\nshort", f"x{line}y", f"{line}\n{line[3:]}", line.replace("made-up", "other")]
