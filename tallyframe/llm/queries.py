@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, jaccard, knn, lines, mixing, near_vectors, passages, pieces, private_data, quality, token_counts
+from tallyframe.llm import bpe, collocations, jaccard, knn, lines, mixing, near_vectors, passages, pieces, private_data, quality, token_counts
 from tallyframe.sources.tables import read_table
 
 HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 4 = 2, false)"
@@ -74,6 +74,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.round_trip_digests(docs, _tokenizer("piece_bpe_32k.model"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share 85 % or more of their 4-word shingles."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
