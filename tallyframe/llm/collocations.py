@@ -1,15 +1,16 @@
 """Phrases whose words stand together more often than apart.
 
 Counting every run of words would shuffle a corpus several times over. Instead
-a sample proposes phrases, and one pass over all texts counts these exactly,
+a sample proposes phrases, and one pass over all texts counts these,
 together with their negative border: phrases that were not proposed though
 both their first and their last words were. A border phrase that turns out
 frequent means that longer ones may be missing; further passes count what is
 open then, until nothing frequent lies on the border. As a phrase is never more
 frequent than its parts, the result is complete whatever the sample held.
 
-What is known to be frequent reaches the tasks as a bitmap of hashes. It may
-let a few phrases too many be counted, but never leaves one out.
+Most of the border is rare. So these passes count hashes of 32 bits in packed
+lists, which never makes a phrase rarer than it is; a last pass counts
+the phrases themselves that may be frequent, exactly.
 """
 
 from __future__ import annotations
@@ -26,34 +27,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.common import persisted
+from tallyframe.llm.postings import buckets
 from tallyframe.llm.shingles import mixed
 
 SHARE = 0.1  # of the documents, whose phrases are proposed
 AT_ONCE = 8_000_000  # bytes of text that a task counts at a time
-BITS_PER_PHRASE = 16
+BITS_PER_PHRASE = 24
 MOST_BITS = 1 << 28  # 32 MB; beyond it, more phrases are counted than need be
+PROBES = 3
 
 # Upper-case ASCII letters become small, marks that end a piece become line feeds, and tabs spaces.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
-COUNTED = "lang string, phrase string, words int, hash bigint, proposed boolean, count bigint"
+
+
+def _probes(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Independent hashes of each key, of 63 bits."""
+    for i in range(1, PROBES + 1):
+        yield mixed(keys + np.uint64(i * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(1)
 
 
 class Known:
-    """Which hashes may be those of given phrases."""
+    """A bitmap of keys: what isn't in it is not among them."""
 
-    def __init__(self, phrases: DataFrame):
-        number = phrases.count()
-        self.bits = min(MOST_BITS, 1 << max(20, (number * BITS_PER_PHRASE).bit_length()))
-        slot = F.pmod("hash", F.lit(self.bits)) + 1
-        parts = phrases.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    def __init__(self, keys: DataFrame):
+        self.bits = min(MOST_BITS, 1 << max(20, (keys.count() * BITS_PER_PHRASE).bit_length()))
+        slots = keys.select(F.explode("probes").alias("probe")).select((F.pmod("probe", F.lit(self.bits)) + 1).alias("slot"))
+        parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
         size = 4096  # bytes that Spark puts into one bitmap
         self.marks = np.zeros(self.bits // 8, np.uint8)
         for p in parts.collect():
             self.marks[(p.part - 1) * size : p.part * size] = np.frombuffer(p.bits, np.uint8)
 
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes & np.uint64(self.bits - 1)
-        return self.marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        found = np.ones(len(keys), bool)
+        for probe in _probes(keys):
+            slot = probe & np.uint64(self.bits - 1)
+            found &= self.marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+        return found
 
 
 def _parts(text: bytes) -> Iterator[bytes]:
@@ -66,74 +76,117 @@ def _parts(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Texts of one language, about AT_ONCE bytes of all languages at a time."""
+    held: dict[str, list[bytes]] = {}
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            for part in _parts(text.as_py()):
+                held.setdefault(lang, []).append(part)
+                size += len(part)
+                if size >= AT_ONCE:
+                    yield from held.items()
+                    held, size = {}, 0
+    yield from held.items()
+
+
+class Words:
+    """The words of some texts in order, with line feeds between pieces."""
+
+    def __init__(self, lang: str, texts: list[bytes], buckets: int):
+        text = b"\n".join(texts).replace(b"\n", b" \n ")
+        words = pc.split_pattern(pa.array([text], pa.large_binary()).cast(pa.large_string()), " ").flatten()
+        table = words.filter(pc.not_equal(words, "")).dictionary_encode()
+        self.names, self.code, self.buckets = table.dictionary, table.indices.to_numpy().astype(np.int64), buckets
+        seed = xxhash.xxh3_64_intdigest(lang)
+        self.each = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in self.names.to_pylist()], np.uint64)[self.code]
+        self.inner = self.code != pc.index(self.names, "\n").as_py()
+
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words: keys of the phrases from each place on, and whether they lie within a piece."""
+        hashes, there = self.each, self.inner
+        for size in range(1, longest + 1):
+            if size > 1:
+                hashes = mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.each[size - 1 :])
+                there = there[:-1] & self.inner[size - 1 :]
+            # A key is a bucket and 32 bits that tell the phrases in it apart.
+            yield size, (hashes >> np.uint64(32)) % np.uint64(self.buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF), there
+
+
+def _open(within: np.ndarray) -> np.ndarray:
+    """Where a phrase starts whose first words and whose last words are both ``within``."""
+    return within[:-1] & within[1:]
+
+
+def _frequent_keys(docs: DataFrame, longest: int, known: list[Known], least: int) -> DataFrame:
+    """Keys (words, probes, proposed) of phrases that may occur ``least`` times or more.
+
+    Counts the phrases that the last of ``known`` opens and none before it did, and all words
+    the first time; everything without any. ``proposed`` tells which are in the last of ``known``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    number = buckets(docs)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _slices(batches):
+            opened: list[np.ndarray] = []
+            for size, keys, there in Words(lang, texts, number).phrases(longest):
+                wanted = there & (size == 1) & (len(known) < 2) | there & (size > 1)
+                for i, o in enumerate(opened):
+                    wanted &= o if i == len(opened) - 1 else ~o
+                opened = [_open(k.has(keys)) for k in shared.value]
+                found, counts = np.unique(keys[wanted], return_counts=True)
+                bucket, starts = np.unique(found >> np.uint64(32), return_index=True)
+                entries = np.stack([found.astype("<u4"), counts.astype("<u4")], 1)
+                parts = [e.tobytes() for e in np.split(entries, starts[1:])][: len(bucket)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(bucket), size, np.int32)), pa.array(bucket.astype(np.int32)), pa.array(parts, pa.binary())], names=["words", "bucket", "entries"]
+                )
+
+    def total(table: pa.Table) -> pa.Table:
+        entries = np.frombuffer(b"".join(table["entries"].to_pylist()), "<u4").reshape(-1, 2)
+        keys, place = np.unique(entries[:, 0], return_inverse=True)
+        keys = keys[np.bincount(place, entries[:, 1]) >= least].astype(np.uint64) | np.uint64(table["bucket"][0].as_py() << 32)
+        probes = np.stack([*_probes(keys)], 1).view(np.int64)
+        proposed = shared.value[-1].has(keys) if known else np.ones(len(keys), bool)
+        return pa.table({"words": pa.array(np.full(len(keys), table["words"][0].as_py(), np.int32)), "probes": pa.array([*probes], pa.list_(pa.int64())), "proposed": proposed})
+
+    packed = docs.mapInArrow(tally, "words int, bucket int, entries binary")
+    return packed.groupBy("words", "bucket").applyInArrow(total, "words int, probes array<bigint>, proposed boolean")
+
+
 def _together(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Numbers that are equal where both ``a`` and ``b`` are."""
     a, b = (np.unique(x, return_inverse=True)[1] for x in (a, b))
     return a * (b.max(initial=0) + 1) + b
 
 
-def _counts(lang: str, texts: list[bytes], longest: int, known: list[Known]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of the phrases that the last of ``known`` opens and none before it did; all phrases without any."""
-    text = b"\n".join(texts).replace(b"\n", b" \n ")
-    words = pc.split_pattern(pa.array([text], pa.large_binary()).cast(pa.large_string()), " ").flatten()
-    table = words.filter(pc.not_equal(words, "")).dictionary_encode()
-    names, code = table.dictionary, table.indices.to_numpy().astype(np.int64)
-    each = np.array([xxhash.xxh3_64_intdigest(w) for w in names.to_pylist()], np.uint64)[code]
-    inner = code != pc.index(names, "\n").as_py()
-    hashes, there, wanted = each, inner, inner & (len(known) < 2)
-    if len(known) < 2:
-        yield _rows(lang, [""], 0, [0], [True], [int(inner.sum())])
-    for size in range(1, longest + 1):
-        if size > 1:
-            opened = [k.has(hashes) for k in known]
-            opened = [o[:-1] & o[1:] for o in opened]
-            hashes = mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + each[size - 1 :])
-            there = there[:-1] & inner[size - 1 :]
-            wanted = there & opened[-1] if known else there
-            for o in opened[:-1]:
-                wanted = wanted & ~o
-        at = np.flatnonzero(wanted)
-        if not len(at):
-            continue
-        pairs = [code[at + i] * len(names) + code[at + i + 1] for i in range(0, size - 1, 2)]
-        key = reduce(_together, pairs + [code[at + size - 1]] * (size % 2))
-        _, first, count = np.unique(key, return_index=True, return_counts=True)
-        at = at[first]
-        phrase = pc.binary_join_element_wise(*[names.take(pa.array(code[at + i])) for i in range(size)], pa.scalar(" ", names.type))
-        found = known[-1].has(hashes[at]) if known else np.ones(len(at), bool)
-        yield _rows(lang, phrase, size, hashes[at].view(np.int64), found, count)
-
-
-def _rows(lang: str, phrase, size: int, hashes, proposed, count) -> pa.RecordBatch:
-    rows = len(count)
-    columns = [pa.array([lang], pa.string()).take(pa.array(np.zeros(rows, np.int64))), pa.array(phrase).cast(pa.string()), pa.array(np.full(rows, size, np.int32))]
-    columns += [pa.array(hashes, pa.int64()), pa.array(proposed, pa.bool_()), pa.array(count, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "hash", "proposed", "count"])
-
-
-def _counted(docs: DataFrame, longest: int, known: list[Known], least: int) -> DataFrame:
-    """Phrases with ``least`` occurrences or more; the empty phrase stands for all words of a language."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+def _counted(docs: DataFrame, longest: int, hopeful: Known) -> DataFrame:
+    """Occurrences of the phrases in ``hopeful``: lang, phrase, words and count. The empty phrase stands for all words."""
+    shared = docs.sparkSession.sparkContext.broadcast(hopeful)
+    number = buckets(docs)
+
+    def rows(lang: str, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), len(phrases)), pa.array(counts, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "count"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _slices(batches):
+            words = Words(lang, texts, number)
+            code, names = words.code, words.names
+            yield rows(lang, pa.array([""]), 0, np.array([words.inner.sum()]))
+            for size, keys, there in words.phrases(longest):
+                within = there & shared.value.has(keys)
+                within = within & opened if size > 1 else within
+                opened = _open(within)
+                at = np.flatnonzero(within)
+                pairs = [code[at + i] * len(names) + code[at + i + 1] for i in range(0, size - 1, 2)]
+                _, first, counts = np.unique(reduce(_together, pairs + [code[at + size - 1]] * (size % 2)), return_index=True, return_counts=True)
+                each = [names.take(pa.array(code[at[first] + i])) for i in range(size)]
+                yield rows(lang, pc.binary_join_element_wise(*each, pa.scalar(" ", names.type)), size, counts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[bytes]] = {}
-        size = 0
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                for part in _parts(text.as_py()):
-                    held.setdefault(lang, []).append(part)
-                    size += len(part)
-                    if size >= AT_ONCE:
-                        for of, texts in held.items():
-                            yield from _counts(of, texts, longest, shared.value)
-                        held, size = {}, 0
-        for of, texts in held.items():
-            yield from _counts(of, texts, longest, shared.value)
-
-    counts = docs.mapInArrow(run, COUNTED).groupBy("lang", "phrase").agg(
-        F.max("words").alias("words"), F.max("hash").alias("hash"), F.max("proposed").alias("proposed"), F.sum("count").alias("count")
-    )
-    return counts.where((F.col("words") == 0) | (F.col("count") >= least))
+    return docs.mapInArrow(count, "lang string, phrase string, words int, count bigint").groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -145,16 +198,15 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text: s
     A-Z as a-z; occurrences may overlap. A null language is ``und``.
     """
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    # Fewer occurrences than the share promises will do, as a sample strays from it.
-    proposed = _counted(rows.sample(SHARE, seed=11), longest, [], max(2, int(least * SHARE * 0.7)))
-    known = [Known(persisted(proposed.where(F.col("words").between(1, longest - 1))))]
-    found = persisted(_counted(rows, longest, known, least))
-    new = found
+    proposed = persisted(_frequent_keys(rows.sample(SHARE, seed=11), longest, [], max(2, round(least * SHARE))))
+    known = [Known(proposed)]
+    found = new = persisted(_frequent_keys(rows, longest, known, least))
     while not new.where(~F.col("proposed") & (F.col("words") < longest)).isEmpty():  # the border holds frequent phrases
-        known.append(Known(found.where(F.col("words").between(1, longest - 1))))
-        new = persisted(_counted(rows, longest, known, least))
+        known.append(Known(found))
+        new = persisted(_frequent_keys(rows, longest, known, least))
         found = found.unionByName(new)
-    return found.select("lang", "phrase", "words", "count")
+    counts = _counted(rows, longest, Known(found))
+    return persisted(counts.where((F.col("words") == 0) | (F.col("count") >= least)))
 
 
 def _words(first: int | Column, number: int | Column) -> Column:
