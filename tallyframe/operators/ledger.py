@@ -280,35 +280,35 @@ def balance_replay(
 ) -> DataFrame:
     """Closing balances computed day after day from the previous day's balance.
 
-    ``b(opening_day)`` is the snapshot (0 if none); each later day adds the
-    day's debit minus credit, signed by that day's ``char_type``. A day
-    whose ``char_type`` is neither asset nor liability (or that has no valid
-    version) makes that and every later balance NULL. The recurrence is
-    evaluated as a running sum plus a running count of unsigned days, one
-    window per account over the days of the period.
+    ``b(opening_day)`` is the snapshot (0 if none); each later day with a valid
+    version adds debit minus credit since the last such day, signed by the day's
+    ``char_type``, so turnover of days without a valid version isn't lost. A
+    ``char_type`` that is neither asset nor liability makes that and every
+    later balance NULL. One row per account and day with a valid version.
     """
     calendar = account_calendar(accounts, opening_day, last_day, ["account_number", "char_type", "currency_rk"])
-    turnover = daily_turnover(postings).where(
-        (F.col("on_date") > F.lit(opening_day).cast("date")) & (F.col("on_date") <= F.lit(last_day).cast("date"))
-    )
+    opening = F.lit(opening_day).cast("date")
+    turnover = daily_turnover(postings).where((F.col("on_date") > opening) & (F.col("on_date") <= F.lit(last_day).cast("date")))
     grid = calendar.select("account_rk").distinct().select("account_rk", _dates(opening_day, last_day).alias("on_date"))
     marked = calendar.withColumn("_valid", F.lit(True))
     days = grid.join(marked, ["account_rk", "on_date"], "left").join(turnover, ["on_date", "account_rk"], "left")
-    is_opening = F.col("on_date") == F.lit(opening_day).cast("date")
     net = F.coalesce(F.col("debet_amount"), F.lit(0.0)) - F.coalesce(F.col("credit_amount"), F.lit(0.0))
-    step = F.when(is_opening, F.lit(0.0)).otherwise(_sign(F.col("char_type")) * net)
+    from_now_on = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    counts_on = F.min(F.when(F.col("_valid"), F.col("on_date"))).over(from_now_on)
+    # Days after the last valid version count nowhere. Of the days that count on one day, only that day has a char_type.
+    steps = days.select("account_rk", counts_on.alias("_on"), "char_type", net.alias("_net")).where(F.col("_on").isNotNull())
+    steps = steps.groupBy("account_rk", F.col("_on").alias("on_date")).agg(F.max("char_type").alias("char_type"), F.sum("_net").alias("_net"))
+    step = F.when(F.col("on_date") == opening, F.lit(0.0)).otherwise(_sign(F.col("char_type")) * F.col("_net"))
     w = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    replayed = days.select(
+    replayed = steps.select(
         "on_date",
         "account_rk",
         "char_type",
-        F.coalesce(F.col("_valid"), F.lit(False)).alias("_valid"),
         F.sum(F.coalesce(step, F.lit(0.0))).over(w).alias("_sum"),
         F.sum(F.when(step.isNull(), 1).otherwise(0)).over(w).alias("_unsigned"),
     ).join(opening_balances(snapshots, opening_day), "account_rk", "left")
     balance = F.when(F.col("_unsigned") == 0, F.coalesce(F.col("opening"), F.lit(0.0)) + F.col("_sum"))
-    balances = replayed.where("_valid").select("on_date", "account_rk", "char_type", balance.alias("balance_out"))
-    return _snapshot_guarded(balances, snapshots, opening_day)
+    return _snapshot_guarded(replayed.select("on_date", "account_rk", "char_type", balance.alias("balance_out")), snapshots, opening_day)
 
 
 def form_101(

@@ -1,4 +1,4 @@
--- Closing balances replayed day by day with a recursive query.
+-- Closing balances replayed day by day with a recursive query; days without a valid version leave their turnover to the next one.
 WITH RECURSIVE p AS (SELECT DISTINCT (CASE WHEN regexp_full_match(trim(oper_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}') THEN try_strptime(trim(oper_date), '%d.%m.%Y')::DATE WHEN regexp_full_match(trim(oper_date), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN try_strptime(trim(oper_date), '%d-%m-%Y')::DATE WHEN regexp_full_match(trim(oper_date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(trim(oper_date), '%Y-%m-%d')::DATE END) AS oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount
   FROM ft_posting_f WHERE (CASE WHEN regexp_full_match(trim(oper_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}') THEN try_strptime(trim(oper_date), '%d.%m.%Y')::DATE WHEN regexp_full_match(trim(oper_date), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN try_strptime(trim(oper_date), '%d-%m-%Y')::DATE WHEN regexp_full_match(trim(oper_date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(trim(oper_date), '%Y-%m-%d')::DATE END) IS NOT NULL), v AS (SELECT DISTINCT (CASE WHEN regexp_full_match(trim(data_actual_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}') THEN try_strptime(trim(data_actual_date), '%d.%m.%Y')::DATE WHEN regexp_full_match(trim(data_actual_date), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN try_strptime(trim(data_actual_date), '%d-%m-%Y')::DATE WHEN regexp_full_match(trim(data_actual_date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(trim(data_actual_date), '%Y-%m-%d')::DATE END) AS data_actual_date, (CASE WHEN regexp_full_match(trim(data_actual_end_date), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}') THEN try_strptime(trim(data_actual_end_date), '%d.%m.%Y')::DATE WHEN regexp_full_match(trim(data_actual_end_date), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN try_strptime(trim(data_actual_end_date), '%d-%m-%Y')::DATE WHEN regexp_full_match(trim(data_actual_end_date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(trim(data_actual_end_date), '%Y-%m-%d')::DATE END) AS data_actual_end_date,
          account_rk, account_number, char_type, currency_rk, currency_code
@@ -20,12 +20,14 @@ cal AS (
     FROM v JOIN d ON v.data_actual_date <= d.on_date AND d.on_date <= v.data_actual_end_date)
   WHERE rn = 1),
 acc AS (SELECT DISTINCT account_rk FROM cal),
-b(account_rk, on_date, balance) AS (
-  SELECT acc.account_rk, DATE '2017-12-31', coalesce(s.opening, 0.0)::DOUBLE FROM acc LEFT JOIN s ON s.account_rk = acc.account_rk
+b(account_rk, on_date, balance, waiting) AS (
+  SELECT acc.account_rk, DATE '2017-12-31', coalesce(s.opening, 0.0)::DOUBLE, 0.0::DOUBLE FROM acc LEFT JOIN s ON s.account_rk = acc.account_rk
   UNION ALL
   SELECT b.account_rk, CAST(b.on_date + 1 AS DATE),
-         b.balance + CASE c.char_type WHEN 'А' THEN 1 WHEN 'П' THEN -1 END *
-           (coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0))
+         CASE WHEN c.account_rk IS NULL THEN b.balance
+              ELSE b.balance + CASE c.char_type WHEN 'А' THEN 1 WHEN 'П' THEN -1 END *
+                (b.waiting + coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0)) END,
+         CASE WHEN c.account_rk IS NULL THEN b.waiting + coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0) ELSE 0 END
   FROM b
   LEFT JOIN cal c ON c.account_rk = b.account_rk AND c.on_date = b.on_date + 1
   LEFT JOIN t ON t.account_rk = b.account_rk AND t.on_date = b.on_date + 1
