@@ -1,10 +1,11 @@
 """Typing and validation of ledger files against their ``TableSpec``.
 
-Three rules are checked, as the detail layer declares them:
+These rules are checked, as the detail layer declares them:
 
 ``date``    non-empty date text that is no real day under any accepted format;
 ``null``    a NOT NULL column that is NULL (for date text: NULL or empty);
-``length``  text longer, in characters, than the column's limit.
+``length``  text longer, in characters, than the column's limit;
+``number``  text of a number column that isn't one (files that deliver text only).
 
 ``classify`` types a file and attaches the reasons each row breaks, so one
 pass over the file yields both the accepted and the quarantined rows.
@@ -12,6 +13,8 @@ pass over the file yields both the accepted and the quarantined rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from tallyframe.sources.specs import TableSpec
 DATE_RULE = "date"
 NULL_RULE = "null"
 LENGTH_RULE = "length"
+NUMBER_RULE = "number"
 
 
 def checks(spec: TableSpec) -> list[tuple[str, str, Column]]:
@@ -52,9 +56,28 @@ def violation_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def classify(df: DataFrame, spec: TableSpec, reason_col: str = "reject_reason") -> DataFrame:
-    """The file's rows as delivered plus ``reason_col``: broken rules as ``rule:column``, NULL if none."""
-    reasons = [F.when(v, F.lit(f"{rule}:{c}")) for c, rule, v in checks(spec)]
+def parse_number(c: str, kind: str) -> Column:
+    """The number that text stands for, NULL if it is none. Whole numbers may carry an empty fraction, as in ``643.0``."""
+    text = F.trim(F.col(c))
+    return (text if kind == "double" else F.regexp_replace(text, r"^([+-]?[0-9]+)[.]0*$", "$1")).try_cast(kind)
+
+
+def number_checks(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """``(column, rule, violated)`` for the number columns of a file that delivers them as text."""
+    return [(c, NUMBER_RULE, F.col(c).isNotNull() & parse_number(c, kind).isNull()) for c, kind in spec.numbers.items()]
+
+
+def with_numbers(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Text of number columns read as numbers."""
+    return df.withColumns({c: parse_number(c, kind) for c, kind in spec.numbers.items()})
+
+
+def classify(df: DataFrame, spec: TableSpec, reason_col: str = "reject_reason", more: Sequence[tuple[str, str, Column]] = ()) -> DataFrame:
+    """The file's rows as delivered plus ``reason_col``: broken rules as ``rule:column``, NULL if none.
+
+    ``more`` are checks beside those that the spec declares.
+    """
+    reasons = [F.when(v, F.lit(f"{rule}:{c}")) for c, rule, v in [*checks(spec), *more]]
     return df.select(*spec.columns, F.nullif(F.concat_ws(",", *reasons), F.lit("")).alias(reason_col))
 
 

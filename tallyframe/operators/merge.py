@@ -171,6 +171,27 @@ def upsert(target: DataFrame, batch: DataFrame, rules: MergeRules) -> DataFrame:
     return merge_versions([target, batch], rules)
 
 
+def merge_marked(target: DataFrame, batch: DataFrame, rules: MergeRules) -> DataFrame:
+    """The rows of ``upsert``, each with the ``action`` that made it.
+
+    One row per key: ``inserted``, ``updated``, ``unchanged`` (in both, and the
+    stored row stays) or ``retained`` (not in the batch).
+    """
+    cols = target.columns
+    types = {f.name: f.dataType for f in target.schema.fields}
+    t = _guarded(target, rules.keys).select(F.struct(*cols).alias("_t"))
+    b = _guarded(batch, rules.keys).select(F.struct(*cols).alias("_b"))
+    both = t.join(b, [F.col(f"_t.{k}") == F.col(f"_b.{k}") for k in rules.keys], "full_outer")
+    action = (
+        F.when(F.col("_t").isNull(), INSERTED)
+        .when(F.col("_b").isNull(), RETAINED)
+        .when(changed("_t", "_b", rules.rules, types), UPDATED)
+        .otherwise(UNCHANGED)
+    )
+    row = F.when(F.col("action").isin(INSERTED, UPDATED), F.col("_b")).otherwise(F.col("_t"))
+    return both.withColumn("action", action).select(*[row[c].alias(c) for c in cols], "action")
+
+
 def merge_actions(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     """Keys per action of a merge, always four rows (counts may be 0).
 

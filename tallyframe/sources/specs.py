@@ -33,6 +33,20 @@ class TableSpec:
     dedupe_rows: bool = True
     # Columns whose values split the stored table into folders, so that a job reads only those it needs.
     partition_by: tuple[str, ...] = ()
+    # Types of the columns that hold numbers, for files that deliver everything as text.
+    numbers: dict[str, str] = field(default_factory=dict)
+    encoding: str = "UTF-8"
+    # Names may hold line breaks; such a file is read by one task.
+    line_breaks: bool = False
+    # Period of the key's date by which a stored table that is merged into is split: a day's snapshots
+    # come at once, while versions of few entities start on many days.
+    merged_by: str = "year"
+
+    @property
+    def period(self) -> Column:
+        """First day of the period that a typed row belongs to."""
+        date = F.col(next(c for c in self.key if c in self.date_columns))
+        return date if self.merged_by == "day" else F.trunc(date, self.merged_by)
 
     def typed(self, df: DataFrame) -> DataFrame:
         """Text dates parsed; every other column unchanged, order kept."""
@@ -48,6 +62,8 @@ BALANCE_SNAPSHOT = TableSpec(
     key=("on_date", "account_rk"),
     date_columns=("on_date",),
     not_null=("on_date", "account_rk"),
+    numbers={"account_rk": "bigint", "currency_rk": "bigint", "balance_out": "double"},
+    merged_by="day",
 )
 
 POSTING = TableSpec(
@@ -56,6 +72,7 @@ POSTING = TableSpec(
     date_columns=("oper_date",),
     not_null=("oper_date", "credit_account_rk", "debet_account_rk"),
     partition_by=("oper_date",),
+    numbers={"credit_account_rk": "bigint", "debet_account_rk": "bigint", "credit_amount": "double", "debet_amount": "double"},
 )
 
 ACCOUNT = TableSpec(
@@ -81,6 +98,7 @@ ACCOUNT = TableSpec(
         "currency_code",
     ),
     lengths={"account_number": 20, "char_type": 1, "currency_code": 3},
+    numbers={"account_rk": "bigint", "currency_rk": "bigint"},
 )
 
 EXCHANGE_RATE = TableSpec(
@@ -92,6 +110,7 @@ EXCHANGE_RATE = TableSpec(
     lengths={"code_iso_num": 3},
     drop_repeated_keys=True,
     open_end_columns=("data_actual_end_date",),
+    numbers={"currency_rk": "bigint", "reduced_cource": "double"},
 )
 
 LEDGER_ACCOUNT = TableSpec(
@@ -123,6 +142,22 @@ LEDGER_ACCOUNT = TableSpec(
         "characteristic": 1,
     },
     open_end_columns=("end_date",),
+    numbers={"section_number": "int", "ledger1_account": "int", "ledger_account": "int"},
+    line_breaks=True,
+)
+
+CURRENCY = TableSpec(
+    name="md_currency_d",
+    columns=("currency_rk", "data_actual_date", "data_actual_end_date", "currency_code", "code_iso_char"),
+    key=("currency_rk", "data_actual_date"),
+    date_columns=("data_actual_date", "data_actual_end_date"),
+    not_null=("currency_rk", "data_actual_date"),
+    lengths={"currency_code": 3, "code_iso_char": 3},
+    open_end_columns=("data_actual_end_date",),
+    numbers={"currency_rk": "bigint"},
+    encoding="ISO-8859-1",
 )
 
 LEDGER_SPECS: tuple[TableSpec, ...] = (BALANCE_SNAPSHOT, POSTING, ACCOUNT, EXCHANGE_RATE, LEDGER_ACCOUNT)
+# The files of a daily delivery.
+DELIVERY_SPECS: tuple[TableSpec, ...] = (*LEDGER_SPECS, CURRENCY)

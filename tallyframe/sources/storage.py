@@ -87,6 +87,23 @@ def write_table(
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> str:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows of, and leave the files of all others.
+
+    The table is created if there is none. ``df`` must read from somewhere else.
+    """
+    if _exists(df.sparkSession, path) and _under(path, df.inputFiles()):
+        raise ValueError(f"refusing to overwrite partitions of {path}: the plan reads from it")
+    writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    return path
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, None if there is none yet."""
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
 def snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a backup copy of ``df`` and return a frame reading the copy."""
     write_table(df, path)
