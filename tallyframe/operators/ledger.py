@@ -170,6 +170,11 @@ def _sign(char_type: Column) -> Column:
     return F.when(char_type == ASSET, F.lit(1.0)).when(char_type == LIABILITY, F.lit(-1.0))
 
 
+def signed(char_type: Column, debet: Column, credit: Column) -> Column:
+    """What debits and credits add to a balance; NULL unless the account is an asset or a liability."""
+    return _sign(char_type) * (debet - credit)
+
+
 def _dates(first_day: str, last_day: str) -> Column:
     return F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"), F.expr("interval 1 day")))
 
