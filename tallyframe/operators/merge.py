@@ -146,6 +146,22 @@ def merge_versions(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
     return _final_rows(_annotated(_sequence(frames), cols, rules), cols, rules)
 
 
+def merge_traced(frames: Sequence[DataFrame], rules: MergeRules) -> DataFrame:
+    """The rows of ``merge_versions``, each with where it comes from.
+
+    ``from_batch`` is the number of the batch that added or last replaced the row (0: it
+    stands as stored), ``was_stored`` tells whether the stored table had its key.
+    """
+    if _sequential(rules, len(frames)):
+        raise ValueError("batches under the bare rule have to be merged one at a time")
+    cols = frames[0].columns
+    per_key = Window.partitionBy(*rules.keys)
+    rows = _annotated(_sequence(frames), cols, rules).withColumns(
+        {"was_stored": F.max("_stored").over(per_key), "from_batch": F.max(F.when(F.col("_start"), F.col("_seq"))).over(per_key)}
+    )
+    return rows.where(F.col("_ok") & (F.col("_seq") == F.col("from_batch"))).select(*cols, "from_batch", "was_stored")
+
+
 def merge_loads(df: DataFrame, load_col: str, rules: MergeRules) -> DataFrame:
     """Merge every load of one table in a single pass: the earliest is stored, the rest are batches.
 
