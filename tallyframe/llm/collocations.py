@@ -4,9 +4,10 @@ Counting every run of words would shuffle a corpus several times over. Instead
 a sample proposes phrases, and one pass over all texts counts these,
 together with their negative border: phrases that were not proposed though
 both their first and their last words were. A border phrase that turns out
-frequent means that longer ones may be missing; further passes count what is
-open then, until nothing frequent lies on the border. As a phrase is never more
-frequent than its parts, the result is complete whatever the sample held.
+frequent means that longer ones may be missing; an expansion pass then counts
+all that such phrases open, and what is opened by these in turn, which closes
+the border. As a phrase is never more frequent than its parts, the
+result is complete whatever the sample held.
 
 Most of the border is rare. So these passes count hashes of 32 bits in packed
 lists, which never makes a phrase rarer than it is; a last pass counts
@@ -40,10 +41,9 @@ PROBES = 3
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
 
 
-def _probes(keys: np.ndarray) -> Iterator[np.ndarray]:
-    """Independent hashes of each key, of 63 bits."""
-    for i in range(1, PROBES + 1):
-        yield mixed(keys + np.uint64(i * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(1)
+def _probe(keys: np.ndarray, number: int) -> np.ndarray:
+    """The hashes of 63 bits that probe ``number`` makes of the keys."""
+    return mixed(keys + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(1)
 
 
 class Known:
@@ -58,11 +58,14 @@ class Known:
         for p in parts.collect():
             self.marks[(p.part - 1) * size : p.part * size] = np.frombuffer(p.bits, np.uint8)
 
-    def has(self, keys: np.ndarray) -> np.ndarray:
-        found = np.ones(len(keys), bool)
-        for probe in _probes(keys):
-            slot = probe & np.uint64(self.bits - 1)
-            found &= self.marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+    def has(self, keys: np.ndarray, where: np.ndarray) -> np.ndarray:
+        """Which of the keys may be in it, among those ``where`` holds."""
+        at = np.flatnonzero(where)
+        for i in range(PROBES):
+            slot = _probe(keys[at], i) & np.uint64(self.bits - 1)
+            at = at[self.marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0]
+        found = np.zeros(len(keys), bool)
+        found[at] = True
         return found
 
 
@@ -120,40 +123,48 @@ def _open(within: np.ndarray) -> np.ndarray:
 
 
 def _frequent_keys(docs: DataFrame, longest: int, known: list[Known], least: int) -> DataFrame:
-    """Keys (words, probes, proposed) of phrases that may occur ``least`` times or more.
+    """Keys (probes, proposed) of phrases that may occur ``least`` times or more.
 
-    Counts the phrases that the last of ``known`` opens and none before it did, and all words
-    the first time; everything without any. ``proposed`` tells which are in the last of ``known``.
+    Without ``known``, of all phrases. One ``known`` bitmap opens phrases: all words and
+    the border are counted. A second one expands: what it opens is
+    counted, and what these phrases open, but nothing that the first had opened.
+    ``proposed`` tells which keys are in the last of ``known``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
     number = buckets(docs)
 
+    def wanted(words: Words) -> Iterator[np.ndarray]:
+        """Keys to count, for each number of words."""
+        known = shared.value
+        opened: list[np.ndarray] = []
+        for size, keys, there in words.phrases(longest):
+            opened = [there & o for o in opened] if size > 1 else [there] * len(known)
+            counted = opened[0] if known else there
+            if len(known) > 1:
+                counted = opened[1] & ~opened[0]
+            yield keys[counted]
+            opened = [k.has(keys, o) for k, o in zip(known, opened)]
+            opened = [_open(o | counted if i else o) for i, o in enumerate(opened)]
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _slices(batches):
-            opened: list[np.ndarray] = []
-            for size, keys, there in Words(lang, texts, number).phrases(longest):
-                wanted = there & (size == 1) & (len(known) < 2) | there & (size > 1)
-                for i, o in enumerate(opened):
-                    wanted &= o if i == len(opened) - 1 else ~o
-                opened = [_open(k.has(keys)) for k in shared.value]
-                found, counts = np.unique(keys[wanted], return_counts=True)
-                bucket, starts = np.unique(found >> np.uint64(32), return_index=True)
-                entries = np.stack([found.astype("<u4"), counts.astype("<u4")], 1)
-                parts = [e.tobytes() for e in np.split(entries, starts[1:])][: len(bucket)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(bucket), size, np.int32)), pa.array(bucket.astype(np.int32)), pa.array(parts, pa.binary())], names=["words", "bucket", "entries"]
-                )
+            each = [np.unique(keys, return_counts=True) for keys in wanted(Words(lang, texts, number))]
+            found, counts = (np.concatenate([e[i] for e in each]) for i in (0, 1))
+            order = np.argsort(found >> np.uint64(32), kind="stable")
+            bucket, starts = np.unique(found[order] >> np.uint64(32), return_index=True)
+            entries = np.stack([found[order].astype("<u4"), counts[order].astype("<u4")], 1)
+            parts = [e.tobytes() for e in np.split(entries, starts[1:])][: len(bucket)]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(parts, pa.binary())], names=["bucket", "entries"])
 
     def total(table: pa.Table) -> pa.Table:
         entries = np.frombuffer(b"".join(table["entries"].to_pylist()), "<u4").reshape(-1, 2)
         keys, place = np.unique(entries[:, 0], return_inverse=True)
         keys = keys[np.bincount(place, entries[:, 1]) >= least].astype(np.uint64) | np.uint64(table["bucket"][0].as_py() << 32)
-        probes = np.stack([*_probes(keys)], 1).view(np.int64)
-        proposed = shared.value[-1].has(keys) if known else np.ones(len(keys), bool)
-        return pa.table({"words": pa.array(np.full(len(keys), table["words"][0].as_py(), np.int32)), "probes": pa.array([*probes], pa.list_(pa.int64())), "proposed": proposed})
+        probes = np.stack([_probe(keys, i) for i in range(PROBES)], 1).view(np.int64)
+        everywhere = np.ones(len(keys), bool)
+        return pa.table({"probes": pa.array([*probes], pa.list_(pa.int64())), "proposed": shared.value[-1].has(keys, everywhere) if shared.value else everywhere})
 
-    packed = docs.mapInArrow(tally, "words int, bucket int, entries binary")
-    return packed.groupBy("words", "bucket").applyInArrow(total, "words int, probes array<bigint>, proposed boolean")
+    return docs.mapInArrow(tally, "bucket int, entries binary").groupBy("bucket").applyInArrow(total, "probes array<bigint>, proposed boolean")
 
 
 def _together(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -177,8 +188,7 @@ def _counted(docs: DataFrame, longest: int, hopeful: Known) -> DataFrame:
             code, names = words.code, words.names
             yield rows(lang, pa.array([""]), 0, np.array([words.inner.sum()]))
             for size, keys, there in words.phrases(longest):
-                within = there & shared.value.has(keys)
-                within = within & opened if size > 1 else within
+                within = shared.value.has(keys, there & opened if size > 1 else there)
                 opened = _open(within)
                 at = np.flatnonzero(within)
                 pairs = [code[at + i] * len(names) + code[at + i + 1] for i in range(0, size - 1, 2)]
@@ -200,11 +210,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text: s
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     proposed = persisted(_frequent_keys(rows.sample(SHARE, seed=11), longest, [], max(2, round(least * SHARE))))
     known = [Known(proposed)]
-    found = new = persisted(_frequent_keys(rows, longest, known, least))
-    while not new.where(~F.col("proposed") & (F.col("words") < longest)).isEmpty():  # the border holds frequent phrases
+    found = persisted(_frequent_keys(rows, longest, known, least))
+    if not found.where(~F.col("proposed")).isEmpty():  # the border holds frequent phrases
         known.append(Known(found))
-        new = persisted(_frequent_keys(rows, longest, known, least))
-        found = found.unionByName(new)
+        found = found.unionByName(persisted(_frequent_keys(rows, longest, known, least)))
     counts = _counted(rows, longest, Known(found))
     return persisted(counts.where((F.col("words") == 0) | (F.col("count") >= least)))
 

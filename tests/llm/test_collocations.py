@@ -52,7 +52,7 @@ def test_matches_a_count_of_every_phrase(spark):
 
 
 def test_nothing_is_missed_where_the_sample_proposes_nothing(spark, monkeypatch):
-    """Everything frequent lies on the border then, so that each length takes a pass of its own."""
+    """Every frequent word lies on the border then, and all longer phrases come with the expansion."""
     monkeypatch.setattr(c, "SHARE", 1e-9)
     rows = [*made_up_texts(200)]
     assert sorted(map(tuple, c.collocations(spark.createDataFrame(rows, "lang string, text string")).collect())) == brute_force(rows)
