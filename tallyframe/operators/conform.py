@@ -72,13 +72,15 @@ def with_numbers(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumns({c: parse_number(c, kind) for c, kind in spec.numbers.items()})
 
 
-def classify(df: DataFrame, spec: TableSpec, reason_col: str = "reject_reason", more: Sequence[tuple[str, str, Column]] = ()) -> DataFrame:
+def classify(
+    df: DataFrame, spec: TableSpec, reason_col: str = "reject_reason", more: Sequence[tuple[str, str, Column]] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """The file's rows as delivered plus ``reason_col``: broken rules as ``rule:column``, NULL if none.
 
-    ``more`` are checks beside those that the spec declares.
+    ``more`` are checks beside those that the spec declares, ``keep`` columns beside its own.
     """
     reasons = [F.when(v, F.lit(f"{rule}:{c}")) for c, rule, v in [*checks(spec), *more]]
-    return df.select(*spec.columns, F.nullif(F.concat_ws(",", *reasons), F.lit("")).alias(reason_col))
+    return df.select(*spec.columns, *keep, F.nullif(F.concat_ws(",", *reasons), F.lit("")).alias(reason_col))
 
 
 def typed_versions(df: DataFrame, spec: TableSpec, open_end: tuple[str, ...] = ()) -> DataFrame:
