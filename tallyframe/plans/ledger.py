@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import parse_date
 from tallyframe.operators.conform import typed_versions, violation_counts
 from tallyframe.operators.dedup import exact_repeats
+from tallyframe.operators.history import as_dates, disjoint_periods, joined_up, looked_up
 from tallyframe.operators.ledger import (
     account_balance_daily as build_account_balance_daily,
     account_calendar,
@@ -30,7 +31,7 @@ from tallyframe.operators.ledger import (
     turnover_in_base,
 )
 from tallyframe.operators.quality import key_counts, key_violations, lookup
-from tallyframe.sources.specs import ACCOUNT, BALANCE_SNAPSHOT, EXCHANGE_RATE, LEDGER_ACCOUNT, LEDGER_SPECS, POSTING
+from tallyframe.sources.specs import ACCOUNT, BALANCE_SNAPSHOT, CURRENCY, EXCHANGE_RATE, LEDGER_ACCOUNT, LEDGER_SPECS, POSTING
 from tallyframe.sources.tables import read_table
 
 OPENING_DAY = "2017-12-31"
@@ -275,3 +276,18 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("computed_balance") - delivered_balance).alias("difference"),
     )
 
+
+
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per account, with the names of its ledger account and currency, whose periods never overlap."""
+    accounts = disjoint_periods(
+        account_versions(spark, data_dir), ["account_rk"], "data_actual_date", "data_actual_end_date", ["account_number", "char_type", "currency_rk"]
+    )
+    chart = chart_of_accounts(spark, data_dir).withColumn("ledger", F.col("ledger_account").cast("string"))
+    names = disjoint_periods(chart, ["ledger"], "start_date", "end_date", ["ledger_account_name"])
+    delivered = typed_versions(raw(spark, data_dir, CURRENCY.name), CURRENCY, CURRENCY.open_end_columns)
+    codes = disjoint_periods(delivered.withColumnRenamed("currency_rk", "currency"), ["currency"], "data_actual_date", "data_actual_end_date", ["code_iso_char"])
+    history = looked_up(accounts, F.substring("account_number", 1, 5), names, "ledger", ["ledger_account_name"])
+    history = looked_up(history, F.col("currency_rk"), codes, "currency", ["code_iso_char"])
+    take = ["account_number", "char_type", "currency_rk", "ledger_account_name", "code_iso_char"]
+    return joined_up(history, ["account_rk"], take).select("account_rk", *as_dates(), *take)
