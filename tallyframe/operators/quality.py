@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
 
 class KeyViolation(ValueError):
@@ -149,3 +150,39 @@ def missing_versions(
     have = stored.select(*version).distinct()
     new = reloads.select(*version).distinct().join(have, version, "left_anti")
     return new.groupBy(date_col).agg(F.count(F.lit(1)).alias("missing_versions"))
+
+
+def _shown(c: str, kind: DataType) -> Column:
+    """A value as text: fractions of doubles to two places, without an exponent."""
+    return (F.round(c, 2).cast("decimal(38,2)") if isinstance(kind, DoubleType) else F.col(c)).cast("string")
+
+
+def cell_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What changed between two states of a table whose ``keys`` are unique, cell by cell.
+
+    A row found only after, or only before, gives one row: ``change`` is ``added`` or
+    ``removed``, and the rest is NULL. A row in both gives one ``changed`` row for each
+    column that differs (NULL equals only NULL), with column_name, old_value and
+    new_value as text. NULL keys match each other.
+    """
+    columns = [c for c in before.columns if c not in set(keys)]
+    kinds = {f.name: f.dataType for f in before.schema.fields}
+
+    def packed(df: DataFrame, side: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"_{side}_{k}") for k in keys], F.struct(*columns).alias(side))
+
+    old, new = packed(before, "old"), packed(after, "new")
+    both = old.join(new, [F.col(f"_old_{k}").eqNullSafe(F.col(f"_new_{k}")) for k in keys], "full_outer")
+    there = {side: F.col(side).isNotNull() for side in ("old", "new")}
+    cells = [
+        F.when(
+            ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")),
+            F.struct(F.lit(c).alias("column_name"), _shown(f"old.{c}", kinds[c]).alias("old_value"), _shown(f"new.{c}", kinds[c]).alias("new_value")),
+        )
+        for c in columns
+    ]
+    whole_row = F.array(F.lit(None).cast("struct<column_name:string,old_value:string,new_value:string>"))
+    listed = F.when(there["old"] & there["new"], F.filter(F.array(*cells), lambda x: x.isNotNull())).otherwise(whole_row)
+    change = F.when(~there["old"], "added").when(~there["new"], "removed").otherwise("changed")
+    named = [F.when(there["new"], F.col(f"_new_{k}")).otherwise(F.col(f"_old_{k}")).alias(k) for k in keys]
+    return both.select(*named, change.alias("change"), F.explode(listed).alias("cell")).select(*keys, "change", "cell.column_name", "cell.old_value", "cell.new_value")

@@ -20,6 +20,7 @@ from tallyframe.operators.marts import loan_holiday_info as build_loan_holiday_i
 from tallyframe.operators.merge import DEAL_RULES, PRODUCT_RULES, merge_load_actions, merge_loads
 from tallyframe.operators.quality import (
     approx_distinct_keys,
+    cell_changes,
     key_profile,
     missing_versions as count_missing_versions,
 )
@@ -94,6 +95,12 @@ def upsert_deal_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_load_actions(dedup_deals(deals), "load_date", DEAL_RULES)
 
 
+def deal_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field that the reload changed in the stored deals, and each version it added."""
+    deals = read_table(spark, data_dir, "deal_info")
+    return cell_changes(dedup_deals(stored_rows(deals)).drop("load_date"), merged_deals(deals), DEAL_KEY)
+
+
 def loan_holiday_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the loan-holiday mart in full from the stored deal and product rows."""
     run = new_run(spark, "loan_holiday_info")

@@ -136,6 +136,33 @@ def test_export_reimport_report(spark, data_root):
     assert copy.schema == original.schema and not missing and not extra
 
 
+def test_edited_report_gives_exactly_the_edited_cells(spark, data_root, tmp_path, monkeypatch):
+    """The edits are made up for the test."""
+    from pathlib import Path
+
+    monkeypatch.setattr(ledger_jobs, "new_run", lambda *_: str(tmp_path / "run"))
+    edits = {}
+
+    def edit(path):
+        header, *rows = [line for part in sorted(Path(path).glob("*.csv")) for line in part.read_text(encoding="utf-8").splitlines()]
+        rows = [r.split(",") for r in rows if r != header]
+        ledger, total = header.split(",").index("ledger_account"), header.split(",").index("turn_deb_total")
+        edits.update(removed=rows[0][ledger], changed=rows[1][ledger], old=f"{float(rows[1][total]):.2f}")
+        rows[1][total] = "-1.5"
+        added = [*rows[2][:ledger], "99999", *rows[2][ledger + 1 :]]
+        (tmp_path / "edited.csv").write_text("\n".join([header, *map(",".join, [*rows[1:], added])]) + "\n", encoding="utf-8")
+        return str(tmp_path / "edited.csv")
+
+    copy = ledger_jobs.export_reimport_report(spark, f"{data_root}/sf0.001", edit)
+    changes = {tuple(r)[1:] for r in spark.read.parquet(str(tmp_path / "run" / "f101_f_changes")).collect()}
+    assert changes == {
+        (edits["removed"], "removed", None, None, None),
+        ("99999", "added", None, None, None),
+        (edits["changed"], "changed", "turn_deb_total", edits["old"], "-1.50"),
+    }
+    assert copy.where("ledger_account = '99999'").count() == 1
+
+
 def test_february_opens_with_january_and_leaves_it_alone(spark, data_root):
     detail = ledger_jobs.run_ledger_load(spark, f"{data_root}/sf0.001").target
     marts = f"{ledger_jobs.new_run(spark, 'two_months')}/marts"

@@ -12,6 +12,7 @@ QUERIES = [
     (loans, "upsert_deals"),
     (loans, "upsert_products"),
     (loans, "upsert_deal_actions"),
+    (loans, "deal_change_log"),
     (loans, "loan_holiday_info"),
     (loans, "loan_holiday_preview"),
     (loans, "loan_holiday_exposure"),
