@@ -95,3 +95,26 @@ def typed_versions(df: DataFrame, spec: TableSpec, open_end: tuple[str, ...] = (
         keep = keep & ok
     typed = spec.typed(df.where(keep))
     return typed.dropDuplicates() if spec.dedupe_rows else typed
+
+
+# Orders of day, month and year, as formats of dates whose marks are hyphens.
+DATE_ORDERS = {"dmy": "d-M-yyyy", "mdy": "M-d-yyyy", "ydm": "yyyy-d-M", "ymd": "yyyy-M-d"}
+
+
+def date_orders(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """In which order the texts of date ``columns`` give day, month and year: one row.
+
+    All columns are judged together, so that ``03-04-2018`` is read by what the
+    others allow. ``date_orders`` are the orders that read the most texts, joined by
+    commas, ``texts_read`` says how many, and ``texts_unread`` counts the rest;
+    empty texts don't count. The marks of a date are full stops, hyphens or slashes.
+    """
+    texts = df.select(F.explode(F.array(*[F.trim(F.col(c)) for c in columns])).alias("text")).where("text <> ''")
+    counted = texts.groupBy("text").count()  # dates repeat a lot, so each is parsed once
+    marked_alike = F.col("text").rlike(r"^[0-9]+([./-])[0-9]+\1[0-9]+$")
+    plain = F.when(marked_alike, F.translate("text", "./", "--"))
+    reads = [F.sum(F.when(parse_date(plain, [f]).isNotNull(), F.col("count")).otherwise(0)).alias(o) for o, f in DATE_ORDERS.items()]
+    totals = counted.agg(*reads, F.sum("count").alias("texts")).fillna(0)
+    most = F.greatest(*DATE_ORDERS)
+    best = F.concat_ws(",", *[F.when(F.col(o) == most, o) for o in DATE_ORDERS])
+    return totals.select(F.when(most > 0, best).alias("date_orders"), most.alias("texts_read"), (F.col("texts") - most).alias("texts_unread"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import parse_date
-from tallyframe.operators.conform import typed_versions, violation_counts
+from tallyframe.operators.conform import date_orders, typed_versions, violation_counts
 from tallyframe.operators.dedup import exact_repeats
 from tallyframe.operators.history import as_dates, disjoint_periods, joined_up, looked_up
 from tallyframe.operators.ledger import (
@@ -31,7 +31,7 @@ from tallyframe.operators.ledger import (
     turnover_in_base,
 )
 from tallyframe.operators.quality import key_counts, key_violations, lookup
-from tallyframe.sources.specs import ACCOUNT, BALANCE_SNAPSHOT, CURRENCY, EXCHANGE_RATE, LEDGER_ACCOUNT, LEDGER_SPECS, POSTING
+from tallyframe.sources.specs import ACCOUNT, BALANCE_SNAPSHOT, CURRENCY, DELIVERY_SPECS, EXCHANGE_RATE, LEDGER_ACCOUNT, LEDGER_SPECS, POSTING
 from tallyframe.sources.tables import read_table
 
 OPENING_DAY = "2017-12-31"
@@ -291,3 +291,12 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = looked_up(history, F.col("currency_rk"), codes, "currency", ["code_iso_char"])
     take = ["account_number", "char_type", "currency_rk", "ledger_account_name", "code_iso_char"]
     return joined_up(history, ["account_rk"], take).select("account_rk", *as_dates(), *take)
+
+
+def delivery_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order of day, month and year in which each delivered ledger file writes its dates."""
+    out = None
+    for spec in DELIVERY_SPECS:
+        part = date_orders(raw(spark, data_dir, spec.name), spec.date_columns).select(F.lit(spec.name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -18,6 +18,7 @@ QUERIES = [
     "account_balance_daily",
     "daily_balance_replay",
     "currency_revaluation_daily",
+    "delivery_date_formats",
 ]
 ODD_FAILS = {"account_balance_daily", "daily_balance_replay", "currency_revaluation_daily"}
 
