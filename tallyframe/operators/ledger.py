@@ -368,3 +368,34 @@ def form_101(
     return report.select(
         first.alias("from_date"), last.alias("to_date"), "chapter", "ledger_account", "characteristic", *amounts
     )
+
+
+def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Number and amounts of postings between each pair of ledger accounts, in local currency.
+
+    A side belongs to the first five characters of its account's number on the posting
+    date, NULL without a valid version. Postings shrink to one row per day and pair of
+    accounts before they meet the debit accounts, and to one per day, ledger account and
+    credit account before they meet those.
+    """
+    in_period = postings.where(F.col("oper_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    day_rates = rate_calendar(rates, first_day, last_day)
+    numbers = account_calendar(accounts, first_day, last_day, ["account_number"])
+    currencies = account_calendar(accounts, first_day, last_day, ["currency_rk"]).join(day_rates, ["currency_rk", "on_date"], "left")
+    placed = numbers.join(currencies, ["account_rk", "on_date"])
+
+    def side(name: str) -> DataFrame:
+        ledger = F.substring("account_number", 1, 5).alias(f"{name}_ledger")
+        return placed.select(F.col("account_rk").alias(f"{name}_account_rk"), F.col("on_date").alias("oper_date"), ledger, F.col("reduced_cource").alias("rate"))
+
+    rate = _rate_or_one(F.col("rate"))
+    pairs = in_period.groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
+        F.count("*").alias("postings"), F.sum("debet_amount").alias("debet_amount"), F.sum("credit_amount").alias("credit_amount")
+    )
+    debited = pairs.join(side("debet"), ["debet_account_rk", "oper_date"], "left").groupBy("oper_date", "debet_ledger", "credit_account_rk").agg(
+        F.sum("postings").alias("postings"), F.sum(F.col("debet_amount") * rate).alias("debet_amount_base"), F.sum("credit_amount").alias("credit_amount")
+    )
+    both = debited.join(side("credit"), ["credit_account_rk", "oper_date"], "left").groupBy("debet_ledger", "credit_ledger").agg(
+        F.sum("postings").alias("postings"), F.sum("debet_amount_base").alias("debet_amount_base"), F.sum(F.col("credit_amount") * rate).alias("credit_amount_base")
+    )
+    return both.fillna(0.0, ["debet_amount_base", "credit_amount_base"])

@@ -5,7 +5,7 @@ Each mart is a pure function of its source frames and is rebuilt in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import keep_first
@@ -134,3 +134,23 @@ def loan_holiday_info(
         *[F.col(f"h.{c}").alias(c) for c in LOAN_HOLIDAY_COLUMNS],
     ]
     return joined.select(*cols)
+
+
+def average_balances(balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Average daily closing balance per month, department and currency.
+
+    A balance holds until the account's next row with a sum, the last one to the end
+    of the last month; before its first row an account has none. Rather than filling in
+    days, each balance is weighted with the days it holds in a month.
+    """
+    span = balances.agg(F.trunc(F.min("effective_date"), "month").alias("first"), F.last_day(F.max("effective_date")).alias("last")).first()
+    known = balances.where(F.col("account_out_sum").isNotNull())
+    daily = known.groupBy("account_rk", "effective_date").agg(F.max("account_out_sum").alias("balance"))
+    following = F.lead("effective_date").over(Window.partitionBy("account_rk").orderBy("effective_date"))  # one row a day
+    held = daily.withColumn("until", F.coalesce(F.date_sub(following, 1), F.lit(span["last"])))
+    months = held.withColumn("month_start", F.explode(F.sequence(F.trunc("effective_date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))))
+    days = F.datediff(F.least("until", F.last_day("month_start")), F.greatest("effective_date", "month_start")) + 1
+    per_account = months.groupBy("account_rk", "month_start").agg(F.sum(F.col("balance") * days).alias("total"))
+    placed = per_account.join(accounts.select("account_rk", "department_rk", "currency_cd"), "account_rk", "left")
+    average = F.sum("total").cast("double") / F.dayofmonth(F.last_day("month_start"))
+    return placed.groupBy("month_start", "department_rk", "currency_cd").agg(F.count("*").alias("accounts"), average.alias("average_balance"))

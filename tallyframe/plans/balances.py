@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.marts import balance_turnover as build_balance_turnover
+from tallyframe.operators.marts import average_balances, balance_turnover as build_balance_turnover
 from tallyframe.operators.quality import diff
 from tallyframe.operators.temporal import (
     TRUST_CLOSING,
@@ -137,3 +137,8 @@ def balance_break_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.abs(F.col("next_in_sum") - F.col("prev_out_sum"))).alias("total_gap"),
     )
 
+
+
+def average_balances_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily closing balance per department, currency and month."""
+    return average_balances(read_table(spark, data_dir, "account_balance"), read_table(spark, data_dir, "rd_account"))

@@ -27,6 +27,7 @@ from tallyframe.operators.ledger import (
     currency_revaluation,
     daily_turnover,
     form_101,
+    ledger_correspondence as build_ledger_correspondence,
     rate_calendar as build_rate_calendar,
     turnover_in_base,
 )
@@ -300,3 +301,9 @@ def delivery_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         part = date_orders(raw(spark, data_dir, spec.name), spec.date_columns).select(F.lit(spec.name).alias("table_name"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money moved between each pair of ledger accounts in January 2018."""
+    versions = account_versions(spark, data_dir)
+    return build_ledger_correspondence(typed_postings(spark, data_dir), versions, exchange_rates(spark, data_dir), PERIOD_START, PERIOD_END)

@@ -33,11 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from tallyframe.functions.dates import is_bad_date, is_empty_date, parse_date
 from tallyframe.operators.ledger import posting_legs
 from tallyframe.operators.quality import KeyViolation
+from tallyframe.sources.storage import stored_table
 
 BATCH = "batch_id"
 
@@ -169,10 +169,8 @@ def read_daily_turnover(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def _existing(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col(BATCH) < before)
-    except AnalysisException:
-        return None
+    stored = stored_table(spark, path)
+    return None if stored is None else stored.where(F.col(BATCH) < before)
 
 
 # Days a micro-batch may span and still prune the stored table by a literal

@@ -20,6 +20,7 @@ QUERIES = [
     "accounts_without_balances",
     "currency_code_conflicts",
     "balance_break_summary",
+    "average_balances_monthly",
 ]
 
 
@@ -30,7 +31,7 @@ def test_matches_reference_sql(spark, data_root, sf, name):
     assert_matches_sql(getattr(balances, name)(spark, data_dir), data_dir, name)
 
 
-@pytest.mark.parametrize("name", ["find_breaks_trust_closing", "unknown_currency_accounts", "balance_turnover", "currency_code_conflicts"])
+@pytest.mark.parametrize("name", ["find_breaks_trust_closing", "unknown_currency_accounts", "balance_turnover", "currency_code_conflicts", "average_balances_monthly"])
 def test_odd_rows_match_reference_sql(spark, data_root, name):
     data_dir = f"{data_root}/odd"
     assert_matches_sql(getattr(balances, name)(spark, data_dir), data_dir, name)

@@ -19,6 +19,7 @@ QUERIES = [
     "daily_balance_replay",
     "currency_revaluation_daily",
     "delivery_date_formats",
+    "ledger_correspondence",
 ]
 ODD_FAILS = {"account_balance_daily", "daily_balance_replay", "currency_revaluation_daily"}
 
@@ -44,3 +45,10 @@ def test_snapshot_drift_matches_reference_sql(spark, data_root, sf):
 def test_form_101_matches_reference_sql(spark, data_root, sf):
     data_dir = f"{data_root}/{sf}"
     assert_matches_sql(ledger.form_101_report(spark, data_dir), data_dir, "form_101_report")
+
+
+def test_correspondence_adds_up_to_turnover(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    pairs = ledger.ledger_correspondence(spark, data_dir).selectExpr("sum(debet_amount_base)", "sum(credit_amount_base)").first()
+    turnover = ledger.account_turnover_daily(spark, data_dir).where("on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'")
+    assert tuple(pairs) == pytest.approx(tuple(turnover.selectExpr("sum(debet_amount_base)", "sum(credit_amount_base)").first()))
