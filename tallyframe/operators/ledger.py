@@ -300,9 +300,8 @@ def balance_replay(
     net = F.coalesce(F.col("debet_amount"), F.lit(0.0)) - F.coalesce(F.col("credit_amount"), F.lit(0.0))
     from_now_on = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     counts_on = F.min(F.when(F.col("_valid"), F.col("on_date"))).over(from_now_on)
-    # Days after the last valid version count nowhere. Of the days that count on one day, only that day has a char_type.
-    steps = days.select("account_rk", counts_on.alias("_on"), "char_type", net.alias("_net")).where(F.col("_on").isNotNull())
-    steps = steps.groupBy("account_rk", F.col("_on").alias("on_date")).agg(F.max("char_type").alias("char_type"), F.sum("_net").alias("_net"))
+    moved = days.select("account_rk", counts_on.alias("_on"), net.alias("_net")).groupBy("account_rk", F.col("_on").alias("on_date")).agg(F.sum("_net").alias("_net"))
+    steps = calendar.join(moved, ["account_rk", "on_date"])  # days after the last valid version count nowhere
     step = F.when(F.col("on_date") == opening, F.lit(0.0)).otherwise(_sign(F.col("char_type")) * F.col("_net"))
     w = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     replayed = steps.select(
