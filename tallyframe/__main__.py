@@ -18,10 +18,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import balances, clients, ledger, ledger_jobs, loans
+from tallyframe.plans import activity, balances, clients, ledger, ledger_jobs, loans
 from tallyframe.session import apply_recommended
 
-MODULES = (balances, loans, clients, ledger, ledger_jobs)
+MODULES = (balances, loans, clients, ledger, ledger_jobs, activity)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
