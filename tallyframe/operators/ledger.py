@@ -97,13 +97,14 @@ def account_calendar(accounts: DataFrame, first_day: str, last_day: str, take: S
     """Per account and day of the window: ``take`` columns of the valid version.
 
     The latest ``data_actual_date`` wins; remaining ties go to the least
-    ``take`` values, NULL first.
+    ``take`` values, NULL first. Joins with the days shuffle them: Spark takes them
+    for as small as the versions' files and would else gather them in the driver.
     """
     order = [F.col("data_actual_date").desc(), *[F.col(c).asc_nulls_first() for c in take]]
     days = versions_by_day(
         accounts, ["account_rk"], "data_actual_date", "data_actual_end_date", first_day, last_day, order
     )
-    return days.select("account_rk", "on_date", *take)
+    return days.select("account_rk", "on_date", *take).hint("merge")
 
 
 def _rate_or_one(c: Column) -> Column:
@@ -140,6 +141,7 @@ def opening_balances(snapshots: DataFrame, on_date: str) -> DataFrame:
 
     ``opening_base`` is NULL unless ``snapshots`` has ``balance_out_base``, as stored
     balances do. The plan fails if one account has two different rows on that day.
+    Like ``account_calendar``, it is never gathered in the driver to be joined.
     """
     base = F.col("balance_out_base") if "balance_out_base" in snapshots.columns else F.lit(None).cast("double")
     day = snapshots.where(F.col("on_date") == F.lit(on_date).cast("date")).dropDuplicates()
@@ -148,7 +150,7 @@ def opening_balances(snapshots: DataFrame, on_date: str) -> DataFrame:
         F.lit(f"balance snapshot of {on_date}: account "), F.col("account_rk").cast("string"), F.lit(" has two different rows")
     )
     ok = F.coalesce(F.when(F.col("_n") > 1, F.raise_error(message)), F.lit(True))
-    return per_account.where(ok).select("account_rk", F.coalesce(F.col("_b"), F.lit(0.0)).alias("opening"), "opening_base")
+    return per_account.where(ok).select("account_rk", F.coalesce(F.col("_b"), F.lit(0.0)).alias("opening"), "opening_base").hint("merge")
 
 
 def _snapshot_guarded(df: DataFrame, snapshots: DataFrame, on_date: str) -> DataFrame:
