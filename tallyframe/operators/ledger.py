@@ -298,7 +298,7 @@ def balance_replay(
     turnover = daily_turnover(postings).where((F.col("on_date") > opening) & (F.col("on_date") <= F.lit(last_day).cast("date")))
     grid = calendar.select("account_rk").distinct().select("account_rk", _dates(opening_day, last_day).alias("on_date"))
     marked = calendar.withColumn("_valid", F.lit(True))
-    days = grid.join(marked, ["account_rk", "on_date"], "left").join(turnover, ["on_date", "account_rk"], "left")
+    days = grid.join(marked, ["account_rk", "on_date"], "left").join(turnover.hint("merge"), ["on_date", "account_rk"], "left")
     net = F.coalesce(F.col("debet_amount"), F.lit(0.0)) - F.coalesce(F.col("credit_amount"), F.lit(0.0))
     from_now_on = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     counts_on = F.min(F.when(F.col("_valid"), F.col("on_date"))).over(from_now_on)

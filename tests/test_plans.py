@@ -64,7 +64,7 @@ def test_keyed_dedup_limits_rows_before_the_shuffle(spark, data_root, capsys):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-@pytest.mark.parametrize("name", ["account_balance_daily", "form_101_report", "currency_revaluation_daily", "ledger_correspondence"])
+@pytest.mark.parametrize("name", ["account_balance_daily", "daily_balance_replay", "form_101_report", "currency_revaluation_daily", "ledger_correspondence"])
 def test_days_of_accounts_are_not_gathered_in_the_driver(spark, data_root, capsys, name):
     plan = _plan(getattr(ledger, name)(spark, f"{data_root}/sf0.001"), capsys)
     assert not re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[.*account_rk.*", plan)
