@@ -6,6 +6,7 @@ import pytest
 from oracle import _same, assert_matches_sql, duck, rows_of
 from tallyframe.operators.ledger import daily_turnover
 from tallyframe.plans import ledger, ledger_jobs
+from tallyframe.sources.storage import write_table
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
@@ -196,3 +197,19 @@ def test_marts_read_only_the_postings_of_their_days(spark, data_root, capsys):
     postings = spark.read.parquet(f"{loaded.target}/ft_posting_f")
     daily_turnover(postings).where("on_date BETWEEN DATE '2018-01-10' AND DATE '2018-01-12'").explain(mode="formatted")
     assert re.search(r"PartitionFilters: \[.*oper_date.* >= 2018-01-10", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("job", ["build_ledger_marts"])
+def test_balance_mart_is_not_gathered_in_the_driver(spark, data_root, monkeypatch, capsys, job):
+    plans = []
+
+    def explained(df, path, **options):
+        if "/account_balance_f/" in path:
+            capsys.readouterr()
+            df.explain(mode="formatted")
+            plans.append(capsys.readouterr().out)
+        return write_table(df, path, **options)
+
+    monkeypatch.setattr(ledger_jobs, "write_table", explained)
+    getattr(ledger_jobs, job)(spark, f"{data_root}/sf0.001")
+    assert plans and not any(re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[.*account_rk.*", p) for p in plans)
