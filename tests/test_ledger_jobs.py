@@ -199,7 +199,7 @@ def test_marts_read_only_the_postings_of_their_days(spark, data_root, capsys):
     assert re.search(r"PartitionFilters: \[.*oper_date.* >= 2018-01-10", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("job", ["build_ledger_marts"])
+@pytest.mark.parametrize("job", ["build_ledger_marts", "export_reimport_report"])
 def test_balance_mart_is_not_gathered_in_the_driver(spark, data_root, monkeypatch, capsys, job):
     plans = []
 
