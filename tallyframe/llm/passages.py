@@ -21,18 +21,18 @@ from pyspark.sql import functions as F
 from tallyframe.llm.common import text_slices
 from tallyframe.llm.jaccard import near_duplicates
 from tallyframe.llm.postings import SKETCHED, bucketed, buckets, marked, membership, pack
-from tallyframe.llm.shingles import mixed, word_hashes
+from tallyframe.llm.shingles import AT_ONCE, mixed, words_of
 
 RUN = 24
 WIDTH = 5  # words of a shingle; shorter lines are no paragraphs
 SIMILAR = Fraction(4, 5)
 
 
-def word_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, seeds, starts, ends) of all runs of ``RUN`` words; starts and ends in bytes."""
-    words, starts, ends = word_hashes(text.encode("utf-8", "replace"))
+def word_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, seeds, texts, starts, ends) of all runs of ``RUN`` words inside a text; starts and ends in its bytes."""
+    words, owner, starts, ends = words_of(texts)
     if len(words) < RUN:
-        return words[:0], words[:0], starts[:0], ends[:0]
+        return words[:0], words[:0], owner[:0], starts[:0], ends[:0]
     eight = words
     for size in (1, 2, 4):
         eight = mixed(eight[:-size] * np.uint64(3) + eight[size:])
@@ -40,7 +40,8 @@ def word_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     seeds = eight
     for size in (1, 2, 4, 8, 1):  # the smallest of 17
         seeds = np.minimum(seeds[:-size], seeds[size:])
-    return hashes, seeds, starts[: len(hashes)], ends[RUN - 1 :]
+    at = np.flatnonzero(owner[: 1 - RUN] == owner[RUN - 1 :])
+    return hashes[at], seeds[at], owner[at], starts[at], ends[at + RUN - 1]
 
 
 def paragraphs(text: str) -> Iterator[tuple[str, int, int]]:
@@ -86,10 +87,15 @@ def equal_runs(rows: DataFrame) -> DataFrame:
     def enter_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done, names = 0, batch.column("key").to_numpy()
-            for texts in text_slices(batch.column("text").to_pylist(), 1 << 23):
-                seeds = [np.unique(word_runs(t)[1]) for t in texts]
-                yield from pack(np.concatenate(seeds), np.repeat(names[done : done + len(texts)], [len(s) for s in seeds]), number)
-                done += len(texts)
+            for several in text_slices((t.as_py() for t in batch.column("text")), 4 * AT_ONCE):
+                found = []
+                for texts in text_slices(several, AT_ONCE):
+                    _, seeds, owner, _, _ = word_runs(texts)
+                    fresh = np.ones(len(seeds), bool)
+                    fresh[1:] = (seeds[1:] != seeds[:-1]) | (owner[1:] != owner[:-1])
+                    found.append((seeds[fresh], names[done + owner[fresh]]))
+                    done += len(texts)
+                yield from pack(*map(np.concatenate, zip(*found)), number)
 
     shared = bucketed(rows, enter_seeds, _shared)
     marks = rows.sparkSession.sparkContext.broadcast(membership(shared, "a"))
@@ -97,15 +103,16 @@ def equal_runs(rows: DataFrame) -> DataFrame:
     def enter_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done, names = 0, batch.column("key").to_numpy()
-            for texts in text_slices(batch.column("text").to_pylist(), 1 << 22):
+            for several in text_slices((t.as_py() for t in batch.column("text")), 4 * AT_ONCE):
                 found = []
-                for t in texts:
-                    hashes, seeds, starts, ends = word_runs(t)
-                    at = marked(marks.value, seeds.view(np.int64))
-                    found.append((hashes[at], seeds[at], starts[at].astype(np.uint64) << np.uint64(32) | ends[at].astype(np.uint64)))
-                hashes, seeds, places = map(np.concatenate, zip(*found))
-                yield from pack(hashes, np.repeat(names[done : done + len(texts)], [len(f[0]) for f in found]), number, places, seeds)
-                done += len(texts)
+                for texts in text_slices(several, AT_ONCE):
+                    hashes, seeds, owner, starts, ends = word_runs(texts)
+                    at = np.flatnonzero(marked(marks.value, seeds.view(np.int64)))
+                    places = starts[at].astype(np.uint64) << np.uint64(32) | ends[at].astype(np.uint64)
+                    found.append((hashes[at], names[done + owner[at]], places, seeds[at]))
+                    done += len(texts)
+                hashes, refs, places, seeds = map(np.concatenate, zip(*found))
+                yield from pack(hashes, refs, number, places, seeds)
 
     return rows.mapInArrow(enter_runs, "bucket int, entries binary").groupBy("bucket").applyInArrow(_copies, "key bigint, kept_in bigint, start bigint, end bigint")
 
@@ -116,7 +123,7 @@ def similar_paragraphs(rows: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done, names = 0, batch.column("key").to_pylist()
-            for texts in text_slices(batch.column("text").to_pylist(), 1 << 23):
+            for texts in text_slices((t.as_py() for t in batch.column("text")), 1 << 21):
                 found = [(name, *p) for name, t in zip(names[done:], texts) for p in paragraphs(t)]
                 done += len(texts)
                 columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.int64(), pa.int64()))]
