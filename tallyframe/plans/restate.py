@@ -41,7 +41,7 @@ def restate_turnover(spark: SparkSession, turnover: str, rates: str, corrections
     days = [r[0] for r in changed.select("on_date").distinct().collect()]  # days of the period at most
     mart = spark.read.parquet(turnover).where(F.col("on_date").isin(days))
     columns = mart.columns
-    placed = latest_valid(mart, accounts, "account_rk", "on_date", "data_actual_date", "data_actual_end_date", ["currency_rk"])
+    placed = latest_valid(mart, accounts.hint("merge"), "account_rk", "on_date", "data_actual_date", "data_actual_end_date", ["currency_rk"])
     rows = placed.join(changed, ["currency_rk", "on_date"], "left")
     rows = spark.read.parquet(write_table(rows, f"{run}/rows"))
 
