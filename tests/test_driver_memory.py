@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 from tallyframe.operators.ledger import turnover_in_base
+from tallyframe.plans import months
 from tallyframe.sources.storage import write_table
 
 DAY = dt.date(2018, 1, 10)
@@ -27,3 +28,19 @@ def test_turnover_meets_account_versions(spark, tmp_path, capsys):
     joined = turnover_in_base(turnover, accounts, rates)
     assert joined.first().credit_amount_base == 10.0
     assert not gathered(joined, capsys)
+
+
+def test_months_meet_balances_and_turnover(spark, tmp_path, capsys, monkeypatch):
+    detail, marts = tmp_path / "detail", str(tmp_path / "marts")
+    stored(spark, detail / "ft_balance_f", [(dt.date(2017, 12, 31), 1, 100.0)], "on_date date, account_rk long, balance_out double")
+    postings = [(DAY, 1, 2, 5.0, 5.0), (dt.date(2018, 2, 3), 2, 1, 1.0, 1.0)]
+    stored(spark, detail / "ft_posting_f", postings, "oper_date date, credit_account_rk long, debet_account_rk long, credit_amount double, debet_amount double")
+    accounts = stored(spark, tmp_path / "a", [(1, "А"), (2, "А")], "account_rk long, char_type string")
+    found = []
+    monkeypatch.setattr(months, "write_table", lambda df, path: found.append(gathered(df, capsys)) or write_table(df, path))
+    months.open_month(spark, str(detail), marts, "2018-01-01", accounts)
+    months.open_month(spark, str(detail), marts, "2018-02-01", accounts)
+    months.carry_late_postings(spark, str(detail), marts, ["2018-01-01"])
+    last = spark.read.parquet(f"{marts}/account_month_f").where("month_start = DATE '2018-02-01'")
+    assert {r.account_rk: r.balance_out for r in last.collect()} == {1: 96.0, 2: 4.0}
+    assert found == [[], [], []]
