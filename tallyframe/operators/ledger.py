@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import drop_repeated_keys, keep_first
+from tallyframe.operators.history import disjoint_periods
 from tallyframe.operators.temporal import latest_valid, versions_by_day
 
 # Account characteristic codes (Cyrillic letters): asset and liability.
@@ -182,6 +183,37 @@ def _dates(first_day: str, last_day: str) -> Column:
     return F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"), F.expr("interval 1 day")))
 
 
+def _balance_steps(postings: DataFrame, currencies: DataFrame, rates: DataFrame, opening_day: str, last_day: str) -> DataFrame:
+    """How turnover has moved each account since ``opening_day``: account_rk and its list of ``steps``.
+
+    ``currencies`` are the (account_rk, currency_rk) to value turnover in. In each of them an
+    account has one step for the opening day and one for each day with turnover, which lasts
+    until the next one begins: the day's turnover and rate, and the sums from the opening day on.
+    """
+    opening = F.lit(opening_day).cast("date")
+    turnover = daily_turnover(postings).where((F.col("on_date") > opening) & (F.col("on_date") <= F.lit(last_day).cast("date")))
+    start = currencies.select("account_rk").distinct().select(opening.alias("on_date"), "account_rk", F.lit(0.0).alias("credit_amount"), F.lit(0.0).alias("debet_amount"))
+    day_rates = F.broadcast(rate_calendar(rates, opening_day, last_day))  # a row per currency and day, however many accounts there are
+    moves = turnover.unionByName(start).join(currencies, "account_rk").join(day_rates, ["currency_rk", "on_date"], "left")
+    net, rate = F.col("debet_amount") - F.col("credit_amount"), _rate_or_one(F.col("reduced_cource"))
+    in_order = Window.partitionBy("account_rk", "currency_rk").orderBy("on_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after_last = F.unix_date(F.lit(last_day).cast("date")) + 1
+    steps = moves.select(
+        "account_rk",
+        F.col("currency_rk").alias("step_currency"),
+        F.col("on_date").alias("step_day"),
+        F.coalesce(F.unix_date(F.lead("on_date").over(in_order)), after_last).alias("step_until"),
+        "debet_amount",
+        "credit_amount",
+        rate.alias("rate"),
+        F.sum(net).over(so_far).alias("net"),
+        F.sum(net * rate).over(so_far).alias("net_base"),
+        F.first(rate).over(so_far).alias("opening_rate"),
+    )
+    return steps.groupBy("account_rk").agg(F.collect_list(F.struct(*steps.columns[1:])).alias("steps"))
+
+
 def account_balance_daily(
     postings: DataFrame,
     snapshots: DataFrame,
@@ -200,63 +232,42 @@ def account_balance_daily(
     currency; an opening that comes with its own ``balance_out_base`` keeps it. Each row also carries the day's own turnover (0 on the
     opening day), plain and in base currency, and the version's account
     number and currency code, so reports need no second pass.
+
+    Versions and turnover meet as periods, one row or list entry for each change. Days are
+    written out last, so they are neither shuffled nor sorted.
     """
-    calendar = account_calendar(
-        accounts, opening_day, last_day, ["account_number", "char_type", "currency_rk", "currency_code"]
-    )
-    day_rates = rate_calendar(rates, opening_day, last_day)
-    turnover = daily_turnover(postings).where(
-        (F.col("on_date") > F.lit(opening_day).cast("date")) & (F.col("on_date") <= F.lit(last_day).cast("date"))
-    )
-    # One row per (account, currency, day) of the period: at most one per day per window.
-    grid = calendar.select("account_rk", "currency_rk").distinct().select(
-        "account_rk", "currency_rk", _dates(opening_day, last_day).alias("on_date")
-    )
-    with_turnover = grid.join(turnover, ["on_date", "account_rk"], "left").join(
-        day_rates, ["currency_rk", "on_date"], "left"
-    )
-    net = F.coalesce(F.col("debet_amount"), F.lit(0.0)) - F.coalesce(F.col("credit_amount"), F.lit(0.0))
-    rate = _rate_or_one(F.col("reduced_cource"))
-    w = Window.partitionBy("account_rk", "currency_rk").orderBy("on_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    debit = F.coalesce(F.col("debet_amount"), F.lit(0.0))
-    credit = F.coalesce(F.col("credit_amount"), F.lit(0.0))
-    running = with_turnover.select(
-        "account_rk",
-        F.col("currency_rk").alias("_currency_rk"),
-        "on_date",
-        debit.alias("debet_amount"),
-        credit.alias("credit_amount"),
-        (debit * rate).alias("debet_amount_base"),
-        (credit * rate).alias("credit_amount_base"),
-        F.sum(net).over(w).alias("_net"),
-        F.sum(net * rate).over(w).alias("_net_base"),
-        F.first(F.when(F.col("on_date") == F.lit(opening_day).cast("date"), rate), ignorenulls=True)
-        .over(w)
-        .alias("_opening_rate"),
-    )
-    opening = opening_balances(snapshots, opening_day)
+    first, last = F.lit(opening_day).cast("date"), F.lit(last_day).cast("date")
+    take = ["account_number", "char_type", "currency_rk", "currency_code"]
+    in_time = (F.col("data_actual_date") <= last) & (F.coalesce("data_actual_end_date", last) >= first)
+    versions = accounts.where(in_time).select("account_rk", "data_actual_date", "data_actual_end_date", *take).repartition("account_rk").hint("merge")
+    valid = disjoint_periods(versions, ["account_rk"], "data_actual_date", "data_actual_end_date", take)
+    steps = _balance_steps(postings, versions.select("account_rk", "currency_rk").distinct(), rates, opening_day, last_day)
     rows = (
-        calendar.join(running, ["account_rk", "on_date"])
-        .where(F.col("currency_rk").eqNullSafe(F.col("_currency_rk")))
-        .join(opening, "account_rk", "left")
+        valid.hint("merge").join(steps, "account_rk")
+        .join(opening_balances(snapshots, opening_day), "account_rk", "left")
+        .select("account_rk", "since", "until", *take, "opening", "opening_base", F.inline("steps"))
+        .where(F.col("currency_rk").eqNullSafe(F.col("step_currency")))
     )
+    begin, end = F.greatest("since", F.unix_date("step_day")), F.least("until", "step_until") - 1
+    day = F.explode(F.sequence(F.date_from_unix_date(begin), F.date_from_unix_date(end), F.expr("interval 1 day")))
+    daily = rows.where(begin <= end).withColumn("on_date", day)
+    moved = F.col("on_date") == F.col("step_day")  # the step's own turnover belongs to its first day
     sign = _sign(F.col("char_type"))
     opening_amount = F.coalesce(F.col("opening"), F.lit(0.0))
-    balances = rows.select(
+
+    def of_the_day(amount: Column) -> Column:
+        return F.when(moved, amount).otherwise(0.0)
+
+    balances = daily.select(
         "on_date",
         "account_rk",
-        "account_number",
-        "char_type",
-        "currency_rk",
-        "currency_code",
-        "debet_amount",
-        "credit_amount",
-        "debet_amount_base",
-        "credit_amount_base",
-        (opening_amount + sign * F.col("_net")).alias("balance_out"),
-        (F.coalesce("opening_base", opening_amount * F.col("_opening_rate")) + sign * F.col("_net_base")).alias("balance_out_base"),
+        *take,
+        of_the_day(F.col("debet_amount")).alias("debet_amount"),
+        of_the_day(F.col("credit_amount")).alias("credit_amount"),
+        of_the_day(F.col("debet_amount") * F.col("rate")).alias("debet_amount_base"),
+        of_the_day(F.col("credit_amount") * F.col("rate")).alias("credit_amount_base"),
+        (opening_amount + sign * F.col("net")).alias("balance_out"),
+        (F.coalesce("opening_base", opening_amount * F.col("opening_rate")) + sign * F.col("net_base")).alias("balance_out_base"),
     )
     return _snapshot_guarded(balances, snapshots, opening_day)
 
