@@ -3,7 +3,7 @@
 import datetime as dt
 import re
 
-from tallyframe.operators.ledger import account_balance_daily
+from tallyframe.operators.ledger import account_balance_daily, currency_revaluation, rate_calendar
 from tallyframe.sources.storage import write_table
 
 OPENING, LAST = "2017-12-31", "2018-01-05"
@@ -47,3 +47,10 @@ def test_balances(spark, tmp_path, capsys):
         day(5): (8, 0.0, 16.0, 106.0, 314.0),
     }
     assert not shuffled_days(balances, capsys)
+
+
+def test_revaluation(spark, tmp_path, capsys):
+    given = tables(spark, tmp_path)
+    gains = currency_revaluation(account_balance_daily(*given, OPENING, LAST), rate_calendar(given[3], OPENING, LAST))
+    assert [(r.on_date, r.position, r.revaluation) for r in gains.where("rate_change <> 0").collect()] == [(day(5), 110.0, 110.0)]
+    assert not shuffled_days(gains, capsys)
