@@ -15,7 +15,8 @@ exactly-once across stops and restarts:
     per ``(on_date, account_rk)`` in update mode; every micro-batch's
     changed rows are written under their batch id, and the mart is the
     latest row per key (``read_daily_turnover``). ``max_lateness_days``
-    bounds the deduplication and aggregation state the same way.
+    bounds the deduplication and aggregation state the same way. State is
+    kept on the executors' disks, as it grows with all postings.
 ``start_snapshot_ingest``
     balance snapshot files merged by key into a snapshot table; bad dates
     are quarantined and a key that receives two different rows fails the
@@ -29,6 +30,9 @@ Start a pipeline, then ``run_available`` to process what has arrived (with
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +45,28 @@ from tallyframe.sources.storage import stored_table
 
 BATCH = "batch_id"
 
+# Every posting ever seen is state, which outgrows the memory of the executors: keep it in files on
+# their disks, with one bound on the memory that all of them use.
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, unless the session names a state store itself."""
+    unset = {} if spark.conf.get(next(iter(_ON_DISK)), None) else {k: v for k, v in _ON_DISK.items() if spark.conf.get(k, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def _source(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -151,7 +177,8 @@ def start_daily_turnover(
         batch.write.mode("overwrite").parquet(f"{changelog}/{BATCH}={batch_id}")
 
     writer = turnover.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    with _state_on_disk(spark):
+        return _trigger(writer, available_now, interval).start()
 
 
 def read_daily_turnover(spark: SparkSession, changelog: str) -> DataFrame:

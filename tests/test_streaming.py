@@ -46,6 +46,14 @@ def test_turnover_updates_earlier_days_and_ignores_repeats(spark, tmp_path):
     }
 
 
+def test_turnover_keeps_its_state_on_disk(spark, tmp_path):
+    src, log, ck = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ck")
+    _deliver(spark, [("5.1.2018", 1, 2, 10.0, 10.0)], POST, src)
+    run_available(start_daily_turnover(spark, src, spark.read.parquet(src).schema, log, ck))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ck" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass", "")  # other queries keep theirs
+
+
 def test_snapshot_ingest_merges_and_quarantines(spark, tmp_path):
     src, table, bad, ck = (str(tmp_path / n) for n in ("in", "table", "bad", "ck"))
     schema = spark.createDataFrame([], SNAP).schema
