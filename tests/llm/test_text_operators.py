@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from fractions import Fraction
 from itertools import combinations
 
@@ -96,6 +97,17 @@ def test_bpe_round_trip_matches_the_library(spark):
     assert digests == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
 
 
+def test_encoding_keeps_no_words():
+    codec = bpe.Codec(bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken")))
+    texts = [" ".join(f"{word}{at}{word[::-1]}" for word in WORDS) for at in range(50)]
+    codec.decode(codec.encode(texts[:2]))
+    tracemalloc.start()
+    assert codec.decode(codec.encode(texts)) == [t.encode() for t in texts]
+    left = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert left < 100_000
+
+
 def test_quality_learns_what_labels_mark(spark):
     good = [" ".join(WORDS[i : i + 30]) for i in range(150)]
     bad = [" ".join(w.upper() + "!!" for w in WORDS[i : i + 30]) for i in range(150)]
