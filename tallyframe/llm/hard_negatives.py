@@ -1,9 +1,8 @@
 """Hard negatives: rows of other labels that score almost as high as an anchor's positives.
 
-Rows are cut into buckets by length, longest first. Within a bucket a score can
-only be reached at a certain angle, which leaves each component of the
-direction a range of values. For the anchor's largest components, sorted lists
-give the rows within range; those in all of them are compared exactly. A
+Rows are cut into buckets by length, longest first. An anchor meets the buckets
+whose rows are long enough to reach the score it needs; there many anchors are
+multiplied with all rows at once, and only the scores that count are sorted. A
 sample of rows gives each anchor scores to start from, which decides how much is
 skipped, never what is found.
 """
@@ -25,7 +24,7 @@ from tallyframe.llm.vectors import finite, matrix
 BUCKET_ROWS = 8_192
 BLOCK_ANCHORS = 8_192
 SAMPLE_ROWS = 4_096
-FOCUS = 4  # components whose ranges are intersected
+MULTIPLIED_AT_ONCE = 256  # anchors
 NONE = -(2**63)
 
 
@@ -33,37 +32,6 @@ def _lengths(x: np.ndarray) -> np.ndarray:
     return np.sqrt((x**2).sum(1))
 
 
-class Bucket:
-    """Whole-numbered vectors of similar length, with a sorted list of values for each component of their directions."""
-
-    def __init__(self, x: np.ndarray):
-        self.x = x
-        lengths = _lengths(x)
-        self.longest = lengths.max(initial=0)
-        self.unit = x / np.where(lengths > 0, lengths, 1)[:, None]
-        self.order = np.argsort(self.unit, axis=0)
-        self.values = np.take_along_axis(self.unit, self.order, 0)
-
-    def reaching(self, q: np.ndarray, least: int) -> np.ndarray:
-        """Numbers of all rows whose product with ``q`` may be ``least`` or more."""
-        length = np.sqrt((q**2).sum())
-        if least <= 0 or not length or not self.longest:
-            return np.arange(len(self.x) if least <= 0 else 0)
-        angle = least / (length * self.longest) - 1e-9  # as a cosine; the slack is for rounding
-        if angle > 1:
-            return np.arange(0)
-        focus = np.argsort(-np.abs(q))[:FOCUS]
-        at = q[focus] / length
-        reach = np.sqrt(np.maximum((1 - angle**2) * (1 - at**2), 0)) + 1e-7
-        low = np.where(at <= -angle, -2, at * angle - reach)
-        high = np.where(at >= angle, 2, at * angle + reach)
-        ranges = [(np.searchsorted(self.values[:, f], a), np.searchsorted(self.values[:, f], b, "right")) for f, a, b in zip(focus, low, high)]
-        first = int(np.argmin([b - a for a, b in ranges]))
-        rows = self.order[slice(*ranges[first]), focus[first]]
-        there = self.unit[rows][:, focus]
-        return rows[((there >= low) & (there <= high)).all(1)]
-
-
 def _labels(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     """The labels of each column as numbers, equal where the labels are."""
     chunks = pa.chunked_array([chunk for c in columns for chunk in c.chunks], columns[0].type).combine_chunks()
@@ -71,11 +39,12 @@ def _labels(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     return np.split(codes, np.cumsum([len(c) for c in columns])[:-1])
 
 
-def _searched(anchors: DataFrame, rows: DataFrame, dims: int, scale: int, pick: Callable[[dict, np.ndarray, np.ndarray], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
+def _searched(anchors: DataFrame, rows: DataFrame, dims: int, scale: int, same: bool, pick: Callable[[dict, np.ndarray], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
     """For each anchor and bucket, the rows that ``pick`` takes by their scores: asker, place, id, score.
 
-    ``pick`` gets the anchor, the scores of rows that may reach its ``floor``, best
-    first, and whether they have its label; it yields a place and which rows belong there.
+    Only rows of the anchor's label count if ``same``, else only those of others.
+    ``pick`` gets the anchor and the scores that reach its ``floor``, best
+    first; it yields a place and which rows belong there.
     """
     buckets = rows.groupBy("bucket").agg(F.max("length").alias("longest")).collect()  # one for each BUCKET_ROWS rows
     shared = rows.sparkSession.sparkContext.broadcast((np.array([b.bucket for b in buckets], np.int32), np.array([b.longest for b in buckets], float)))
@@ -99,18 +68,19 @@ def _searched(anchors: DataFrame, rows: DataFrame, dims: int, scale: int, pick:
         found = [(NONE, 0, np.empty(0, np.int64), np.empty(0, np.int64))]
         if anchors.num_rows and data.num_rows:
             data = data.sort_by("id")
-            bucket = Bucket(scaled(matrix(data["vector"].combine_chunks(), dims), scale))
-            vectors = scaled(matrix(anchors["vector"].combine_chunks(), dims), scale)
+            x, vectors = (scaled(matrix(t["vector"].combine_chunks(), dims), scale) for t in (data, anchors))
             own, theirs = _labels(anchors["label"], data["label"])
-            row = data["row"].to_numpy()
-            for anchor, q, label in zip(anchors.drop(["vector"]).to_pylist(), vectors, own):
-                near = np.sort(bucket.reaching(q, anchor["floor"]))  # in order of their ids
-                near = near[row[near] != anchor["row"]]
-                scores = products(q[None], bucket.x[near])[0]
-                best = np.argsort(-scores, kind="stable")
-                near, scores = near[best], scores[best]
-                for place, taken in pick(anchor, scores, theirs[near] == label):
-                    found.append((anchor["row"], place, near[taken], scores[taken]))
+            asker, row, floor = anchors["row"].to_numpy(), data["row"].to_numpy(), anchors["floor"].to_numpy()
+            known = anchors.drop(["vector"]).to_pylist()
+            for at in range(0, len(known), MULTIPLIED_AT_ONCE):
+                some = slice(at, at + MULTIPLIED_AT_ONCE)
+                scores = products(vectors[some], x)
+                counts = (scores >= floor[some, None]) & ((own[some, None] == theirs) == same) & (asker[some, None] != row)
+                for anchor, score, counted in zip(known[some], scores, counts):
+                    near = np.flatnonzero(counted)  # in order of their ids
+                    near = near[np.argsort(-score[near], kind="stable")]
+                    for place, taken in pick(anchor, score[near]):
+                        found.append((anchor["row"], place, near[taken], score[near[taken]]))
         sizes = [len(f[2]) for f in found]
         asker, place = (np.repeat(np.array([f[i] for f in found], np.int64), sizes) for i in (0, 1))
         hit, score = (np.concatenate([f[i] for f in found]) for i in (2, 3))
@@ -182,18 +152,18 @@ def hard_negatives(
                 new = [pa.array([m[name] for m in made], pa.list_(pa.int64()) if "array" in t else pa.int64()) for name, t in add.items()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *add])
 
-        return anchors.mapInArrow(run, extended(anchors.schema, **add))
+        return persisted(anchors.mapInArrow(run, extended(anchors.schema, **add)))
 
     def positive_floor(_: dict, scores: np.ndarray, same: np.ndarray) -> dict:
         known = scores[same]
         return {"floor": int(known[positives - 1]) if len(known) >= positives else NONE}
 
-    def pick_positives(_: dict, __: np.ndarray, same: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        yield 0, np.flatnonzero(same)[:positives]
+    def pick_positives(_: dict, scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        yield 0, np.arange(len(scores))[:positives]
 
     anchors = rows.where("asks").select("id", "row", "label", "vector", "length")
     asking = started(positive_floor, {"floor": "bigint"}, anchors)
-    found = persisted(_best(_searched(asking, rows, dims, scale, pick_positives), positives))
+    found = persisted(_best(_searched(asking, rows, dims, scale, True, pick_positives), positives))
     scores = found.groupBy("asker").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "score"))), lambda p: p["score"]).alias("positives"))
 
     def negative_floor(anchor: dict, scores: np.ndarray, same: np.ndarray) -> dict:
@@ -206,12 +176,12 @@ def hard_negatives(
         # Where the range is empty, as below zero, nothing has to be reached.
         return {"lows": lows, "highs": highs, "floor": min((a for a, b in zip(lows, highs) if a <= b), default=2**63 - 1)}
 
-    def pick_negatives(anchor: dict, scores: np.ndarray, same: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def pick_negatives(anchor: dict, scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         for place, (low, high) in enumerate(zip(anchor["lows"], anchor["highs"]), 1):
-            yield place, np.flatnonzero(~same & (scores >= low) & (scores <= high))[:negatives]
+            yield place, np.flatnonzero((scores >= low) & (scores <= high))[:negatives]
 
     asking = started(negative_floor, {"lows": "array<bigint>", "highs": "array<bigint>", "floor": "bigint"}, anchors.join(scores, anchors["row"] == scores["asker"]).drop("asker"))
-    mined = _best(_searched(asking, rows, dims, scale, pick_negatives), negatives).select("asker", "place", F.col("rank"), F.col("id").alias("negative_id"), F.col("score").alias("negative_score"))
+    mined = _best(_searched(asking, rows, dims, scale, False, pick_negatives), negatives).select("asker", "place", F.col("rank"), F.col("id").alias("negative_id"), F.col("score").alias("negative_score"))
     of = found.select("asker", F.col("rank").cast("long").alias("place"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
     named_anchors = anchors.select(F.col("row").alias("asker"), F.col("id").alias("anchor_id"))
     return mined.join(of, ["asker", "place"]).join(named_anchors, "asker").select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -46,3 +46,19 @@ def test_few_rows(spark):
 
     assert mined([]) == mined([(0, [1.0], 1, "", "")]) == mined([(0, [1.0], 1, "", ""), (1, [0.6], 2, "", "")]) == []
     assert mined([(0, [1.0], 1, "", ""), (1, [1.0], 1, "", ""), (2, [0.75, 1.0], 2, "", "")]) == [(0, 1, 1, 2, 65536, 49152)]
+
+
+def test_anchors_are_multiplied_together(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(a, b, product=h.products):
+        calls.add(1)
+        return product(a, b)
+
+    monkeypatch.setattr(h, "products", counted)
+    monkeypatch.setattr(h, "BUCKET_ROWS", 100)
+    made = np.random.default_rng(3).normal(size=(600, 4)) + 2
+    rows = spark.createDataFrame([(i, i % 3, v) for i, v in enumerate(made.tolist())], "vec_id bigint, label int, embedding array<double>")
+    assert h.hard_negatives(rows, F.col("vec_id") % 10 == 0).count()
+    # One for each of 60 anchors and the sample, and one for each of about 6 buckets, both twice.
+    assert 0 < calls.value < 2 * 60 + 2 * 20
