@@ -184,7 +184,7 @@ def _dates(first_day: str, last_day: str) -> Column:
 
 
 def _balance_steps(postings: DataFrame, currencies: DataFrame, rates: DataFrame, opening_day: str, last_day: str) -> DataFrame:
-    """How turnover has moved each account since ``opening_day``: account_rk and its list of ``steps``.
+    """How turnover has moved each account since ``opening_day``, in order of account_rk within a partition.
 
     ``currencies`` are the (account_rk, currency_rk) to value turnover in. In each of them an
     account has one step for the opening day and one for each day with turnover, which lasts
@@ -199,7 +199,7 @@ def _balance_steps(postings: DataFrame, currencies: DataFrame, rates: DataFrame,
     in_order = Window.partitionBy("account_rk", "currency_rk").orderBy("on_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after_last = F.unix_date(F.lit(last_day).cast("date")) + 1
-    steps = moves.select(
+    return moves.select(
         "account_rk",
         F.col("currency_rk").alias("step_currency"),
         F.col("on_date").alias("step_day"),
@@ -211,7 +211,6 @@ def _balance_steps(postings: DataFrame, currencies: DataFrame, rates: DataFrame,
         F.sum(net * rate).over(so_far).alias("net_base"),
         F.first(rate).over(so_far).alias("opening_rate"),
     )
-    return steps.groupBy("account_rk").agg(F.collect_list(F.struct(*steps.columns[1:])).alias("steps"))
 
 
 def account_balance_daily(
@@ -233,7 +232,7 @@ def account_balance_daily(
     opening day), plain and in base currency, and the version's account
     number and currency code, so reports need no second pass.
 
-    Versions and turnover meet as periods, one row or list entry for each change. Days are
+    Versions and turnover meet as periods, one row for each change. Days are
     written out last, so they are neither shuffled nor sorted.
     """
     first, last = F.lit(opening_day).cast("date"), F.lit(last_day).cast("date")
@@ -242,11 +241,11 @@ def account_balance_daily(
     versions = accounts.where(in_time).select("account_rk", "data_actual_date", "data_actual_end_date", *take).repartition("account_rk").hint("merge")
     valid = disjoint_periods(versions, ["account_rk"], "data_actual_date", "data_actual_end_date", take)
     steps = _balance_steps(postings, versions.select("account_rk", "currency_rk").distinct(), rates, opening_day, last_day)
+    # Written so that Spark joins by account alone: by currency too, all steps would be shuffled again.
     rows = (
-        valid.hint("merge").join(steps, "account_rk")
-        .join(opening_balances(snapshots, opening_day), "account_rk", "left")
-        .select("account_rk", "since", "until", *take, "opening", "opening_base", F.inline("steps"))
-        .where(F.col("currency_rk").eqNullSafe(F.col("step_currency")))
+        valid.hint("merge").join(opening_balances(snapshots, opening_day), "account_rk", "left")
+        .join(steps.hint("merge"), "account_rk")  # steps come in order of their account, so they aren't sorted again
+        .where(F.coalesce(F.col("currency_rk") == F.col("step_currency"), F.col("currency_rk").isNull() & F.col("step_currency").isNull()))
     )
     begin, end = F.greatest("since", F.unix_date("step_day")), F.least("until", "step_until") - 1
     day = F.explode(F.sequence(F.date_from_unix_date(begin), F.date_from_unix_date(end), F.expr("interval 1 day")))

@@ -54,3 +54,12 @@ def test_revaluation(spark, tmp_path, capsys):
     gains = currency_revaluation(account_balance_daily(*given, OPENING, LAST), rate_calendar(given[3], OPENING, LAST))
     assert [(r.on_date, r.position, r.revaluation) for r in gains.where("rate_change <> 0").collect()] == [(day(5), 110.0, 110.0)]
     assert not shuffled_days(gains, capsys)
+
+
+def test_steps_are_neither_gathered_nor_shuffled_by_currency(spark, tmp_path, capsys):
+    balances = account_balance_daily(*tables(spark, tmp_path), OPENING, LAST)
+    capsys.readouterr()
+    balances.explain()
+    plan = capsys.readouterr().out
+    assert "step_day" in plan
+    assert not re.findall(r"collect_list\(.*step_day|hashpartitioning\(.*step_currency", plan)
